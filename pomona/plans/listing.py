@@ -27,10 +27,10 @@ def clean_listing(listing: DataFrame) -> DataFrame:
 
 
 LISTING_DEDUP_SQL = """
-SELECT key, ends_with(key, '/') AS is_dir, arg_max(size, (last_modified, size)) AS size,
+SELECT key, ends_with(key, '/') AS is_dir, arg_max_null(size, (last_modified, size)) AS size,
        max(last_modified) AS last_modified,
-       regexp_replace(arg_max(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag,
-       arg_max(storage_class, (last_modified, size)) AS storage_class
+       regexp_replace(arg_max_null(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag,
+       arg_max_null(storage_class, (last_modified, size)) AS storage_class
 FROM object_listing GROUP BY key
 """
 
@@ -51,7 +51,7 @@ def filter_files(listing: DataFrame, pattern: str = ".jpg") -> DataFrame:
 
 
 FILTER_FILES_SQL = """
-SELECT key, max(size) AS size FROM object_listing
+SELECT key, arg_max_null(size, (last_modified, size)) AS size FROM object_listing
 WHERE NOT ends_with(key, '/') AND contains(split_part(key, '/', -1), '.jpg')
 GROUP BY key
 """
@@ -71,7 +71,7 @@ def folder_inventory(listing: DataFrame) -> DataFrame:
 
 
 FOLDER_INVENTORY_SQL = """
-WITH f AS (SELECT key, arg_max(size, (last_modified, size)) AS size, max(last_modified) AS lm
+WITH f AS (SELECT key, arg_max_null(size, (last_modified, size)) AS size, max(last_modified) AS lm
            FROM object_listing WHERE NOT ends_with(key, '/') GROUP BY key)
 SELECT CASE WHEN strpos(key, '/') = 0 THEN ''
             ELSE left(key, length(key) - length(split_part(key, '/', -1)) - 1) END AS folder,
@@ -137,8 +137,8 @@ def sync_upload_plan(local: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 _OBJECTS_SQL = """objects AS (
-  SELECT key, arg_max(size, (last_modified, size)) AS osize,
-         regexp_replace(arg_max(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag
+  SELECT key, arg_max_null(size, (last_modified, size)) AS osize,
+         regexp_replace(arg_max_null(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag
   FROM object_listing WHERE NOT ends_with(key, '/') GROUP BY key)"""
 
 SYNC_UPLOAD_PLAN_SQL = f"""

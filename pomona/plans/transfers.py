@@ -42,9 +42,9 @@ def transfer_status_latest(log: DataFrame) -> DataFrame:
 TRANSFER_STATUS_LATEST_SQL = """
 WITH a AS (SELECT DISTINCT * FROM transfer_log)
 SELECT direction, object_key, count(*) AS attempts,
-       arg_max(status, (started_at, attempt_id)) AS latest_status,
-       arg_max(run_id, (started_at, attempt_id)) AS latest_run,
-       arg_max(bytes, (started_at, attempt_id)) AS latest_bytes,
+       arg_max_null(status, (started_at, attempt_id)) AS latest_status,
+       arg_max_null(run_id, (started_at, attempt_id)) AS latest_run,
+       arg_max_null(bytes, (started_at, attempt_id)) AS latest_bytes,
        max(started_at) AS latest_started,
        coalesce(bool_or(status = 'ok'), false) AS ever_ok
 FROM a GROUP BY direction, object_key
@@ -71,7 +71,7 @@ def copy_resume_plan(listing: DataFrame, log: DataFrame) -> DataFrame:
 COPY_RESUME_PLAN_SQL = """
 WITH k AS (SELECT DISTINCT key FROM object_listing WHERE NOT ends_with(key, '/')),
 d AS (SELECT object_key AS key, count(*) AS attempts,
-             arg_max(status, (started_at, attempt_id)) AS last_status
+             arg_max_null(status, (started_at, attempt_id)) AS last_status
       FROM (SELECT DISTINCT * FROM transfer_log WHERE direction = 'download') GROUP BY 1)
 SELECT k.key, d.last_status, coalesce(d.attempts, 0) AS attempts
 FROM k LEFT JOIN d ON d.key = k.key
@@ -145,7 +145,7 @@ def transfer_size_audit(log: DataFrame, listing: DataFrame) -> DataFrame:
 
 TRANSFER_SIZE_AUDIT_SQL = """
 WITH ok AS (SELECT DISTINCT * FROM transfer_log WHERE direction = 'download' AND status = 'ok'),
-s AS (SELECT key, arg_max(size, (last_modified, size)) AS listed_size
+s AS (SELECT key, arg_max_null(size, (last_modified, size)) AS listed_size
       FROM object_listing GROUP BY key)
 SELECT ok.attempt_id, ok.object_key, ok.bytes, s.listed_size
 FROM ok LEFT JOIN s ON s.key = ok.object_key

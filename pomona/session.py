@@ -47,6 +47,18 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a narrow scan over the cluster's cores before heavy per-row work.
+
+    A Parquet file with a single row group feeds a single task; Python pixel
+    kernels after it would run on one core. Large inputs already arrive in
+    many partitions and pass through unchanged, with no extra shuffle. Call
+    this on a plain scan: the partition count is read from the file plan.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; otherwise leave the join to shuffle.
 

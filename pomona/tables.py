@@ -23,5 +23,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored image scan with the struct's six fields as top-level columns."""
-    return load_table(spark, data_dir, "image_scan").select("image.*")
+    """The stored image scan with the struct's six fields as top-level columns.
+
+    The scan is spread over the cores when the file has fewer row groups than
+    there are cores (pixel work follows).
+    """
+    from pomona.session import spread
+
+    return spread(load_table(spark, data_dir, "image_scan")).select("image.*")
