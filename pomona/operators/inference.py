@@ -10,6 +10,7 @@ B, G, R order) and fed to the network ``batch_size`` at a time, so the
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -52,8 +53,8 @@ class ImageModel:
             return cls(fh.read(), **kwargs)
 
 
-def _session(bc):
-    key = bc.id if hasattr(bc, "id") else id(bc)
+def _session(bc, key: str):
+    """The worker's ONNX Runtime session for a model, built on first use."""
     sess = _SESSIONS.get(key)
     if sess is None:
         with _LOCK:
@@ -85,13 +86,14 @@ def _flatten_output(out: np.ndarray, map_layout: str) -> np.ndarray:
 def inference_udf(spark: SparkSession, model: ImageModel, output: str):
     """An iterator Arrow UDF (data, height, width, nChannels) -> array<float>."""
     bc = spark.sparkContext.broadcast(model.model_bytes)
+    digest = hashlib.sha256(model.model_bytes).hexdigest()
     cfg = ImageModel(b"", model.height, model.width, model.layout, tuple(model.means),
                      model.scale, model.map_layout, model.batch_size)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def infer(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]
               ) -> Iterator[pd.Series]:
-        sess = _session(bc)
+        sess = _session(bc, digest)
         input_name = sess.get_inputs()[0].name
         for data, height, width, channels in batches:
             result = [None] * len(data)

@@ -87,11 +87,11 @@ def copy_resume_plan_job(spark, data_dir: str) -> DataFrame:
 def transfer_daily_volume(log: DataFrame) -> DataFrame:
     """(run_id, direction, day, files, bytes, mean_seconds) of successful copies."""
     ok = attempts(log).where((F.col("status") == "ok") & F.col("finished_at").isNotNull())
-    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
     return (ok.groupBy("run_id", "direction", F.to_date("finished_at").alias("day"))
             .agg(F.count("*").alias("files"),
                  F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
-                 F.avg(seconds).alias("mean_seconds")))
+                 (F.avg(micros) / F.lit(1e6)).alias("mean_seconds")))
 
 
 TRANSFER_DAILY_VOLUME_SQL = """
