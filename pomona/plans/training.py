@@ -74,14 +74,21 @@ def train_mlp_job(spark, data_dir: str) -> DataFrame:
     return train_mlp(feature_rows(spark, data_dir)).select("vec_id", "label", "prediction")
 
 
+HEAD_ROWS_PER_SHARD = 2048
+
+
 def train_head(rows: DataFrame, classes: int = QUADRANTS, epochs: int = 500,
                learning_rate: float = 1e-4, sync_epochs: int = 25, n_shards: int | None = None):
-    """Softmax layer on frozen vectors; shard copies are averaged every ``sync_epochs``."""
+    """Softmax layer on frozen vectors; shard copies are averaged every ``sync_epochs``.
+
+    At rate 1e-4 a layer converges slowly, and averaging many small shards
+    slows it further, so shards hold about 2,048 training rows each.
+    """
     dim = len(rows.select("features").first()["features"])
     spec = head_spec(dim, classes, epochs, learning_rate)
     train = rows.where(~F.col("held_out"))
     weights, _ = learning.train_data_parallel(
-        train, spec, n_shards or _shards(train), key=_key(rows),
+        train, spec, n_shards or _shards(train, HEAD_ROWS_PER_SHARD), key=_key(rows),
         weights=np.zeros(spec.size), local_epochs=sync_epochs)
     scored = learning.predict_probabilities(rows.where(F.col("held_out")), weights, spec)
     pred = learning.argmax_prediction()
@@ -237,7 +244,7 @@ def transfer_learning_head(images: DataFrame, model, label_a: str, label_b: str,
     dim = len(fit_rows.select("features").first()["features"])
     spec = head_spec(dim, 2, epochs, learning_rate)
     weights, _ = learning.train_data_parallel(
-        fit_rows, spec, _shards(fit_rows), key="origin", label="label_index",
+        fit_rows, spec, _shards(fit_rows, HEAD_ROWS_PER_SHARD), key="origin", label="label_index",
         weights=np.zeros(spec.size), local_epochs=25)
     test = rows.where(F.col("split") == "Test")
     scored = learning.predict_probabilities(test, weights, spec)
