@@ -4,8 +4,8 @@ Training is synchronous model averaging: each epoch the driver broadcasts the
 current weights (and momentum state); every data shard trains a copy for one
 pass over its rows; the copies are averaged weighted by shard size. The
 averaging is an aggregation in Spark over fixed-size chunks of the weight
-vector, so the driver receives one model per epoch however many shards there
-are. Shards are assigned by a hash of the row key and rows are sorted by key
+vector when there are many shards (a few are summed on the driver), so the
+driver receives a bounded amount of weights however many shards there are. Shards are assigned by a hash of the row key and rows are sorted by key
 inside each shard, so the same data, seed and shard count give the same
 model regardless of input order.
 
@@ -75,7 +75,20 @@ def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs:
     return run
 
 
-def _sum_chunks(parts: DataFrame) -> np.ndarray:
+# Up to this many shard copies are summed on the driver; beyond it Spark sums
+# them, so the driver always receives a bounded amount of weights.
+DRIVER_SUM_SHARDS = 16
+
+
+def _sum_chunks(parts: DataFrame, n_shards: int) -> np.ndarray:
+    if n_shards <= DRIVER_SUM_SHARDS:
+        rows = parts.collect()
+        n_chunks = max(r["chunk"] for r in rows) + 1
+        out = [None] * n_chunks
+        for r in rows:
+            v = np.asarray(r["values"])
+            out[r["chunk"]] = v if out[r["chunk"]] is None else out[r["chunk"]] + v
+        return np.concatenate(out)
     summed = (parts.select("chunk", array_to_vector("values").alias("v"))
               .groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("v"))
               .orderBy("chunk").collect())
@@ -114,7 +127,7 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
         for epoch in range(-(-spec.epochs // local_epochs)):
             bc = sc.broadcast((w, v))
             fn = _epoch_fn(bc, spec, epoch, _CHUNK, local_epochs)
-            total = _sum_chunks(data.mapInPandas(fn, schema))
+            total = _sum_chunks(data.mapInPandas(fn, schema), n_shards)
             bc.unpersist()
             n, v_loss, v_correct, v_n = total[2 * size:2 * size + 4]
             if n > 0:

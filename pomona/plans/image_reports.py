@@ -462,3 +462,31 @@ def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
 
 def near_duplicate_images_job(spark, data_dir: str) -> DataFrame:
     return near_duplicates(_scan(spark, data_dir), 4)
+
+
+def label_case_collisions(origins: DataFrame) -> DataFrame:
+    """(label, folded, variants, images): labels equal after case folding and
+    white-space collapsing, one row per spelling, with the number of spellings.
+    """
+    labels = (origins.select("origin").distinct()
+              .select(P.label("origin").alias("label")).where(F.col("label").isNotNull())
+              .groupBy("label").agg(F.count("*").alias("images"))
+              .withColumn("folded", F.lower(F.trim(F.regexp_replace("label", r"\s+", " ")))))
+    # One row per label spelling, so the per-folded-name window is small.
+    variants = F.count("*").over(Window.partitionBy("folded"))
+    return (labels.withColumn("variants", variants).where(F.col("variants") > 1)
+            .select("label", "folded", "variants", "images"))
+
+
+LABEL_CASE_COLLISIONS_SQL = """
+WITH l AS (SELECT url_decode(string_split(origin, '/')[-2]) AS label, count(*) AS images
+           FROM (SELECT DISTINCT image.origin AS origin FROM image_scan)
+           WHERE string_split(origin, '/')[-2] IS NOT NULL GROUP BY 1),
+f AS (SELECT label, lower(trim(regexp_replace(label, '\\s+', ' ', 'g'))) AS folded, images FROM l)
+SELECT label, folded, count(*) OVER (PARTITION BY folded) AS variants, images FROM f
+QUALIFY count(*) OVER (PARTITION BY folded) > 1
+"""
+
+
+def label_case_collisions_job(spark, data_dir: str) -> DataFrame:
+    return label_case_collisions(load_table(spark, data_dir, "image_scan").select("image.origin"))

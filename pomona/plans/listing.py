@@ -254,3 +254,48 @@ def image_keys(images: DataFrame) -> DataFrame:
     """(origin, key) for scanned images; the key is the store-relative decoded path."""
     return images.select("origin", P.object_key("origin").alias("key"))
 
+
+
+def etag_duplicate_objects(listing: DataFrame) -> DataFrame:
+    """(key, etag, copies, group_key, freed_bytes) for files sharing a single-part etag.
+
+    Multipart etags ('<hex>-<parts>') do not identify content and are left
+    out. ``freed_bytes`` is what keeping only ``group_key`` would free.
+    """
+    files = listed_files(listing).where(~F.col("etag").contains("-"))
+    groups = (files.groupBy("etag")
+              .agg(F.count("*").alias("copies"), F.min("key").alias("group_key"),
+                   F.sum("size").alias("_total"), F.min_by("size", "key").alias("_kept"))
+              .where(F.col("copies") > 1)
+              .select("etag", "copies", "group_key",
+                      (F.col("_total") - F.col("_kept")).alias("freed_bytes")))
+    return files.select("key", "etag").join(groups, "etag").select(
+        "key", "etag", "copies", "group_key", "freed_bytes")
+
+
+ETAG_DUPLICATE_OBJECTS_SQL = """
+WITH f AS (SELECT key, arg_max_null(size, (last_modified, size)) AS size,
+                  regexp_replace(arg_max_null(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag
+           FROM object_listing WHERE NOT ends_with(key, '/') GROUP BY key),
+s AS (SELECT * FROM f WHERE NOT contains(etag, '-')),
+g AS (SELECT etag, count(*) AS copies, min(key) AS group_key,
+             sum(size) - arg_min(size, key) AS freed_bytes
+      FROM s GROUP BY etag HAVING count(*) > 1)
+SELECT s.key, s.etag, g.copies, g.group_key, g.freed_bytes FROM s JOIN g USING (etag)
+"""
+
+
+def etag_duplicate_objects_job(spark, data_dir: str) -> DataFrame:
+    return etag_duplicate_objects(load_table(spark, data_dir, "object_listing"))
+
+
+def upload_backlog_by_folder(plan: DataFrame) -> DataFrame:
+    """(folder, new_files, changed_files, bytes) from an upload plan."""
+    return (plan.withColumn("folder", P.parent_folder("rel_key")).groupBy("folder")
+            .agg(F.sum((F.col("action") == "new").cast("long")).alias("new_files"),
+                 F.sum((F.col("action") == "changed").cast("long")).alias("changed_files"),
+                 F.sum("size").alias("bytes")))
+
+
+def upload_backlog_by_folder_job(spark, data_dir: str) -> DataFrame:
+    return upload_backlog_by_folder(sync_upload_plan_job(spark, data_dir))
