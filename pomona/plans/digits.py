@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,13 +66,12 @@ def labeled_vectors_job(spark, data_dir: str) -> DataFrame:
 def take_rows(df: DataFrame, n_train: int = 5000, n_test: int = 1000) -> DataFrame:
     """The n_train smallest 'train' and n_test smallest 'test' sample_ids.
 
-    ``row_number() <= n`` lets Spark keep at most n rows per split in each
-    task before the shuffle.
+    Each part is an ordered limit, which Spark runs as a top-n per task
+    followed by a merge of those small lists, never a full sort.
     """
-    w = Window.partitionBy("split").orderBy("sample_id")
-    limit = F.when(F.col("split") == "train", n_train).when(F.col("split") == "test", n_test)
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit)
-            .select("sample_id", "split", "label"))
+    part = [df.where(F.col("split") == split).orderBy("sample_id").limit(n)
+            for split, n in (("train", n_train), ("test", n_test))]
+    return part[0].unionByName(part[1]).select("sample_id", "split", "label")
 
 
 TAKE_ROWS_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.operators import images as im
-from pomona.session import broadcast_if_small, ship_package, scratch_path
+from pomona.session import broadcast_if_small, scratch_path, ship_package, write_and_reload
 from pomona.tables import image_rows, load_table
 
 TRANSFORM_COLUMNS = ["origin", "height", "width", "nChannels", "mode", "data"]
@@ -182,7 +182,7 @@ SELECT split, label, images, images / sum(images) OVER (PARTITION BY split) AS s
 
 
 def class_balance_job(spark, data_dir: str) -> DataFrame:
-    return class_balance(_scan(spark, data_dir))
+    return class_balance(image_rows(spark, data_dir, pixel_work=False))
 
 
 def image_shape_profile(images: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ FROM f GROUP BY nChannels, "mode"
 
 
 def image_shape_profile_job(spark, data_dir: str) -> DataFrame:
-    return image_shape_profile(_scan(spark, data_dir))
+    return image_shape_profile(image_rows(spark, data_dir, pixel_work=False))
 
 
 def _colour_sums(images: DataFrame) -> DataFrame:
@@ -299,7 +299,8 @@ SELECT label, CAST(rank AS INTEGER) AS rank, origin, height, width FROM r WHERE
 
 
 def stratified_preview_job(spark, data_dir: str) -> DataFrame:
-    return stratified_preview(_scan(spark, data_dir).select("origin", "height", "width"), 3)
+    rows = image_rows(spark, data_dir, pixel_work=False).select("origin", "height", "width")
+    return stratified_preview(rows, 3)
 
 
 def label_index(origins: DataFrame) -> DataFrame:
@@ -381,12 +382,17 @@ def dataset_shape_job(spark, data_dir: str) -> DataFrame:
 # -- duplicates ----------------------------------------------------------------------
 
 def _content_facts(images: DataFrame) -> DataFrame:
-    """(origin, label, split, content) per distinct decodable origin; no pixels shuffled."""
-    return (images.where(F.col("height") > 0)
-            .select("origin", im.content_key().alias("content"))
-            .dropDuplicates(["origin"])
-            .withColumn("label", P.label("origin"))
-            .withColumn("split", P.split_of("origin")))
+    """(origin, label, split, content) per distinct decodable origin; no pixels shuffled.
+
+    The small table is written once, because the callers read it twice and
+    hashing every image's pixels again would cost a second pass over them.
+    """
+    facts = (images.where(F.col("height") > 0)
+             .select("origin", im.content_key().alias("content"))
+             .dropDuplicates(["origin"])
+             .withColumn("label", P.label("origin"))
+             .withColumn("split", P.split_of("origin")))
+    return write_and_reload(facts, "content_facts")
 
 
 def exact_duplicates(images: DataFrame) -> DataFrame:
@@ -432,9 +438,10 @@ def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
     least one band. Candidates are joined on (band, value) among distinct
     hashes only, verified, and expanded back to origins.
     """
-    hashed = (im.average_hash(images.where(F.col("height") > 0)
-                              .select("origin", "height", "width", "nChannels", "data"))
-              .select("origin", "ahash").dropDuplicates(["origin"]))
+    hashed = write_and_reload(
+        im.average_hash(images.where(F.col("height") > 0)
+                        .select("origin", "height", "width", "nChannels", "data"))
+        .select("origin", "ahash").dropDuplicates(["origin"]), "average_hashes")
     hashes = hashed.select("ahash").distinct()
     bands = radius + 1
     bounds = [(64 * b) // bands for b in range(bands + 1)]

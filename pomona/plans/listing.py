@@ -228,7 +228,8 @@ def thumbnail_catalog(images: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def thumbnail_catalog_job(spark, data_dir: str) -> DataFrame:
-    images = image_rows(spark, data_dir).select("origin", "height", "width", "nChannels")
+    images = image_rows(spark, data_dir, pixel_work=False).select("origin", "height", "width",
+                                                                  "nChannels")
     return thumbnail_catalog(images, load_table(spark, data_dir, "object_listing"))
 
 

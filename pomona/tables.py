@@ -22,12 +22,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_rows(spark: SparkSession, data_dir: str, pixel_work: bool = True) -> DataFrame:
     """The stored image scan with the struct's six fields as top-level columns.
 
-    The scan is spread over the cores when the file has fewer row groups than
-    there are cores (pixel work follows).
+    With ``pixel_work`` the scan is spread over the cores when the file has
+    fewer row groups than there are cores, since Python pixel kernels follow.
     """
     from pomona.session import spread
 
-    return spread(load_table(spark, data_dir, "image_scan")).select("image.*")
+    scan = load_table(spark, data_dir, "image_scan")
+    return (spread(scan) if pixel_work else scan).select("image.*")
