@@ -3,9 +3,9 @@
 Both work through ``pyarrow.fs``, which reaches local paths, HDFS and S3
 (credentials come from the usual environment variables, never from code).
 
-Listing is distributed: the driver lists only the first level under the
-root; every sub-folder becomes a row, and tasks walk their sub-trees in
-parallel. The store's client fetches every page of a long listing.
+Listing is distributed: folder levels are listed in tasks until there are
+enough sub-trees to keep every core busy, and tasks then walk those
+sub-trees whole. The store's client fetches every page of a long listing.
 
 Copying runs in tasks too. Each file is written to a temporary name beside
 its destination and renamed into place, so a retried or repeated task
@@ -22,7 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.session import write_and_reload
+
 MANIFEST_SCHEMA = "path string, key string, is_dir boolean, length bigint"
+FILES_PER_COPY_TASK = 20_000  # keeps a retried copy task short
 STATUS_SCHEMA = "key string, dest string, status string, bytes bigint"
 
 
@@ -48,37 +51,59 @@ def _entries(fs, base: str, root: str, recursive: bool):
         yield info.path, key, is_dir, 0 if is_dir else int(info.size or 0)
 
 
+def _lister(root_uri: str, recursive: bool):
+    """mapInPandas body: list the folders of a (folder) column, one level or whole sub-trees."""
+    scheme = _scheme_prefix(root_uri)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, root = _fs(root_uri)
+        for pdf in batches:
+            out = []
+            for folder in pdf["folder"]:
+                out += list(_entries(fs, folder, root, recursive=recursive))
+            frame = pd.DataFrame(out, columns=["raw", "key", "is_dir", "length"])
+            yield frame.assign(path=(scheme + frame["raw"]) if scheme else frame["raw"])
+
+    return run
+
+
+_LISTED = "raw string, key string, is_dir boolean, length bigint, path string"
+
+
 def list_files(spark: SparkSession, root_uri: str, prefix: str = "",
-               min_parallel: int = 1) -> DataFrame:
+               min_parallel: int | None = None, max_depth: int = 4) -> DataFrame:
     """Manifest (path, key, is_dir, length) of every file and folder under ``root_uri``.
 
     Keys are relative to the root, '/'-separated, with a trailing '/' for
     folders; only keys starting with ``prefix`` are kept (case-sensitively).
     Zero-byte files and hidden or '_' names are listed like any other.
+
+    Folder levels are listed one at a time, in tasks, until there are at
+    least ``min_parallel`` sub-trees (default: four per core) or ``max_depth``
+    levels; tasks then walk those sub-trees whole. The driver only counts
+    folders, it never holds the listing.
     """
-    fs, root = _fs(root_uri)
-    scheme = _scheme_prefix(root_uri)
-    top = list(_entries(fs, root, root, recursive=False))
-    rows = [(p, k, d, n) for p, k, d, n in top]
-    # Walk only the sub-trees that can hold keys under the prefix.
-    folders = [p for p, k, d, _n in top if d and (k.startswith(prefix) or prefix.startswith(k))]
-    manifest = spark.createDataFrame(
-        [(scheme + p if scheme else p, k, d, n) for p, k, d, n in rows], MANIFEST_SCHEMA)
-    if folders:
-        tasks = spark.createDataFrame([(p,) for p in folders], "folder string")
-        tasks = tasks.repartition(max(min_parallel, min(len(folders), 1024)))
-
-        def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            local_fs, local_root = _fs(root_uri)
-            for pdf in batches:
-                out = []
-                for folder in pdf["folder"]:
-                    out += list(_entries(local_fs, folder, local_root, recursive=True))
-                yield pd.DataFrame(out, columns=["path", "key", "is_dir", "length"]).assign(
-                    path=lambda d: (scheme + d["path"]) if scheme else d["path"])
-
-        manifest = manifest.unionByName(tasks.mapInPandas(walk, MANIFEST_SCHEMA))
-    return manifest.where(F.col("key").startswith(prefix))
+    _store, root = _fs(root_uri)
+    target = min_parallel or 4 * spark.sparkContext.defaultParallelism
+    towards_prefix = F.lit(prefix).startswith(F.col("key")) | F.col("key").startswith(prefix)
+    frontier = spark.createDataFrame([(root,)], "folder string")
+    n_frontier, levels = 1, []
+    for _ in range(max_depth):
+        listed = write_and_reload(
+            frontier.repartition(max(1, min(n_frontier, target)))
+            .mapInPandas(_lister(root_uri, recursive=False), _LISTED), "listing_level")
+        levels.append(listed)
+        frontier = listed.where(F.col("is_dir") & towards_prefix).select(F.col("raw").alias("folder"))
+        n_frontier = frontier.count()
+        if n_frontier == 0 or n_frontier >= target:
+            break
+    if n_frontier:
+        levels.append(frontier.repartition(min(n_frontier, target))
+                      .mapInPandas(_lister(root_uri, recursive=True), _LISTED))
+    manifest = levels[0]
+    for more in levels[1:]:
+        manifest = manifest.unionByName(more)
+    return manifest.where(F.col("key").startswith(prefix)).select("path", "key", "is_dir", "length")
 
 
 def unsafe_key(key: str) -> bool:
@@ -139,8 +164,9 @@ def copy_files(manifest: DataFrame, src_root: str, dst_root: str, status_path: s
 
     folders = distinct.where(F.col("is_dir")).select("key")
     folders.mapInPandas(make_dirs, "key string").write.format("noop").mode("overwrite").save()
-    files = distinct.where(~F.col("is_dir")).select("key")
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    files = write_and_reload(distinct.where(~F.col("is_dir")).select("key"), "copy_manifest")
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          -(-files.count() // FILES_PER_COPY_TASK))
     status = files.repartition(n, "key").mapInPandas(_copy_partition(src_root, dst_root), STATUS_SCHEMA)
     status.write.mode("overwrite").parquet(status_path)
     return spark.read.parquet(status_path)
