@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pomona.session import write_and_reload
+
 
 
 def _pivots(df: DataFrame, key: str, vec: str, n_pivots: int, seed: int) -> np.ndarray:
@@ -143,7 +145,7 @@ def nearest_neighbours(df: DataFrame, k: int = 5, key: str = "vec_id", vec: str
     bc = spark.sparkContext.broadcast((pivots, size, radius))
     probes = members.select(F.col("id").alias("q"), F.col("v").alias("qv"),
                             F.explode(_probe_udf(bc, k, n_probe)("v", "cell")).alias("cell"))
-    probes = probes.persist()
+    probes = write_and_reload(probes, "knn_probes")
     per_cell = probes.groupBy("cell").count().collect()
     q_blocks = np.ones(len(pivots), dtype=np.int64)
     for r in per_cell:

@@ -231,5 +231,10 @@ def digit_mlp_training(df: DataFrame, spec: mlp.MlpSpec = DIGIT_NETWORK,
 
 
 def digit_mlp_training_job(spark, data_dir: str) -> DataFrame:
-    preds, _report, _history = digit_mlp_training(samples(spark, data_dir))
+    """Predictions per test sample; the precision/recall report is written beside them."""
+    from pomona.session import scratch_path, write_and_reload
+
+    preds, report, _history = digit_mlp_training(samples(spark, data_dir))
+    preds = write_and_reload(preds, "digit_predictions")
+    metrics.precision_recall(preds).write.parquet(scratch_path(spark, "digit_report"))
     return preds

@@ -228,15 +228,16 @@ def transfer_learning_head(images: DataFrame, model, label_a: str, label_b: str,
                            epochs: int = 500, learning_rate: float = 1e-4) -> DataFrame:
     """Two-class softmax head on frozen pooled features: Training rows fit, Test rows scored."""
     from pomona.functions.paths import label as label_expr, split_of
-    from pomona.operators.inference import embed_images
+    from pomona.operators.inference import run_model
     from pomona.session import write_and_reload
 
     chosen = (decodable(distinct_images(images))
               .withColumn("label", label_expr("origin"))
               .where(F.col("label").isin(label_a, label_b))
               .withColumn("split", split_of("origin")))
-    feats = embed_images(chosen, model, "pooled").join(
-        chosen.select("origin", "label", "split"), "origin")
+    # Label and split ride along with the features; no join back is needed.
+    feats = run_model(chosen, model, "pooled", "features").select("origin", "label", "split",
+                                                                 "features")
     feats = write_and_reload(feats, "head_features")
     rows = feats.select("origin", "features", "label", "split",
                         (F.col("label") == label_b).cast("int").alias("label_index"))

@@ -37,7 +37,10 @@ def _fs(uri: str):
 
 
 def _scheme_prefix(uri: str) -> str:
-    return uri.split("://", 1)[0] + "://" if "://" in uri else ""
+    """Prefix that turns a store path into a URI ('file://' for plain local paths)."""
+    if "://" in uri:
+        return uri.split("://", 1)[0] + "://"
+    return "file://" if uri.startswith("/") else ""
 
 
 def _entries(fs, base: str, root: str, recursive: bool):
@@ -192,3 +195,10 @@ def tree_upload(spark: SparkSession, local_root: str, bucket_uri: str, status_pa
     chosen = manifest.where(~F.col("is_dir") & (F.instr(name, pattern) > 0))
     status = copy_files(chosen, local_root, bucket_uri, status_path)
     return status.select(F.col("key").alias("rel_key"), "status", "bytes")
+
+
+def resume_download(spark: SparkSession, plan: DataFrame, bucket_uri: str, target_root: str,
+                    status_path: str) -> DataFrame:
+    """Copy only the keys of a resume plan (``key`` column); finished files are not touched."""
+    keys = plan.select("key").distinct().withColumn("is_dir", F.col("key").endswith("/"))
+    return copy_files(keys, bucket_uri, target_root, status_path)

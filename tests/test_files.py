@@ -26,6 +26,7 @@ def test_list_files_lists_everything(spark, tmp_dir):
     got = {r["key"]: r for r in files.list_files(spark, root).collect()}
     assert {k for k, r in got.items() if not r["is_dir"]} == set(paths)
     assert got["empty_folder/"]["is_dir"] and got["a/empty.jpg"]["length"] == 0
+    assert got["top.jpg"]["path"].startswith("file://")
     assert got["b/c/deep.JPG"]["length"] == 3
     assert set(files.list_files(spark, root, "b/").toPandas()["key"]) == {"b/", "b/c/", "b/c/deep.JPG"}
     assert files.list_files(spark, root, "nothing/").count() == 0
@@ -57,3 +58,17 @@ def test_tree_upload_selects_jpg_case_sensitively(spark, tmp_dir):
     assert set(out) == {"a/x.jpg", "a/empty.jpg", "a/_hidden.jpg.bak", "top.jpg",
                         "Red Apple/mango+1 %.jpg"}
     assert out["a/empty.jpg"]["bytes"] == 0 and out["a/x.jpg"]["status"] == "ok"
+
+
+def test_resume_copies_only_planned_keys(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    _tree(src)
+    dst = os.path.join(tmp_dir, "dst")
+    os.makedirs(os.path.join(dst, "a"))
+    with open(os.path.join(dst, "a", "x.jpg"), "wb") as fh:
+        fh.write(b"finished earlier")  # made up for the test: a file an earlier run finished
+    plan = spark.createDataFrame([("top.jpg",), ("b/c/deep.JPG",)], "key string")
+    out = files.resume_download(spark, plan, src, dst, os.path.join(tmp_dir, "s")).collect()
+    assert sorted(r["key"] for r in out) == ["b/c/deep.JPG", "top.jpg"]
+    with open(os.path.join(dst, "a", "x.jpg"), "rb") as fh:
+        assert fh.read() == b"finished earlier"
