@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pomona.functions import pixels as px
 from pomona.functions.paths import label as label_expr
 from pomona.operators.dedup import distinct_by_key
+from pomona.session import bound_arrow_batches
 
 IMAGE_FIELDS = ["origin", "height", "width", "nChannels", "mode", "data"]
 MODE_OF_CHANNELS = {1: 0, 3: 16, 4: 24}  # OpenCV type codes used by Spark's image source
@@ -55,35 +56,38 @@ def with_label(images: DataFrame) -> DataFrame:
     return images.withColumn("label", label_expr("origin"))
 
 
-def _rows(pdf: pd.DataFrame):
-    return zip(pdf["data"], pdf["height"], pdf["width"], pdf["nChannels"])
-
-
 def _shape_udf(kernel):
     """Wrap ``kernel(img) -> new (h, w, c) image`` as a struct-returning Arrow UDF."""
 
     @F.pandas_udf(_SHAPE)
     def apply(data: pd.Series, height: pd.Series, width: pd.Series,
               channels: pd.Series, mode: pd.Series) -> pd.DataFrame:
-        out_h, out_w, out_c, out_m, out_d = [], [], [], [], []
+        rows = []
         for d, h, w, c, m in zip(data, height, width, channels, mode):
             img = px.as_image(d, h, w, c)
             if img is None:
-                out_h.append(h), out_w.append(w), out_c.append(c), out_m.append(m)
-                out_d.append(None)
+                rows.append((h, w, c, m, None))
                 continue
             res = kernel(img)
             rh, rw, rc = res.shape
-            out_h.append(rh), out_w.append(rw), out_c.append(rc)
-            out_m.append(m if rc == c else MODE_OF_CHANNELS[rc])
-            out_d.append(np.ascontiguousarray(res).tobytes())
-        return pd.DataFrame({"height": out_h, "width": out_w, "nChannels": out_c,
-                             "mode": out_m, "data": out_d})
+            rows.append((rh, rw, rc, m if rc == c else MODE_OF_CHANNELS[rc],
+                         np.ascontiguousarray(res).tobytes()))
+        return pd.DataFrame(rows, columns=["height", "width", "nChannels", "mode", "data"])
 
     return apply
 
 
+def map_images(images: DataFrame, kernel) -> DataFrame:
+    """Apply ``kernel``, a NumPy function (h, w, c) uint8 -> (h', w', c') uint8, to every image.
+
+    Size fields and data are updated together; the mode follows the new
+    channel count. Undecodable rows keep their fields and get null data.
+    """
+    return _apply_shape(images, kernel)
+
+
 def _apply_shape(images: DataFrame, kernel) -> DataFrame:
+    bound_arrow_batches(images.sparkSession)
     s = _shape_udf(kernel)(F.col("data"), F.col("height"), F.col("width"),
                            F.col("nChannels"), F.col("mode")).alias("_s")
     rest = [c for c in images.columns if c not in ("height", "width", "nChannels", "mode", "data")]
@@ -138,6 +142,7 @@ def _rgb_ints(data: pd.Series, height: pd.Series, width: pd.Series,
 
 def pixel_array(images: DataFrame, column: str = "pixels") -> DataFrame:
     """Add a flat row-major integer array in R, G, B order (alpha dropped, grey repeated)."""
+    bound_arrow_batches(images.sparkSession)
     return images.withColumn(column, _rgb_ints("data", "height", "width", "nChannels"))
 
 
@@ -145,6 +150,7 @@ def normalize(images: DataFrame, means=IMAGENET_BGR_MEANS, scale: float = 1.0,
               column: str = "normalized") -> DataFrame:
     """Add float32 ``(byte - mean) * scale`` per channel, B, G, R order, native size."""
     mean = np.asarray(means, dtype=np.float64)
+    bound_arrow_batches(images.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def norm(data: pd.Series, height: pd.Series, width: pd.Series,

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from pomona.functions import pixels as px
 from pomona.operators.images import IMAGENET_BGR_MEANS
+from pomona.session import bound_arrow_batches
 
 _SESSIONS: dict = {}
 _LOCK = threading.Lock()
@@ -130,6 +131,7 @@ def run_model(images: DataFrame, model: ImageModel, output: str,
 
     Undecodable rows get null; drop them first to give no row.
     """
+    bound_arrow_batches(images.sparkSession)
     udf = inference_udf(images.sparkSession, model, output)
     return images.withColumn(column, udf("data", "height", "width", "nChannels"))
 

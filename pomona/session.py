@@ -7,8 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may hold to be broadcast after a counted check.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a side may hold to be broadcast after a counted check
+# (about 100 MB for rows of a few hundred bytes).
+DEFAULT_BROADCAST_ROWS = 500_000
+
+# Rows per Arrow batch for operators whose output rows are larger than their
+# input (a thumbnail resized to 224x224x3 is 150 KB): Spark bounds input
+# batches by bytes, but a scalar UDF's output batch has as many rows.
+IMAGE_BATCH_ROWS = 256
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -98,3 +104,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(local)
     _SHIPPED.add(sc.applicationId)
+
+
+def bound_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
+    """Lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` to ``rows`` if it is larger."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))
