@@ -130,3 +130,29 @@ def test_checksums_detect_transpose(spark):
     out = {r["origin"]: r for r in im.pixel_checksums(df).collect()}
     assert out["a"]["byte_sum"] == out["b"]["byte_sum"]
     assert out["a"]["weighted_sum"] != out["b"]["weighted_sum"]
+
+
+def test_bloom_path_keeps_one_row_per_key(spark, sf001):
+    from pomona.tables import load_table
+
+    rows = load_table(spark, sf001, "object_listing")
+    exact = rows.dropDuplicates(["key"])
+    via_bloom = distinct_by_key(rows, "key", max_broadcast_keys=0)
+    assert via_bloom.count() == exact.count()
+    assert sorted(r["key"] for r in via_bloom.select("key").collect()) == \
+        sorted(r["key"] for r in exact.select("key").collect())
+
+
+def test_bloom_filter_has_no_false_negatives(spark):
+    from pomona.operators import dedup
+
+    keys = spark.range(0, 50000).selectExpr("concat('k', id) AS key")
+    table, bits = dedup.bloom_filter(keys, ["key"], 50000)
+    bc = spark.sparkContext.broadcast(table)
+    h1, h2 = dedup._hashes(["key"])
+    probe = spark.range(0, 100000).selectExpr("concat('k', id) AS key", "id")
+    flags = probe.select("id", dedup._member_udf(bc, bits)(h1, h2).alias("m"))
+    members = flags.where("id < 50000")
+    assert members.where("not m").count() == 0
+    false_pos = flags.where("id >= 50000 and m").count() / 50000
+    assert false_pos < 0.03
