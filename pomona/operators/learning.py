@@ -43,12 +43,15 @@ def validation_flag(key: str, fraction: float = 0.1, seed: int = 42) -> F.Column
 
 
 def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs: int = 1):
+    """mapInPandas body: train every shard of the partition, emit their weighted sum once."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
         weights, velocity = bc_state.value
+        total = None
         for shard, part in pdf.groupby("shard", sort=True):
             part = part.sort_values("key", kind="stable")
             val = part[part["is_validation"]]
@@ -56,26 +59,24 @@ def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs:
             vx = np.stack(val["features"].to_numpy()) if len(val) else np.zeros((0, spec.layers[0]))
             v_loss, v_correct = mlp.loss_and_accuracy(weights, spec, vx, val["label"].to_numpy())
             n = len(trn)
+            w, v = weights, velocity
             if n:
                 x = np.stack(trn["features"].to_numpy()).astype(np.float64)
                 y = trn["label"].to_numpy().astype(np.int64)
                 rng = np.random.default_rng([spec.seed, epoch, int(shard)])
                 steps_per_epoch = -(-n // spec.batch_size)
-                w, v = weights, velocity
                 for local in range(local_epochs):
                     w, v, _ = mlp.train_epoch(w, v, spec, x, y, rng,
                                               (epoch * local_epochs + local) * steps_per_epoch)
-            else:
-                w, v = weights, velocity
             flat = np.concatenate([w * n, v * n, [n, v_loss, v_correct, len(val)]])
-            ids = np.arange(0, flat.size, chunk)
-            yield pd.DataFrame({"chunk": ids // chunk,
-                                "values": [flat[i:i + chunk] for i in ids]})
+            total = flat if total is None else total + flat
+        ids = np.arange(0, total.size, chunk)
+        yield pd.DataFrame({"chunk": ids // chunk, "values": [total[i:i + chunk] for i in ids]})
 
     return run
 
 
-# Up to this many shard copies are summed on the driver; beyond it Spark sums
+# Up to this many partition sums are added on the driver; beyond it Spark adds
 # them, so the driver always receives a bounded amount of weights.
 DRIVER_SUM_SHARDS = 16
 
@@ -95,6 +96,12 @@ def _sum_chunks(parts: DataFrame, n_shards: int) -> np.ndarray:
     return np.concatenate([r["v"].toArray() for r in summed])
 
 
+def shard_count(rows: int, rows_per_shard: int, spark) -> int:
+    """About ``rows_per_shard`` rows per shard, at most four shards per core, at least one."""
+    cap = 4 * spark.sparkContext.defaultParallelism
+    return int(max(1, min(cap, rows // rows_per_shard)))
+
+
 def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
                         key: str = "key", features: str = "features", label: str = "label",
                         is_validation: str | None = None, weights: np.ndarray | None = None,

@@ -204,11 +204,6 @@ DIGIT_NETWORK = mlp.MlpSpec(layers=(784, 128, 128, 10), dropout=0.2, learning_ra
                             momentum=0.9, nesterov=True, decay=1e-6, epochs=20, batch_size=64)
 
 
-def default_shards(rows: int, rows_per_shard: int = 256, max_shards: int = 4096) -> int:
-    """Shards of about ``rows_per_shard`` training rows, at least one."""
-    return int(max(1, min(max_shards, rows // rows_per_shard)))
-
-
 def digit_mlp_training(df: DataFrame, spec: mlp.MlpSpec = DIGIT_NETWORK,
                        n_shards: int | None = None, validation: float = 0.1):
     """Train the digits network on 'train' samples; (predictions, report, history).
@@ -221,7 +216,7 @@ def digit_mlp_training(df: DataFrame, spec: mlp.MlpSpec = DIGIT_NETWORK,
     train = (feats.where(F.col("split") == "train")
              .withColumn("is_validation", learning.validation_flag("sample_id", validation, spec.seed)))
     if n_shards is None:
-        n_shards = default_shards(train.count())
+        n_shards = learning.shard_count(train.count(), 256, df.sparkSession)
     weights, history = learning.train_data_parallel(
         train, spec, n_shards, key="sample_id", is_validation="is_validation")
     test = feats.where(F.col("split") == "test")

@@ -41,7 +41,7 @@ def feature_rows(spark, data_dir: str) -> DataFrame:
 
 
 def _shards(df: DataFrame, rows_per_shard: int = 256) -> int:
-    return int(max(1, df.count() // rows_per_shard))
+    return learning.shard_count(df.count(), rows_per_shard, df.sparkSession)
 
 
 def network_spec(dim: int, hidden=(16,), classes: int = QUADRANTS, epochs: int = 50,
