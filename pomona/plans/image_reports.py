@@ -344,13 +344,15 @@ def dataset_shape(spark, data_dir: str,
                          "digit_samples")) -> DataFrame:
     """(table_name, rows, distinct_rows, columns) per stored table.
 
-    Distinct rows are counted on a SHA-256 digest of each row's JSON form, so
-    only 32-byte digests are shuffled, not the rows themselves.
+    Distinct rows are counted on a 128-bit digest of each row (two seeded
+    64-bit xxHash values computed on the columns as stored), so only 16-byte
+    digests are shuffled, not the rows themselves.
     """
     parts = []
     for name in names:
         t = load_table(spark, data_dir, name)
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in t.columns])), 256)
+        cols = [F.col(c) for c in t.columns]
+        digest = F.struct(F.xxhash64(*cols), F.xxhash64(F.lit(0x9E3779B9), *cols))
         parts.append(t.agg(F.count("*").alias("rows"),
                            F.countDistinct(digest).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
