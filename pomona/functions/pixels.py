@@ -72,7 +72,7 @@ def resize(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     out = img
     if out_w != w:
         wx = resize_weights(w, out_w)
-        # (h, w, c) -> (h, out_w, c): contract the width axis.
+        # (h, w, c) -> (h, out_w, c): weighted sums over the width axis.
         out = _fixed_point_pass(np.einsum("ij,hjc->hic", wx, out.astype(np.float64), optimize=True))
     if out_h != h:
         wy = resize_weights(h, out_h)

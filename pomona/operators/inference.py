@@ -84,8 +84,12 @@ def _flatten_output(out: np.ndarray, map_layout: str) -> np.ndarray:
     return out.reshape(out.shape[0], -1)
 
 
-def inference_udf(spark: SparkSession, model: ImageModel, output: str):
-    """An iterator Arrow UDF (data, height, width, nChannels) -> array<float>."""
+def inference_udf(spark: SparkSession, model: ImageModel, output: str, counter=None):
+    """An iterator Arrow UDF (data, height, width, nChannels) -> array<float>.
+
+    ``counter``, an optional Spark accumulator, is increased by the number of
+    images fed to the network (a task retried after a failure counts again).
+    """
     bc = spark.sparkContext.broadcast(model.model_bytes)
     digest = hashlib.sha256(model.model_bytes).hexdigest()
     cfg = ImageModel(b"", model.height, model.width, model.layout, tuple(model.means),
@@ -107,6 +111,8 @@ def inference_udf(spark: SparkSession, model: ImageModel, output: str):
                 y = sess.run([output], {input_name: np.ascontiguousarray(x)})[0]
                 for i, row in zip(pending_idx, _flatten_output(y, cfg.map_layout)):
                     result[i] = row.astype(np.float32)
+                if counter is not None:
+                    counter.add(len(pending))
                 pending_idx.clear()
                 pending.clear()
 
@@ -126,19 +132,20 @@ def inference_udf(spark: SparkSession, model: ImageModel, output: str):
 
 
 def run_model(images: DataFrame, model: ImageModel, output: str,
-              column: str = "features") -> DataFrame:
+              column: str = "features", counter=None) -> DataFrame:
     """Add the network output ``output`` for every decodable image as ``column``.
 
     Undecodable rows get null; drop them first to give no row.
     """
     bound_arrow_batches(images.sparkSession)
-    udf = inference_udf(images.sparkSession, model, output)
+    udf = inference_udf(images.sparkSession, model, output, counter)
     return images.withColumn(column, udf("data", "height", "width", "nChannels"))
 
 
-def embed_images(images: DataFrame, model: ImageModel, output: str = "pooled") -> DataFrame:
+def embed_images(images: DataFrame, model: ImageModel, output: str = "pooled",
+                 counter=None) -> DataFrame:
     """(origin, features): the pooled feature vector of every decodable image."""
-    out = run_model(images.where(F.col("height") > 0), model, output, "features")
+    out = run_model(images.where(F.col("height") > 0), model, output, "features", counter)
     return out.select("origin", "features")
 
 

@@ -26,10 +26,11 @@ from pomona.session import write_and_reload
 from pomona.sources.csv import read_csv, write_csv
 
 
-def labelled_features(images: DataFrame, model: ImageModel, output: str = "pooled") -> DataFrame:
+def labelled_features(images: DataFrame, model: ImageModel, output: str = "pooled",
+                      counter=None) -> DataFrame:
     """(origin, label, features) for each distinct decodable image, written once."""
     distinct = im.decodable(im.distinct_images(images))
-    feats = embed_images(distinct, model, output).withColumn("label", label_expr("origin"))
+    feats = embed_images(distinct, model, output, counter).withColumn("label", label_expr("origin"))
     return write_and_reload(feats.select("origin", "label", "features"), "features")
 
 
@@ -42,12 +43,16 @@ def projection_table(features: DataFrame, k: int = 2) -> DataFrame:
 
 
 def image_projection(images: DataFrame, model: ImageModel, out_path: str,
-                     output: str = "pooled", single_file: bool = True) -> DataFrame:
+                     output: str = "pooled", single_file: bool = True,
+                     counter=None) -> DataFrame:
     """Flagship: (origin, label, pca_features '[p1,p2]') per image, written as CSV.
 
     The CSV in ``out_path`` is replaced; the returned DataFrame reads it back.
+    ``single_file`` gathers the final three string columns into one part file;
+    turn it off for very large collections. ``counter`` (an accumulator)
+    counts the images fed to the network.
     """
-    feats = labelled_features(images, model, output)
+    feats = labelled_features(images, model, output, counter)
     result = projection_table(feats, 2).select(
         "origin", "label", vector_to_string("projection").alias("pca_features"))
     write_csv(result, out_path, single_file=single_file)

@@ -30,8 +30,10 @@ def test_flagship_rows_and_csv(spark, tmp_dir):
     images = image_frame(spark, _rows())
     model = ImageModel(small_conv_model())
     out_dir = os.path.join(tmp_dir, "result")
-    result = projection.image_projection(images, model, out_dir).collect()
+    fed = spark.sparkContext.accumulator(0)
+    result = projection.image_projection(images, model, out_dir, counter=fed).collect()
     assert len(result) == 21  # 20 images and a byte-equal twin; no repeat, no broken file
+    assert fed.value == 21  # the network ran once per image, not again for the fit
     assert len(glob.glob(os.path.join(out_dir, "part-*.csv"))) == 1
     by_origin = {r["origin"]: r for r in result}
     twin = by_origin["s3a://b/fruit-shots/Training/mango/twin.png"]["pca_features"]
