@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.session import DEFAULT_BROADCAST_ROWS
+from pomona.session import DEFAULT_BROADCAST_ROWS, ship_package
 
 BLOOM_HASHES = 7
 BLOOM_BITS_PER_KEY = 10  # about 1% false positives with 7 hashes
@@ -95,6 +95,7 @@ def distinct_by_key(df: DataFrame, key: str | list[str],
         singles = df.join(small, keys, "left_anti")
         repeats = df.join(small, keys, "left_semi").dropDuplicates(keys)
         return singles.unionByName(repeats)
+    ship_package(df.sparkSession)
     table, bits = bloom_filter(repeated, keys, n_repeated)
     bc = df.sparkSession.sparkContext.broadcast(table)
     h1, h2 = _hashes(keys)

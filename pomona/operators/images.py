@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pomona.functions import pixels as px
 from pomona.functions.paths import label as label_expr
 from pomona.operators.dedup import distinct_by_key
-from pomona.session import bound_arrow_batches
+from pomona.session import bound_arrow_batches, ship_package
 
 IMAGE_FIELDS = ["origin", "height", "width", "nChannels", "mode", "data"]
 MODE_OF_CHANNELS = {1: 0, 3: 16, 4: 24}  # OpenCV type codes used by Spark's image source
@@ -87,6 +87,7 @@ def map_images(images: DataFrame, kernel) -> DataFrame:
 
 
 def _apply_shape(images: DataFrame, kernel) -> DataFrame:
+    ship_package(images.sparkSession)
     bound_arrow_batches(images.sparkSession)
     s = _shape_udf(kernel)(F.col("data"), F.col("height"), F.col("width"),
                            F.col("nChannels"), F.col("mode")).alias("_s")
@@ -142,6 +143,7 @@ def _rgb_ints(data: pd.Series, height: pd.Series, width: pd.Series,
 
 def pixel_array(images: DataFrame, column: str = "pixels") -> DataFrame:
     """Add a flat row-major integer array in R, G, B order (alpha dropped, grey repeated)."""
+    ship_package(images.sparkSession)
     bound_arrow_batches(images.sparkSession)
     return images.withColumn(column, _rgb_ints("data", "height", "width", "nChannels"))
 
@@ -150,6 +152,7 @@ def normalize(images: DataFrame, means=IMAGENET_BGR_MEANS, scale: float = 1.0,
               column: str = "normalized") -> DataFrame:
     """Add float32 ``(byte - mean) * scale`` per channel, B, G, R order, native size."""
     mean = np.asarray(means, dtype=np.float64)
+    ship_package(images.sparkSession)
     bound_arrow_batches(images.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
@@ -185,6 +188,7 @@ def _checksum(data: pd.Series) -> pd.DataFrame:
 
 def pixel_checksums(images: DataFrame) -> DataFrame:
     """Length, byte sum and position-weighted byte sum of every image's data."""
+    ship_package(images.sparkSession)
     return images.select("origin", _checksum("data").alias("_c")).select("origin", "_c.*")
 
 
@@ -217,6 +221,7 @@ def _channel_sums(data: pd.Series, height: pd.Series, width: pd.Series,
 
 def channel_sums(images: DataFrame) -> DataFrame:
     """Per image: pixel count and per-channel sums and sums of squares (colour images)."""
+    ship_package(images.sparkSession)
     s = _channel_sums("data", "height", "width", "nChannels").alias("_s")
     rest = [c for c in images.columns if c != "data"]
     return images.select(*rest, s).select(*rest, "_s.*")
@@ -235,6 +240,7 @@ def _grey_histogram(data: pd.Series, height: pd.Series, width: pd.Series,
 
 def grey_histogram(images: DataFrame, column: str = "grey_counts") -> DataFrame:
     """Add a 256-element count of grey levels per image (null when undecodable)."""
+    ship_package(images.sparkSession)
     return images.withColumn(column, _grey_histogram("data", "height", "width", "nChannels"))
 
 
@@ -250,6 +256,7 @@ def _average_hash(data: pd.Series, height: pd.Series, width: pd.Series,
 
 def average_hash(images: DataFrame, column: str = "ahash") -> DataFrame:
     """Add the 64-bit 8x8 average hash of each image's grey version."""
+    ship_package(images.sparkSession)
     return images.withColumn(column, _average_hash("data", "height", "width", "nChannels"))
 
 

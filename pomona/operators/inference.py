@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from pomona.functions import pixels as px
 from pomona.operators.images import IMAGENET_BGR_MEANS
-from pomona.session import bound_arrow_batches
+from pomona.session import bound_arrow_batches, ship_package
 
 _SESSIONS: dict = {}
 _LOCK = threading.Lock()
@@ -137,6 +137,7 @@ def run_model(images: DataFrame, model: ImageModel, output: str,
 
     Undecodable rows get null; drop them first to give no row.
     """
+    ship_package(images.sparkSession)
     bound_arrow_batches(images.sparkSession)
     udf = inference_udf(images.sparkSession, model, output, counter)
     return images.withColumn(column, udf("data", "height", "width", "nChannels"))

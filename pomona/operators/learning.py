@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import mlp
+from pomona.session import ship_package
 
 _CHUNK = 1 << 15
 
@@ -115,6 +116,7 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
     round, the validation (loss, accuracy) of the weights entering the round.
     """
     spark = rows.sparkSession
+    ship_package(spark)
     sc = spark.sparkContext
     val_col = F.col(is_validation) if is_validation else F.lit(False)
     data = (rows.select(F.col(key).alias("key"),
@@ -149,6 +151,7 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
 def predict_probabilities(df: DataFrame, weights: np.ndarray, spec: mlp.MlpSpec,
                           features: str = "features", output: str = "probabilities") -> DataFrame:
     """Add the network's class probabilities (array<double>) for each row's features."""
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

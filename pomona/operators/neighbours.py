@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.session import write_and_reload
+from pomona.session import ship_package, write_and_reload
 
 
 
@@ -56,6 +56,7 @@ def _cell_udf(bc):
 def cells(df: DataFrame, key: str = "vec_id", vec: str = "embedding", n_pivots: int | None = None,
           seed: int = 17):
     """Assign vectors to pivot cells. Returns (members, pivots, cell stats as arrays)."""
+    ship_package(df.sparkSession)
     n = df.count()
     if n_pivots is None:
         n_pivots = int(min(1024, max(1, round(np.sqrt(n) / 2))))
@@ -198,6 +199,7 @@ def kmeans(df: DataFrame, k: int = 10, max_iter: int = 20, key: str = "vec_id",
     Only the k centres travel to the driver.
     """
     spark = df.sparkSession
+    ship_package(spark)
     data = df.select(F.col(key).alias("id"), F.col(vec).cast("array<double>").alias("v"))
     start = data.orderBy("id").limit(k).collect()
     centres = np.array([np.asarray(r["v"]) for r in start])

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pomona.session import ship_package
+
 
 @dataclass
 class PcaFit:
@@ -86,6 +88,7 @@ def project(df: DataFrame, column: str, fit: PcaFit, output: str = "projection")
         out = model.transform(with_vec).withColumn(
             output, F.zip_with(vector_to_array("_p"), signs, lambda x, s: x * s))
         return out.drop("_v", "_p")
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(fit.components)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -132,6 +135,7 @@ def fit_randomized_pca(df: DataFrame, column: str, k: int = 50, oversample: int
     step on the subspace gives the components and their variances.
     """
     spark = df.sparkSession
+    ship_package(spark)
     vectors = df.where(F.col(column).isNotNull()).select(
         F.col(column).cast("array<double>").alias("v"))
     stats = _as_vectors(vectors, "v").select(

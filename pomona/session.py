@@ -89,8 +89,11 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    try:
+        target = scratch_path(spark, "pomona-package") + ".zip"
+    except RuntimeError:
+        return  # no shared folder: the package is expected to be installed on the workers
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pomona-package") + ".zip"
     local = target[len("file:"):] if target.startswith("file:") else target
     if "://" in local:
         raise RuntimeError("ship_package writes through the local file system; "

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.session import write_and_reload
+from pomona.session import ship_package, write_and_reload
 
 MANIFEST_SCHEMA = "path string, key string, is_dir boolean, length bigint"
 FILES_PER_COPY_TASK = 20_000  # keeps a retried copy task short
@@ -86,6 +86,7 @@ def list_files(spark: SparkSession, root_uri: str, prefix: str = "",
     levels; tasks then walk those sub-trees whole. The driver only counts
     folders, it never holds the listing.
     """
+    ship_package(spark)
     _store, root = _fs(root_uri)
     target = min_parallel or 4 * spark.sparkContext.defaultParallelism
     towards_prefix = F.lit(prefix).startswith(F.col("key")) | F.col("key").startswith(prefix)
@@ -153,6 +154,7 @@ def copy_files(manifest: DataFrame, src_root: str, dst_root: str, status_path: s
     distinct file key, read back from ``status_path``.
     """
     spark = manifest.sparkSession
+    ship_package(spark)
     distinct = manifest.select("key", "is_dir").distinct()
     dst_fs, dst_base = _fs(dst_root)
     dst_fs.create_dir(dst_base, recursive=True)
