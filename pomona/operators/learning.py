@@ -2,10 +2,12 @@
 
 Training is synchronous model averaging: each epoch the driver broadcasts the
 current weights (and momentum state); every data shard trains a copy for one
-pass over its rows; the copies are averaged weighted by shard size. The
-averaging is an aggregation in Spark over fixed-size chunks of the weight
-vector when there are many shards (a few are summed on the driver), so the
-driver receives a bounded amount of weights however many shards there are. Shards are assigned by a hash of the row key and rows are sorted by key
+pass over its rows; the copies are averaged weighted by shard size. Each task
+first sums the copies of its own shards, so one weighted sum per task leaves
+it; a few such sums are added on the driver, many are added by a Spark
+aggregation over fixed-size chunks of the weight vector. Either way the
+driver receives a bounded amount of weights however many shards there are.
+Shards are assigned by a hash of the row key and rows are sorted by key
 inside each shard, so the same data, seed and shard count give the same
 model regardless of input order.
 

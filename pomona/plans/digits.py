@@ -60,6 +60,10 @@ def labeled_vectors(df: DataFrame, n_classes: int = 10) -> DataFrame:
 
 
 def labeled_vectors_job(spark, data_dir: str) -> DataFrame:
+    """(sample_id, split, features array<double>, label double) for complete samples.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return labeled_vectors(samples(spark, data_dir))
 
 
@@ -83,6 +87,10 @@ WHERE (split = 'train' AND rn <= 5000) OR (split = 'test' AND rn <= 1000)
 
 
 def take_rows_job(spark, data_dir: str) -> DataFrame:
+    """The n_train smallest 'train' and n_test smallest 'test' sample_ids.
+
+    Reads the tables stored in ``data_dir``.
+    """
     d = load_table(spark, data_dir, "digit_samples").select("sample_id", "split", "label")
     return take_rows(d.dropDuplicates(["sample_id"]))
 
@@ -105,6 +113,10 @@ HAVING bool_or(octet_length(pixels) <> 784) OR count(*) > 1
 
 
 def digit_data_quality_job(spark, data_dir: str) -> DataFrame:
+    """(sample_id, copies, truncated, repeated) for samples that are truncated or repeated.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return digit_data_quality(load_table(spark, data_dir, "digit_samples"))
 
 
@@ -118,6 +130,10 @@ def digit_mean_images(df: DataFrame) -> DataFrame:
 
 
 def digit_mean_images_job(spark, data_dir: str) -> DataFrame:
+    """(label, samples, mean_image): per class mean of each byte over training samples.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return digit_mean_images(samples(spark, data_dir))
 
 
@@ -155,6 +171,10 @@ def nearest_centroid(df: DataFrame) -> DataFrame:
 
 
 def nearest_centroid_digits_job(spark, data_dir: str) -> DataFrame:
+    """(sample_id, label, prediction, distance) for test samples, nearest class mean wins.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return nearest_centroid(samples(spark, data_dir))
 
 
@@ -167,6 +187,10 @@ def digit_pca(df: DataFrame) -> DataFrame:
 
 
 def digit_pca_job(spark, data_dir: str) -> DataFrame:
+    """(sample_id, label, pc1, pc2): uncentred scores on the first two components.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return digit_pca(samples(spark, data_dir))
 
 
@@ -182,10 +206,18 @@ def threshold_pairs(df: DataFrame) -> DataFrame:
 
 
 def precision_recall_job(spark, data_dir: str) -> DataFrame:
+    """(label, prediction) with a fixed rule: bytes above 127, counted, modulo 10.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return metrics.precision_recall(threshold_pairs(samples(spark, data_dir)))
 
 
 def confusion_matrix_job(spark, data_dir: str) -> DataFrame:
+    """(label, prediction) with a fixed rule: bytes above 127, counted, modulo 10.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return metrics.confusion_matrix(threshold_pairs(samples(spark, data_dir)))
 
 
@@ -197,6 +229,10 @@ def validation_split(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> Da
 
 
 def validation_split_job(spark, data_dir: str) -> DataFrame:
+    """(sample_id, is_validation) for training rows, decided by a hash of sample_id and seed.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return validation_split(load_table(spark, data_dir, "digit_samples").select("sample_id", "split"))
 
 

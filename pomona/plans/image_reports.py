@@ -91,6 +91,10 @@ FROM image_scan
 
 
 def label_from_path_job(spark, data_dir: str) -> DataFrame:
+    """(origin, raw_label, label) per distinct origin; only origins are shuffled.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return label_from_path(load_table(spark, data_dir, "image_scan").select("image.origin"))
 
 
@@ -100,6 +104,10 @@ def pixel_checksums(images: DataFrame) -> DataFrame:
 
 
 def pixel_checksums_job(spark, data_dir: str) -> DataFrame:
+    """(origin, length, byte_sum, weighted_sum); repeated reads removed after reduction.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return pixel_checksums(_scan(spark, data_dir))
 
 
@@ -147,6 +155,10 @@ SELECT origin, reason IS NULL AS valid, reason FROM r
 
 
 def invalid_image_quarantine_job(spark, data_dir: str) -> DataFrame:
+    """Split image rows into a clean table and a quarantine table with a reason.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return quarantine_images(_distinct_scan(spark, data_dir),
                              scratch_path(spark, "clean_images"),
                              scratch_path(spark, "quarantined_images"))
@@ -182,6 +194,10 @@ SELECT split, label, images, images / sum(images) OVER (PARTITION BY split) AS s
 
 
 def class_balance_job(spark, data_dir: str) -> DataFrame:
+    """(split, label, images, share): decodable images per class and its share of the split.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return class_balance(image_rows(spark, data_dir, pixel_work=False))
 
 
@@ -209,6 +225,10 @@ FROM f GROUP BY nChannels, "mode"
 
 
 def image_shape_profile_job(spark, data_dir: str) -> DataFrame:
+    """Counts and size ranges per stored (nChannels, mode), undecodable rows included.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return image_shape_profile(image_rows(spark, data_dir, pixel_work=False))
 
 
@@ -234,6 +254,10 @@ def channel_means_by_class(images: DataFrame) -> DataFrame:
 
 
 def channel_means_by_class_job(spark, data_dir: str) -> DataFrame:
+    """Pixel-weighted mean B, G, R per class over its colour images.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return channel_means_by_class(_scan(spark, data_dir))
 
 
@@ -256,6 +280,10 @@ def dataset_channel_stats(images: DataFrame) -> DataFrame:
 
 
 def dataset_channel_stats_job(spark, data_dir: str) -> DataFrame:
+    """Per channel B, G, R: pixel count, mean and population standard deviation.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return dataset_channel_stats(_scan(spark, data_dir))
 
 
@@ -272,6 +300,10 @@ def grey_histogram_by_class(images: DataFrame) -> DataFrame:
 
 
 def grey_histogram_by_class_job(spark, data_dir: str) -> DataFrame:
+    """(label, grey, pixels): grey-level counts per class over all decodable pixels.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return grey_histogram_by_class(_scan(spark, data_dir))
 
 
@@ -299,6 +331,10 @@ SELECT label, CAST(rank AS INTEGER) AS rank, origin, height, width FROM r WHERE
 
 
 def stratified_preview_job(spark, data_dir: str) -> DataFrame:
+    """The n smallest origins of each class (by code point), with height and width.
+
+    Reads the tables stored in ``data_dir``.
+    """
     rows = image_rows(spark, data_dir, pixel_work=False).select("origin", "height", "width")
     return stratified_preview(rows, 3)
 
@@ -322,6 +358,10 @@ SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_i
 
 
 def label_index_job(spark, data_dir: str) -> DataFrame:
+    """(label, class_index, images): labels numbered from 0 in code-point order.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return label_index(load_table(spark, data_dir, "image_scan").select("image.origin"))
 
 
@@ -336,6 +376,10 @@ def approx_distinct_images(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_images_job(spark, data_dir: str) -> DataFrame:
+    """(label, images, distinct_estimate): HyperLogLog++ estimate of distinct contents.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return approx_distinct_images(_scan(spark, data_dir))
 
 
@@ -378,6 +422,10 @@ UNION ALL SELECT 'digit_samples', (SELECT count(*) FROM digit_samples),
 
 
 def dataset_shape_job(spark, data_dir: str) -> DataFrame:
+    """(table_name, rows, distinct_rows, columns) per stored table.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return dataset_shape(spark, data_dir)
 
 
@@ -408,10 +456,18 @@ def exact_duplicates(images: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_images_job(spark, data_dir: str) -> DataFrame:
+    """(origin, group_key, group_size) for origins sharing byte-identical content.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return exact_duplicates(_scan(spark, data_dir)).select("origin", "group_key", "group_size")
 
 
 def label_conflicts_job(spark, data_dir: str) -> DataFrame:
+    """(origin, group_key, group_size) for origins sharing byte-identical content.
+
+    Reads the tables stored in ``data_dir``.
+    """
     d = exact_duplicates(_scan(spark, data_dir))
     return d.where(F.col("labels") >= 2).select("origin", "label", "group_key", "labels")
 
@@ -429,6 +485,10 @@ def train_test_leakage(images: DataFrame) -> DataFrame:
 
 
 def train_test_leakage_job(spark, data_dir: str) -> DataFrame:
+    """Test origins whose content also appears among training origins.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return train_test_leakage(_scan(spark, data_dir))
 
 
@@ -470,6 +530,10 @@ def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
 
 
 def near_duplicate_images_job(spark, data_dir: str) -> DataFrame:
+    """(origin_a, origin_b, hamming) for image pairs whose average hashes are close.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return near_duplicates(_scan(spark, data_dir), 4)
 
 
@@ -498,4 +562,8 @@ QUALIFY count(*) OVER (PARTITION BY folded) > 1
 
 
 def label_case_collisions_job(spark, data_dir: str) -> DataFrame:
+    """(label, folded, variants, images): labels equal after case folding and.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return label_case_collisions(load_table(spark, data_dir, "image_scan").select("image.origin"))

@@ -36,6 +36,10 @@ FROM object_listing GROUP BY key
 
 
 def listing_dedup_job(spark, data_dir: str) -> DataFrame:
+    """One row per key: the latest last_modified wins, then the larger size.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return clean_listing(load_table(spark, data_dir, "object_listing"))
 
 
@@ -58,6 +62,10 @@ GROUP BY key
 
 
 def filter_files_job(spark, data_dir: str) -> DataFrame:
+    """(key, size) of files whose name (last '/' segment) contains ``pattern``, case-sensitively.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return filter_files(load_table(spark, data_dir, "object_listing"), ".jpg")
 
 
@@ -82,6 +90,10 @@ FROM f GROUP BY 1
 
 
 def folder_inventory_job(spark, data_dir: str) -> DataFrame:
+    """Per folder holding files directly: files, bytes, zero_byte_files, newest.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return folder_inventory(load_table(spark, data_dir, "object_listing"))
 
 
@@ -114,6 +126,10 @@ SELECT key, reason FROM r WHERE reason IS NOT NULL
 
 
 def unsafe_keys_job(spark, data_dir: str) -> DataFrame:
+    """(key, reason) for each distinct key with a path problem.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return unsafe_keys(load_table(spark, data_dir, "object_listing"))
 
 
@@ -153,6 +169,10 @@ SELECT rel_key, size, action FROM a WHERE action IS NOT NULL
 
 
 def sync_upload_plan_job(spark, data_dir: str) -> DataFrame:
+    """(rel_key, size, action 'new'|'changed') for local files to upload.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return sync_upload_plan(load_table(spark, data_dir, "local_files"),
                             load_table(spark, data_dir, "object_listing"))
 
@@ -180,6 +200,10 @@ SELECT key, size, action FROM a WHERE action IS NOT NULL
 
 
 def sync_download_plan_job(spark, data_dir: str) -> DataFrame:
+    """(key, size, action 'missing'|'changed') for objects to download.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return sync_download_plan(load_table(spark, data_dir, "object_listing"),
                               load_table(spark, data_dir, "local_files"))
 
@@ -211,6 +235,10 @@ SELECT key, 'listing_only' AS side FROM l WHERE key NOT IN (SELECT key FROM s)
 
 
 def orphan_objects_job(spark, data_dir: str) -> DataFrame:
+    """(key, side) for keys only in the scan ('scan_only') or only listed ('listing_only').
+
+    Reads the tables stored in ``data_dir``.
+    """
     return orphan_objects(load_table(spark, data_dir, "image_scan").select("image.origin"),
                           load_table(spark, data_dir, "object_listing"))
 
@@ -228,6 +256,10 @@ def thumbnail_catalog(images: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def thumbnail_catalog_job(spark, data_dir: str) -> DataFrame:
+    """One row per decodable image with its listed object's size, etag and change time.
+
+    Reads the tables stored in ``data_dir``.
+    """
     images = image_rows(spark, data_dir, pixel_work=False).select("origin", "height", "width",
                                                                   "nChannels")
     return thumbnail_catalog(images, load_table(spark, data_dir, "object_listing"))
@@ -248,6 +280,10 @@ def object_size_quantiles(listing: DataFrame, qs=(0.5, 0.9, 0.99),
 
 
 def approx_object_size_quantiles_job(spark, data_dir: str) -> DataFrame:
+    """(storage_class, q, objects, size_q) with size_q from Greenwald-Khanna sketches.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return object_size_quantiles(load_table(spark, data_dir, "object_listing"))
 
 
@@ -287,6 +323,10 @@ SELECT s.key, s.etag, g.copies, g.group_key, g.freed_bytes FROM s JOIN g USING (
 
 
 def etag_duplicate_objects_job(spark, data_dir: str) -> DataFrame:
+    """(key, etag, copies, group_key, freed_bytes) for files sharing a single-part etag.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return etag_duplicate_objects(load_table(spark, data_dir, "object_listing"))
 
 
@@ -299,4 +339,8 @@ def upload_backlog_by_folder(plan: DataFrame) -> DataFrame:
 
 
 def upload_backlog_by_folder_job(spark, data_dir: str) -> DataFrame:
+    """(folder, new_files, changed_files, bytes) from an upload plan.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return upload_backlog_by_folder(sync_upload_plan_job(spark, data_dir))

@@ -140,6 +140,10 @@ def _scan(spark, data_dir: str) -> DataFrame:
 
 
 def image_projection_job(spark, data_dir: str) -> DataFrame:
+    """Flagship: (origin, label, pca_features '[p1,p2]') per image, written as CSV.
+
+    Reads the tables stored in ``data_dir``.
+    """
     from pomona.session import scratch_path
 
     return image_projection(_scan(spark, data_dir), default_model(),
@@ -147,26 +151,50 @@ def image_projection_job(spark, data_dir: str) -> DataFrame:
 
 
 def projection_points_job(spark, data_dir: str) -> DataFrame:
+    """Scatter-plot table: (origin, label, class_index, feature1, feature2).
+
+    Reads the tables stored in ``data_dir``.
+    """
     return projection_points(_scan(spark, data_dir), default_model())
 
 
 def embed_images_job(spark, data_dir: str) -> DataFrame:
+    """The bundled small convolutional network (see :mod:`pomona.functions.onnx_graph`).
+
+    Reads the tables stored in ``data_dir``.
+    """
     images = im.decodable(im.distinct_images(_scan(spark, data_dir)))
     return embed_images(images, default_model(), "pooled")
 
 
 def feature_maps_job(spark, data_dir: str) -> DataFrame:
+    """The bundled small convolutional network (see :mod:`pomona.functions.onnx_graph`).
+
+    Reads the tables stored in ``data_dir``.
+    """
     images = im.decodable(im.distinct_images(_scan(spark, data_dir)))
     return feature_maps(images, default_model(), "feature_map")
 
 
 def feature_map_pca50_job(spark, data_dir: str) -> DataFrame:
+    """(origin, label, pca): k component scores of each image's flattened feature map.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return feature_map_pca(_scan(spark, data_dir), default_model(), k=50)
 
 
 def class_probability_scoring_job(spark, data_dir: str) -> DataFrame:
+    """(origin, probabilities, top_class, top_probability) for each distinct image.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return class_probability_scoring(_scan(spark, data_dir), default_model())
 
 
 def class_centroid_features_job(spark, data_dir: str) -> DataFrame:
+    """(label, images, centroid): element-wise mean feature vector per class.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return class_centroids(labelled_features(_scan(spark, data_dir), default_model()))

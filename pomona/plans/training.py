@@ -71,6 +71,10 @@ def train_mlp(rows: DataFrame, spec: mlp.MlpSpec | None = None, n_shards: int |
 
 
 def train_mlp_job(spark, data_dir: str) -> DataFrame:
+    """Fit on the training rows (weights averaged after each epoch) and predict the held-out ones.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return train_mlp(feature_rows(spark, data_dir)).select("vec_id", "label", "prediction")
 
 
@@ -101,6 +105,10 @@ def _key(rows: DataFrame) -> str:
 
 
 def train_head_job(spark, data_dir: str) -> DataFrame:
+    """Softmax layer on frozen vectors; shard copies are averaged every ``sync_epochs``.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return train_head(feature_rows(spark, data_dir)).select("vec_id", "label", "prediction",
                                                              "probability")
 
@@ -219,6 +227,10 @@ def fit_score_evaluate(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def fit_score_evaluate_job(spark, data_dir: str) -> DataFrame:
+    """Fit the staged model on training rows, save it, reload it and evaluate held-out rows.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return fit_score_evaluate(feature_rows(spark, data_dir), scratch_path(spark, "mlp_pipeline"))
 
 
@@ -257,6 +269,10 @@ def transfer_learning_head(images: DataFrame, model, label_a: str, label_b: str,
 
 
 def transfer_learning_head_job(spark, data_dir: str) -> DataFrame:
+    """Two-class softmax head on frozen pooled features: Training rows fit, Test rows scored.
+
+    Reads the tables stored in ``data_dir``.
+    """
     from pomona.functions.onnx_graph import channel_mean_model
     from pomona.operators.inference import ImageModel
 

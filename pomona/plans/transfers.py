@@ -52,6 +52,10 @@ FROM a GROUP BY direction, object_key
 
 
 def transfer_status_latest_job(spark, data_dir: str) -> DataFrame:
+    """Per (direction, object_key): attempts, latest status/run/bytes/start, ever_ok.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return transfer_status_latest(load_table(spark, data_dir, "transfer_log"))
 
 
@@ -80,6 +84,10 @@ WHERE d.key IS NULL OR d.last_status IS NULL OR d.last_status <> 'ok'
 
 
 def copy_resume_plan_job(spark, data_dir: str) -> DataFrame:
+    """(key, last_status, attempts) for listed files whose latest download did not succeed.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return copy_resume_plan(load_table(spark, data_dir, "object_listing"),
                             load_table(spark, data_dir, "transfer_log"))
 
@@ -105,6 +113,10 @@ GROUP BY ALL
 
 
 def transfer_daily_volume_job(spark, data_dir: str) -> DataFrame:
+    """(run_id, direction, day, files, bytes, mean_seconds) of successful copies.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return transfer_daily_volume(load_table(spark, data_dir, "transfer_log"))
 
 
@@ -129,6 +141,10 @@ WHERE finished_at IS NULL AND NOT EXISTS (
 
 
 def stalled_transfers_job(spark, data_dir: str) -> DataFrame:
+    """Unfinished attempts with no later successful attempt for the same object and direction.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return stalled_transfers(load_table(spark, data_dir, "transfer_log"))
 
 
@@ -154,5 +170,9 @@ WHERE ok.bytes IS NULL OR s.listed_size IS NULL OR ok.bytes <> s.listed_size
 
 
 def transfer_size_audit_job(spark, data_dir: str) -> DataFrame:
+    """Successful downloads whose byte count is null, differs from the listing, or is unlisted.
+
+    Reads the tables stored in ``data_dir``.
+    """
     return transfer_size_audit(load_table(spark, data_dir, "transfer_log"),
                                load_table(spark, data_dir, "object_listing"))

@@ -75,3 +75,15 @@ def test_transfer_monitor_counts_late_and_repeated_rows(spark, sf001, tmp_dir):
                  F.sum((F.col("status") == "failed").cast("long")),
                  F.sum(F.coalesce("bytes", F.lit(0)))).collect())
     assert got == sorted(tuple(r) for r in want)
+
+
+def test_replayed_batch_lands_once(spark, tmp_dir):
+    table = os.path.join(tmp_dir, "t")
+    write = jobs._batch_writer(table)
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "label string, images long")
+    write(batch, 3)
+    write(batch, 3)  # the same micro-batch run again after a failure
+    write(spark.createDataFrame([("a", 5)], "label string, images long"), 4)
+    got = sorted(tuple(r) for r in jobs.latest_rows(spark, table, ["label"]).collect())
+    assert got == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(table).count() == 3
