@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.operators import images as im
+from pomona.operators.image_facts import has_facts, image_facts
 from pomona.session import broadcast_if_small, scratch_path, ship_package, write_and_reload
 from pomona.tables import image_rows, load_table
 
@@ -99,7 +100,12 @@ def label_from_path_job(spark, data_dir: str) -> DataFrame:
 
 
 def pixel_checksums(images: DataFrame) -> DataFrame:
-    """(origin, length, byte_sum, weighted_sum); repeated reads removed after reduction."""
+    """(origin, length, byte_sum, weighted_sum); repeated reads removed after reduction.
+
+    Accepts image rows or a facts table (:func:`pomona.operators.image_facts.image_facts`).
+    """
+    if has_facts(images):
+        return images.select("origin", "length", "byte_sum", "weighted_sum")
     return im.pixel_checksums(images).dropDuplicates(["origin"])
 
 
@@ -168,8 +174,9 @@ def invalid_image_quarantine_job(spark, data_dir: str) -> DataFrame:
 
 def _facts(images: DataFrame) -> DataFrame:
     """Small per-origin facts (no pixels), one row per origin."""
-    return (images.select("origin", "height", "width", "nChannels", "mode",
-                          F.octet_length("data").cast("long").alias("length"))
+    length = (F.col("length") if "data" not in images.columns
+              else F.octet_length("data").cast("long"))
+    return (images.select("origin", "height", "width", "nChannels", "mode", length.alias("length"))
             .dropDuplicates(["origin"]))
 
 
@@ -233,6 +240,8 @@ def image_shape_profile_job(spark, data_dir: str) -> DataFrame:
 
 
 def _colour_sums(images: DataFrame) -> DataFrame:
+    if has_facts(images):
+        return images.where(F.col("pixels").isNotNull())
     sums = im.channel_sums(images.select("origin", "height", "width", "nChannels", "data"))
     return sums.where(F.col("pixels").isNotNull()).dropDuplicates(["origin"])
 
@@ -289,9 +298,12 @@ def dataset_channel_stats_job(spark, data_dir: str) -> DataFrame:
 
 def grey_histogram_by_class(images: DataFrame) -> DataFrame:
     """(label, grey, pixels): grey-level counts per class over all decodable pixels."""
-    h = (im.grey_histogram(images.where(F.col("height") > 0)
-                           .select("origin", "height", "width", "nChannels", "data"))
-         .select("origin", "grey_counts").dropDuplicates(["origin"]))
+    if has_facts(images):
+        h = images.where(F.col("height") > 0).select("origin", "grey_counts")
+    else:
+        h = (im.grey_histogram(images.where(F.col("height") > 0)
+                               .select("origin", "height", "width", "nChannels", "data"))
+             .select("origin", "grey_counts").dropDuplicates(["origin"]))
     return (h.select(P.label("origin").alias("label"),
                      F.posexplode("grey_counts").alias("grey", "n"))
             .where(F.col("n") > 0)
@@ -437,8 +449,9 @@ def _content_facts(images: DataFrame) -> DataFrame:
     The small table is written once, because the callers read it twice and
     hashing every image's pixels again would cost a second pass over them.
     """
+    content = F.col("content") if has_facts(images) else im.content_key()
     facts = (images.where(F.col("height") > 0)
-             .select("origin", im.content_key().alias("content"))
+             .select("origin", content.alias("content"))
              .dropDuplicates(["origin"])
              .withColumn("label", P.label("origin"))
              .withColumn("split", P.split_of("origin")))
@@ -500,10 +513,13 @@ def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
     least one band. Candidates are joined on (band, value) among distinct
     hashes only, verified, and expanded back to origins.
     """
-    hashed = write_and_reload(
-        im.average_hash(images.where(F.col("height") > 0)
-                        .select("origin", "height", "width", "nChannels", "data"))
-        .select("origin", "ahash").dropDuplicates(["origin"]), "average_hashes")
+    if has_facts(images):
+        hashed = images.where(F.col("height") > 0).select("origin", "ahash")
+    else:
+        hashed = write_and_reload(
+            im.average_hash(images.where(F.col("height") > 0)
+                            .select("origin", "height", "width", "nChannels", "data"))
+            .select("origin", "ahash").dropDuplicates(["origin"]), "average_hashes")
     hashes = hashed.select("ahash").distinct()
     bands = radius + 1
     bounds = [(64 * b) // bands for b in range(bands + 1)]
@@ -567,3 +583,11 @@ def label_case_collisions_job(spark, data_dir: str) -> DataFrame:
     Reads the tables stored in ``data_dir``.
     """
     return label_case_collisions(load_table(spark, data_dir, "image_scan").select("image.origin"))
+
+
+def image_facts_job(spark, data_dir: str) -> DataFrame:
+    """Every per-image statistic of the reports from one pass over the pixels, written once.
+
+    Reads the tables stored in ``data_dir``.
+    """
+    return write_and_reload(image_facts(_scan(spark, data_dir)), "image_facts")
