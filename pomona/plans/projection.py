@@ -22,16 +22,20 @@ from pomona.functions.vectors import vector_to_string
 from pomona.operators import images as im
 from pomona.operators.inference import ImageModel, class_probabilities, embed_images, feature_maps
 from pomona.operators.pca import fit_pca, project
-from pomona.session import write_and_reload
+from pomona.session import remove_scratch, write_and_reload, write_scratch
 from pomona.sources.csv import read_csv, write_csv
 
 
 def labelled_features(images: DataFrame, model: ImageModel, output: str = "pooled",
                       counter=None) -> DataFrame:
     """(origin, label, features) for each distinct decodable image, written once."""
+    return _feature_table(images, model, output, counter)[0]
+
+
+def _feature_table(images: DataFrame, model: ImageModel, output: str, counter):
     distinct = im.decodable(im.distinct_images(images))
     feats = embed_images(distinct, model, output, counter).withColumn("label", label_expr("origin"))
-    return write_and_reload(feats.select("origin", "label", "features"), "features")
+    return write_scratch(feats.select("origin", "label", "features"), "features")
 
 
 def projection_table(features: DataFrame, k: int = 2) -> DataFrame:
@@ -44,18 +48,21 @@ def projection_table(features: DataFrame, k: int = 2) -> DataFrame:
 
 def image_projection(images: DataFrame, model: ImageModel, out_path: str,
                      output: str = "pooled", single_file: bool = True,
-                     counter=None) -> DataFrame:
+                     counter=None, keep_features: bool = False) -> DataFrame:
     """Flagship: (origin, label, pca_features '[p1,p2]') per image, written as CSV.
 
     The CSV in ``out_path`` is replaced; the returned DataFrame reads it back.
     ``single_file`` gathers the final three string columns into one part file;
     turn it off for very large collections. ``counter`` (an accumulator)
-    counts the images fed to the network.
+    counts the images fed to the network. The intermediate feature table is
+    removed once the CSV is written unless ``keep_features`` is set.
     """
-    feats = labelled_features(images, model, output, counter)
+    feats, feats_path = _feature_table(images, model, output, counter)
     result = projection_table(feats, 2).select(
         "origin", "label", vector_to_string("projection").alias("pca_features"))
     write_csv(result, out_path, single_file=single_file)
+    if not keep_features:
+        remove_scratch(images.sparkSession, feats_path)
     return read_csv(images.sparkSession, out_path,
                     "origin string, label string, pca_features string")
 

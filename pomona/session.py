@@ -36,9 +36,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE: set = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint root for one intermediate table."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table, only if this process made it with :func:`scratch_path`."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by scratch_path in this process")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE.discard(path)
 
 
 def write_and_reload(df: DataFrame, name: str) -> DataFrame:
@@ -47,10 +62,15 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage (a lost executor does not re-run the upstream plan)
     and lets later stages reuse the result without recomputing it.
     """
+    return write_scratch(df, name)[0]
+
+
+def write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Like :func:`write_and_reload`, also returning the path (for :func:`remove_scratch`)."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
