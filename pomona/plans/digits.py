@@ -221,6 +221,34 @@ def confusion_matrix_job(spark, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(threshold_pairs(samples(spark, data_dir)))
 
 
+_THRESHOLD_PAIRS_SQL = """d AS (SELECT DISTINCT sample_id, label, hex(pixels) AS hx, octet_length(pixels) AS len
+      FROM digit_samples),
+p AS (SELECT d.sample_id, d.label,
+             CAST(count(r.i) FILTER (WHERE CAST('0x' || substr(hx, 2 * r.i + 1, 2) AS INTEGER) > 127) % 10
+                  AS INTEGER) AS prediction
+      FROM d LEFT JOIN range(0, 1048576) r(i) ON r.i < d.len GROUP BY d.sample_id, d.label)"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_THRESHOLD_PAIRS_SQL}
+SELECT label, prediction, count(*) AS pairs FROM p GROUP BY label, prediction
+"""
+
+PRECISION_RECALL_SQL = f"""
+WITH {_THRESHOLD_PAIRS_SQL},
+c AS (SELECT label AS class_id FROM p UNION SELECT prediction FROM p),
+k AS (SELECT c.class_id, CAST(count(*) FILTER (WHERE p.label = c.class_id AND p.prediction = c.class_id) AS BIGINT) AS tp,
+             CAST(count(*) FILTER (WHERE p.prediction = c.class_id) AS BIGINT) AS predicted,
+             CAST(count(*) FILTER (WHERE p.label = c.class_id) AS BIGINT) AS actual
+      FROM c, p GROUP BY c.class_id
+      UNION ALL
+      SELECT NULL, CAST(count(*) FILTER (WHERE label = prediction) AS BIGINT), count(*), count(*) FROM p)
+SELECT class_id, tp, predicted, actual,
+       CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN actual > 0 THEN tp / actual END AS recall
+FROM k
+"""
+
+
 def validation_split(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """(sample_id, is_validation) for training rows, decided by a hash of sample_id and seed."""
     ids = df.where(F.col("split") == "train").select("sample_id").distinct()

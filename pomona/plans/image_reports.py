@@ -117,6 +117,18 @@ def pixel_checksums_job(spark, data_dir: str) -> DataFrame:
     return pixel_checksums(_scan(spark, data_dir))
 
 
+PIXEL_CHECKSUMS_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.nChannels AS nc, hex(image.data) AS hx,
+                     octet_length(image.data) AS len FROM image_scan),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS BIGINT) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON i < len),
+agg AS (SELECT origin, sum(v) AS s, sum((i + 1) * v) AS ws FROM bytes GROUP BY origin)
+SELECT imgs.origin, CAST(len AS BIGINT) AS length, CAST(coalesce(s, 0) AS BIGINT) AS byte_sum,
+       CAST(coalesce(ws, 0) AS BIGINT) AS weighted_sum
+FROM imgs LEFT JOIN agg USING (origin)
+"""
+
+
 def invalid_reason() -> F.Column:
     """The first problem of an image row, or null when it is valid."""
     length_ok = F.octet_length("data") == F.col("height") * F.col("width") * F.col("nChannels")
@@ -270,6 +282,21 @@ def channel_means_by_class_job(spark, data_dir: str) -> DataFrame:
     return channel_means_by_class(_scan(spark, data_dir))
 
 
+CHANNEL_MEANS_BY_CLASS_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height * image.width AS px,
+                     image.nChannels AS nc, hex(image.data) AS hx, octet_length(image.data) AS len
+              FROM image_scan WHERE image.nChannels IN (3, 4) AND image.height > 0),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS BIGINT) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON i < len),
+per AS (SELECT origin, sum(v) FILTER (WHERE i % nc = 0) AS b, sum(v) FILTER (WHERE i % nc = 1) AS g,
+               sum(v) FILTER (WHERE i % nc = 2) AS r FROM bytes GROUP BY origin)
+SELECT url_decode(string_split(origin, '/')[-2]) AS label, count(*) AS images,
+       CAST(sum(px) AS BIGINT) AS pixels, sum(b) / sum(px) AS mean_b, sum(g) / sum(px) AS mean_g,
+       sum(r) / sum(px) AS mean_r
+FROM imgs JOIN per USING (origin) GROUP BY 1
+"""
+
+
 def dataset_channel_stats(images: DataFrame) -> DataFrame:
     """Per channel B, G, R: pixel count, mean and population standard deviation."""
     s = _colour_sums(images)
@@ -296,6 +323,18 @@ def dataset_channel_stats_job(spark, data_dir: str) -> DataFrame:
     return dataset_channel_stats(_scan(spark, data_dir))
 
 
+DATASET_CHANNEL_STATS_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.nChannels AS nc, hex(image.data) AS hx,
+                     octet_length(image.data) AS len
+              FROM image_scan WHERE image.nChannels IN (3, 4) AND image.height > 0),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS BIGINT) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON i < len)
+SELECT ['B', 'G', 'R'][i % nc + 1] AS channel, count(*) AS pixels, avg(v) AS mean,
+       stddev_pop(v) AS std
+FROM bytes WHERE i % nc < 3 GROUP BY 1
+"""
+
+
 def grey_histogram_by_class(images: DataFrame) -> DataFrame:
     """(label, grey, pixels): grey-level counts per class over all decodable pixels."""
     if has_facts(images):
@@ -319,6 +358,18 @@ def grey_histogram_by_class_job(spark, data_dir: str) -> DataFrame:
     return grey_histogram_by_class(_scan(spark, data_dir))
 
 
+GREY_HISTOGRAM_BY_CLASS_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.nChannels AS nc, hex(image.data) AS hx,
+                     octet_length(image.data) AS len FROM image_scan WHERE image.height > 0),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS BIGINT) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON i < len),
+px AS (SELECT origin, nc, i // nc AS p, sum(v) FILTER (WHERE i % nc < 3) AS s FROM bytes GROUP BY ALL),
+grey AS (SELECT origin, CAST(CASE WHEN nc = 1 THEN s ELSE s // 3 END AS INTEGER) AS grey FROM px)
+SELECT url_decode(string_split(origin, '/')[-2]) AS label, grey, count(*) AS pixels
+FROM grey GROUP BY 1, 2
+"""
+
+
 def stratified_preview(images: DataFrame, n: int = 3) -> DataFrame:
     """The n smallest origins of each class (by code point), with height and width.
 
@@ -476,6 +527,18 @@ def exact_duplicate_images_job(spark, data_dir: str) -> DataFrame:
     return exact_duplicates(_scan(spark, data_dir)).select("origin", "group_key", "group_size")
 
 
+EXACT_DUPLICATE_IMAGES_SQL = """
+WITH f AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                  image.nChannels AS nc, md5(image.data) AS m,
+                  url_decode(string_split(image.origin, '/')[-2]) AS label,
+                  string_split(image.origin, '/')[list_position(string_split(image.origin, '/'), 'fruit-shots') + 1] AS split
+           FROM image_scan WHERE image.height > 0),
+g AS (SELECT h, w, nc, m, count(*) AS group_size, min(origin) AS group_key
+      FROM f GROUP BY ALL HAVING count(*) >= 2)
+SELECT f.origin, g.group_key, g.group_size FROM f JOIN g USING (h, w, nc, m)
+"""
+
+
 def label_conflicts_job(spark, data_dir: str) -> DataFrame:
     """(origin, group_key, group_size) for origins sharing byte-identical content.
 
@@ -485,6 +548,18 @@ def label_conflicts_job(spark, data_dir: str) -> DataFrame:
     return d.where(F.col("labels") >= 2).select("origin", "label", "group_key", "labels")
 
 
+LABEL_CONFLICTS_SQL = """
+WITH f AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                  image.nChannels AS nc, md5(image.data) AS m,
+                  url_decode(string_split(image.origin, '/')[-2]) AS label,
+                  string_split(image.origin, '/')[list_position(string_split(image.origin, '/'), 'fruit-shots') + 1] AS split
+           FROM image_scan WHERE image.height > 0),
+g AS (SELECT h, w, nc, m, min(origin) AS group_key, count(DISTINCT label) AS labels
+      FROM f GROUP BY ALL HAVING count(*) >= 2 AND count(DISTINCT label) >= 2)
+SELECT f.origin, f.label, g.group_key, g.labels FROM f JOIN g USING (h, w, nc, m)
+"""
+
+
 def train_test_leakage(images: DataFrame) -> DataFrame:
     """Test origins whose content also appears among training origins."""
     facts = _content_facts(images)
@@ -505,6 +580,19 @@ def train_test_leakage_job(spark, data_dir: str) -> DataFrame:
     return train_test_leakage(_scan(spark, data_dir))
 
 
+TRAIN_TEST_LEAKAGE_SQL = """
+WITH f AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                  image.nChannels AS nc, md5(image.data) AS m,
+                  url_decode(string_split(image.origin, '/')[-2]) AS label,
+                  string_split(image.origin, '/')[list_position(string_split(image.origin, '/'), 'fruit-shots') + 1] AS split
+           FROM image_scan WHERE image.height > 0),
+t AS (SELECT h, w, nc, m, count(*) AS train_matches, list(DISTINCT label) AS labels
+      FROM f WHERE split = 'Training' GROUP BY ALL)
+SELECT f.origin, f.label, t.train_matches, list_contains(t.labels, f.label) AS same_label
+FROM f JOIN t USING (h, w, nc, m) WHERE f.split = 'Test'
+"""
+
+
 def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
     """(origin_a, origin_b, hamming) for image pairs whose average hashes are close.
 

@@ -265,6 +265,22 @@ def thumbnail_catalog_job(spark, data_dir: str) -> DataFrame:
     return thumbnail_catalog(images, load_table(spark, data_dir, "object_listing"))
 
 
+THUMBNAIL_CATALOG_SQL = """
+WITH f AS (SELECT DISTINCT image.origin AS origin, image.height AS height, image.width AS width,
+                  image.nChannels AS nChannels FROM image_scan WHERE image.height > 0),
+k AS (SELECT origin, url_decode(regexp_replace(origin, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/', '')) AS key,
+             url_decode(string_split(origin, '/')[-2]) AS label,
+             string_split(origin, '/')[list_position(string_split(origin, '/'), 'fruit-shots') + 1]
+               AS split, height, width, nChannels FROM f),
+o AS (SELECT key, arg_max_null(size, (last_modified, size)) AS size,
+             regexp_replace(arg_max_null(etag, (last_modified, size)), '^"(.*)"$', '\\1') AS etag,
+             max(last_modified) AS last_modified FROM object_listing GROUP BY key)
+SELECT k.origin, k.key, k.label, k.split, k.height, k.width, k.nChannels, o.size, o.etag,
+       o.last_modified
+FROM k LEFT JOIN o USING (key)
+"""
+
+
 def object_size_quantiles(listing: DataFrame, qs=(0.5, 0.9, 0.99),
                           accuracy: int = 10000) -> DataFrame:
     """(storage_class, q, objects, size_q) with size_q from Greenwald-Khanna sketches."""

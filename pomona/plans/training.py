@@ -115,8 +115,8 @@ def train_head_job(spark, data_dir: str) -> DataFrame:
 
 def quadrant_logits_model(x: F.Column) -> F.Column:
     """Logits of a fixed model: class b0 + 2*b1 scores (2*b0-1)*x0 + (2*b1-1)*x1."""
-    return F.array(*[((2 * (c % 2) - 1) * x[0] + (2 * (c // 2) - 1) * x[1]).cast("double")
-                     for c in range(QUADRANTS)])
+    x0, x1 = x[0].cast("double"), x[1].cast("double")
+    return F.array(*[(2 * (c % 2) - 1) * x0 + (2 * (c // 2) - 1) * x1 for c in range(QUADRANTS)])
 
 
 def softmax(logits: F.Column) -> F.Column:
@@ -136,6 +136,17 @@ def predict_job(spark, data_dir: str) -> DataFrame:
             .withColumn("prediction", learning.argmax_prediction()))
 
 
+PREDICT_SQL = """
+WITH e AS (SELECT DISTINCT vec_id, CAST(embedding[1] AS DOUBLE) AS x0, CAST(embedding[2] AS DOUBLE) AS x1
+           FROM embeddings WHERE embedding IS NOT NULL),
+z AS (SELECT vec_id, [-x0 - x1, x0 - x1, -x0 + x1, x0 + x1] AS z FROM e),
+p AS (SELECT vec_id, list_transform(z, lambda v: exp(v - list_max(z))) AS ez FROM z)
+SELECT vec_id, list_transform(ez, lambda v: v / list_sum(ez)) AS probabilities,
+       CAST(list_position(ez, list_max(ez)) - 1 AS INTEGER) AS prediction
+FROM p
+"""
+
+
 # -- staged model --------------------------------------------------------------------
 
 class ArrayToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
