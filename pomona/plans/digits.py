@@ -44,11 +44,31 @@ def scale_pixels_job(spark, data_dir: str) -> DataFrame:
     return samples(spark, data_dir).select("sample_id", unit_floats("pixels", PIXELS).alias("features"))
 
 
+SCALE_PIXELS_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, label, split, hex(pixels) AS hx, octet_length(pixels) AS len
+      FROM digit_samples),
+b AS (SELECT sample_id, label, split, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+      FROM d JOIN range(0, 784) r(i) ON d.len = 784),
+f AS (SELECT sample_id, list(CAST(v AS FLOAT) / CAST(255 AS FLOAT) ORDER BY i) AS features
+      FROM b GROUP BY sample_id)
+SELECT d.sample_id, f.features FROM d LEFT JOIN f USING (sample_id)
+"""
+
+
 def one_hot_job(spark, data_dir: str, n_classes: int = 10) -> DataFrame:
     d = load_table(spark, data_dir, "digit_samples").select("sample_id", "label").dropDuplicates(["sample_id"])
     return d.select("sample_id", "label", one_hot("label", n_classes).alias("one_hot"))
 
 
+ONE_HOT_SQL = """
+SELECT DISTINCT sample_id, label,
+       CASE WHEN label BETWEEN 0 AND 9 THEN
+         list_transform(range(10), lambda i: CAST(CASE WHEN i = label THEN 1 ELSE 0 END AS FLOAT))
+       END AS one_hot
+FROM digit_samples
+"""
+
+
 def labeled_vectors(df: DataFrame, n_classes: int = 10) -> DataFrame:
     """(sample_id, split, features array<double>, label double) for complete samples.
 
@@ -67,6 +87,16 @@ def labeled_vectors_job(spark, data_dir: str) -> DataFrame:
     return labeled_vectors(samples(spark, data_dir))
 
 
+LABELED_VECTORS_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, label, split, hex(pixels) AS hx, octet_length(pixels) AS len
+      FROM digit_samples),
+b AS (SELECT sample_id, label, split, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+      FROM d JOIN range(0, 784) r(i) ON d.len = 784)
+SELECT sample_id, split, list(v / 255.0 ORDER BY i) AS features, CAST(label AS DOUBLE) AS label
+FROM b GROUP BY sample_id, split, label
+"""
+
+
 def take_rows(df: DataFrame, n_train: int = 5000, n_test: int = 1000) -> DataFrame:
     """The n_train smallest 'train' and n_test smallest 'test' sample_ids.
 
@@ -137,6 +167,16 @@ def digit_mean_images_job(spark, data_dir: str) -> DataFrame:
     return digit_mean_images(samples(spark, data_dir))
 
 
+DIGIT_MEAN_IMAGES_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, label, split, hex(pixels) AS hx, octet_length(pixels) AS len
+      FROM digit_samples),
+b AS (SELECT sample_id, label, split, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+      FROM d JOIN range(0, 784) r(i) ON d.len = 784),
+m AS (SELECT label, i, count(*) AS n, avg(v) AS a FROM b WHERE split = 'train' GROUP BY label, i)
+SELECT label, max(n) AS samples, list(a ORDER BY i) AS mean_image FROM m GROUP BY label
+"""
+
+
 def nearest_centroid(df: DataFrame) -> DataFrame:
     """(sample_id, label, prediction, distance) for test samples, nearest class mean wins.
 
@@ -178,6 +218,20 @@ def nearest_centroid_digits_job(spark, data_dir: str) -> DataFrame:
     return nearest_centroid(samples(spark, data_dir))
 
 
+NEAREST_CENTROID_DIGITS_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, label, split, hex(pixels) AS hx, octet_length(pixels) AS len
+      FROM digit_samples),
+b AS (SELECT sample_id, label, split, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+      FROM d JOIN range(0, 784) r(i) ON d.len = 784),
+c AS (SELECT label AS c, i, avg(v / 255.0) AS m FROM b WHERE split = 'train' GROUP BY label, i),
+t AS (SELECT sample_id, label, i, v / 255.0 AS x FROM b WHERE split = 'test'),
+dist AS (SELECT t.sample_id, t.label, c.c, sqrt(sum((t.x - c.m) * (t.x - c.m))) AS distance
+         FROM t JOIN c USING (i) GROUP BY t.sample_id, t.label, c.c),
+r AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY distance, c) AS rn FROM dist)
+SELECT sample_id, label, CAST(c AS INTEGER) AS prediction, distance FROM r WHERE rn = 1
+"""
+
+
 def digit_pca(df: DataFrame) -> DataFrame:
     """(sample_id, label, pc1, pc2): uncentred scores on the first two components."""
     feats = complete(df).select("sample_id", "label", unit_doubles("pixels", PIXELS).alias("x"))

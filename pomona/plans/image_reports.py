@@ -41,6 +41,13 @@ def flatten_image_job(spark, data_dir: str) -> DataFrame:
     return im.flatten_image(load_table(spark, data_dir, "image_scan"))
 
 
+FLATTEN_IMAGE_SQL = """
+SELECT image.origin AS origin, image.height AS height, image.width AS width,
+       image.nChannels AS nChannels, image."mode" AS "mode", image.data AS data
+FROM image_scan
+"""
+
+
 def bgr_to_rgb_job(spark, data_dir: str) -> DataFrame:
     out = im.bgr_to_rgb(_distinct_scan(spark, data_dir))
     return out.select("origin", "height", "width", "nChannels", "data")

@@ -360,3 +360,14 @@ def upload_backlog_by_folder_job(spark, data_dir: str) -> DataFrame:
     Reads the tables stored in ``data_dir``.
     """
     return upload_backlog_by_folder(sync_upload_plan_job(spark, data_dir))
+
+
+UPLOAD_BACKLOG_BY_FOLDER_SQL = f"""
+WITH plan AS ({SYNC_UPLOAD_PLAN_SQL})
+SELECT CASE WHEN strpos(rel_key, '/') = 0 THEN ''
+            ELSE left(rel_key, length(rel_key) - length(split_part(rel_key, '/', -1)) - 1) END AS folder,
+       CAST(count(*) FILTER (WHERE action = 'new') AS BIGINT) AS new_files,
+       CAST(count(*) FILTER (WHERE action = 'changed') AS BIGINT) AS changed_files,
+       sum(size) AS bytes
+FROM plan GROUP BY 1
+"""
