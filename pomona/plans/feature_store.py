@@ -102,6 +102,24 @@ def feature_table_upsert_job(spark, data_dir: str) -> DataFrame:
     return read_feature_table(spark, table)
 
 
+FEATURE_TABLE_UPSERT_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+a AS (SELECT origin, j,
+             CAST('0x' || substr(hx, 2 * ((j // 3) * nc + CASE WHEN nc = 1 THEN 0 ELSE j % 3 END) + 1, 2)
+                  AS INTEGER) AS v
+      FROM imgs JOIN range(0, 1048576) r(j) ON ok AND j < h * w * 3),
+m AS (SELECT origin, j % 3 AS k, avg(v) AS mean FROM a GROUP BY ALL)
+SELECT origin, list(mean ORDER BY k) AS features,
+       CASE WHEN contains(origin, '/Training/') THEN 1 ELSE 2 END AS first_run, 2 AS last_run
+FROM m GROUP BY origin
+"""
+
+
 def embed_missing(images: DataFrame, model, table: str, batches: int = 8,
                   output: str = "pooled") -> int:
     """Embed origins absent from ``table`` and append them, ``batches`` commits in all.

@@ -53,10 +53,46 @@ def bgr_to_rgb_job(spark, data_dir: str) -> DataFrame:
     return out.select("origin", "height", "width", "nChannels", "data")
 
 
+BGR_TO_RGB_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON ok AND i < h * w * nc),
+o AS (SELECT origin, unhex(string_agg(lpad(to_hex(v), 2, '0'), '' ORDER BY
+        CASE WHEN nc = 1 OR i % nc = 3 THEN i ELSE (i // nc) * nc + 2 - i % nc END)) AS data
+      FROM bytes GROUP BY origin)
+SELECT imgs.origin, h AS height, w AS width, nc AS nChannels, o.data
+FROM imgs LEFT JOIN o USING (origin)
+"""
+
+
 def drop_alpha_job(spark, data_dir: str) -> DataFrame:
     return im.drop_alpha(_distinct_scan(spark, data_dir)).select(*TRANSFORM_COLUMNS)
 
 
+DROP_ALPHA_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON ok AND i < h * w * nc),
+o AS (SELECT origin, unhex(string_agg(lpad(to_hex(v), 2, '0'), '' ORDER BY i)) AS data
+      FROM bytes WHERE nc = 4 AND i % 4 < 3 GROUP BY origin)
+SELECT imgs.origin, h AS height, w AS width,
+       CASE WHEN ok AND nc = 4 THEN 3 ELSE nc END AS nChannels,
+       CASE WHEN ok AND nc = 4 THEN 16 ELSE m END AS "mode",
+       CASE WHEN ok AND nc = 4 THEN o.data WHEN ok THEN imgs.data ELSE imgs.data END AS data
+FROM imgs LEFT JOIN o USING (origin)
+"""
+
+
 def resize_images_job(spark, data_dir: str) -> DataFrame:
     return im.resize_images(_distinct_scan(spark, data_dir), 224, 224).select(*TRANSFORM_COLUMNS)
 
@@ -65,6 +101,24 @@ def to_grey_job(spark, data_dir: str) -> DataFrame:
     return im.to_grey(_distinct_scan(spark, data_dir)).select(*TRANSFORM_COLUMNS)
 
 
+TO_GREY_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+bytes AS (SELECT origin, nc, i, CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER) AS v
+           FROM imgs JOIN range(0, 1048576) r(i) ON ok AND i < h * w * nc),
+px AS (SELECT origin, nc, i // nc AS p, sum(v) FILTER (WHERE i % nc < 3) AS s FROM bytes GROUP BY ALL),
+g AS (SELECT origin, unhex(string_agg(lpad(to_hex(CASE WHEN nc = 1 THEN s ELSE s // 3 END), 2, '0'),
+                                       '' ORDER BY p)) AS data FROM px GROUP BY origin)
+SELECT imgs.origin, h AS height, w AS width, CASE WHEN ok THEN 1 ELSE nc END AS nChannels,
+       CASE WHEN ok THEN 0 ELSE m END AS "mode", g.data
+FROM imgs LEFT JOIN g USING (origin)
+"""
+
+
 def grey_thumbnails_job(spark, data_dir: str) -> DataFrame:
     return im.grey_then_resize(_distinct_scan(spark, data_dir), 224, 224).select(*TRANSFORM_COLUMNS)
 
@@ -77,10 +131,43 @@ def pixel_array_job(spark, data_dir: str) -> DataFrame:
     return im.pixel_array(_distinct_scan(spark, data_dir)).select("origin", "height", "width", "pixels")
 
 
+PIXEL_ARRAY_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+a AS (SELECT origin, j,
+             CAST('0x' || substr(hx, 2 * ((j // 3) * nc + CASE WHEN nc = 1 THEN 0 ELSE 2 - j % 3 END) + 1, 2)
+                  AS INTEGER) AS v
+      FROM imgs JOIN range(0, 1048576) r(j) ON ok AND j < h * w * 3),
+l AS (SELECT origin, list(v ORDER BY j) AS pixels FROM a GROUP BY origin)
+SELECT imgs.origin, h AS height, w AS width, l.pixels FROM imgs LEFT JOIN l USING (origin)
+"""
+
+
 def normalize_imagenet_job(spark, data_dir: str) -> DataFrame:
     return im.normalize(_distinct_scan(spark, data_dir)).select("origin", "normalized")
 
 
+NORMALIZE_IMAGENET_SQL = """
+WITH imgs AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.width AS w,
+                     image.nChannels AS nc, image."mode" AS m, image.data AS data,
+                     hex(image.data) AS hx,
+                     image.height > 0 AND octet_length(image.data) = image.height * image.width * image.nChannels
+                       AS ok
+              FROM image_scan),
+a AS (SELECT origin, j,
+             CAST('0x' || substr(hx, 2 * ((j // 3) * nc + CASE WHEN nc = 1 THEN 0 ELSE j % 3 END) + 1, 2)
+                  AS INTEGER) AS v
+      FROM imgs JOIN range(0, 1048576) r(j) ON ok AND j < h * w * 3),
+l AS (SELECT origin, list(CAST(v - [103.939, 116.779, 123.68][j % 3 + 1] AS FLOAT) ORDER BY j)
+             AS normalized FROM a GROUP BY origin)
+SELECT imgs.origin, l.normalized FROM imgs LEFT JOIN l USING (origin)
+"""
+
+
 # -- per-image facts ------------------------------------------------------------
 
 def label_from_path(images: DataFrame) -> DataFrame:
