@@ -18,28 +18,6 @@ def vector_to_string(c) -> Column:
     return F.concat(F.lit("["), F.array_join(_col(c).cast("array<string>"), ","), F.lit("]"))
 
 
-def bytes_to_unit_floats(c, length: int = 784) -> Column:
-    """Each byte divided by 255 as float; null unless the binary has ``length`` bytes.
-
-    The bytes are read through their hex spelling, which keeps the work inside
-    Spark's generated code.
-    """
-    b = _col(c)
-    hexed = F.hex(b)
-    pieces = F.split(F.regexp_replace(hexed, "(..)", "$1,"), ",")
-    values = F.transform(F.slice(pieces, 1, length),
-                         lambda h: (F.conv(h, 16, 10).cast("int") / F.lit(255.0)).cast("float"))
-    return F.when(F.octet_length(b) == length, values)
-
-
-def byte_values(c, length: int) -> Column:
-    """The bytes of a binary column as an array<int> of 0..255 (null unless ``length`` long)."""
-    b = _col(c)
-    pieces = F.split(F.regexp_replace(F.hex(b), "(..)", "$1,"), ",")
-    values = F.transform(F.slice(pieces, 1, length), lambda h: F.conv(h, 16, 10).cast("int"))
-    return F.when(F.octet_length(b) == length, values)
-
-
 def one_hot(c, n_classes: int) -> Column:
     """A float array of length n_classes with 1.0 at the (0-based) class; null when out of range."""
     idx = _col(c)
@@ -52,15 +30,3 @@ def argmax(c) -> Column:
     """0-based position of the largest element, the first one on ties."""
     arr = _col(c)
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
-
-
-def dot(a, b) -> Column:
-    """Dot product of two numeric arrays of equal length."""
-    return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x * y),
-                       F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
-def squared_distance(a, b) -> Column:
-    """Squared Euclidean distance of two numeric arrays of equal length."""
-    return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: (x - y) * (x - y)),
-                       F.lit(0.0).cast("double"), lambda acc, v: acc + v)

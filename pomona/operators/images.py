@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import pixels as px
-from pomona.functions.paths import label as label_expr
 from pomona.operators.dedup import distinct_by_key
 from pomona.session import bound_arrow_batches, ship_package
 
-IMAGE_FIELDS = ["origin", "height", "width", "nChannels", "mode", "data"]
 MODE_OF_CHANNELS = {1: 0, 3: 16, 4: 24}  # OpenCV type codes used by Spark's image source
 
 # Mean pixel values subtracted by the ImageNet "caffe" preprocessing, in B, G, R order.
@@ -51,11 +49,6 @@ def decodable(images: DataFrame) -> DataFrame:
     return images.where(F.col("height") > 0)
 
 
-def with_label(images: DataFrame) -> DataFrame:
-    """Add ``label``: the decoded class folder of the origin."""
-    return images.withColumn("label", label_expr("origin"))
-
-
 def _shape_udf(kernel):
     """Wrap ``kernel(img) -> new (h, w, c) image`` as a struct-returning Arrow UDF."""
 

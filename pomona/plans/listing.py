@@ -303,11 +303,6 @@ def approx_object_size_quantiles_job(spark, data_dir: str) -> DataFrame:
     return object_size_quantiles(load_table(spark, data_dir, "object_listing"))
 
 
-def image_keys(images: DataFrame) -> DataFrame:
-    """(origin, key) for scanned images; the key is the store-relative decoded path."""
-    return images.select("origin", P.object_key("origin").alias("key"))
-
-
 
 def etag_duplicate_objects(listing: DataFrame) -> DataFrame:
     """(key, etag, copies, group_key, freed_bytes) for files sharing a single-part etag.
