@@ -54,8 +54,12 @@ def _entries(fs, base: str, root: str, recursive: bool):
         yield info.path, key, is_dir, 0 if is_dir else int(info.size or 0)
 
 
-def _lister(root_uri: str, recursive: bool):
-    """mapInPandas body: list the folders of a (folder) column, one level or whole sub-trees."""
+def _lister(root_uri: str, recursive: bool, prefix: str = "", folders=None):
+    """mapInPandas body: list the folders of a (folder) column, one level or whole sub-trees.
+
+    ``folders``, an optional accumulator, counts the listed folders that can
+    hold keys under ``prefix``.
+    """
     scheme = _scheme_prefix(root_uri)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,6 +68,9 @@ def _lister(root_uri: str, recursive: bool):
             out = []
             for folder in pdf["folder"]:
                 out += list(_entries(fs, folder, root, recursive=recursive))
+            if folders is not None:
+                folders.add(sum(1 for _r, k, d, _n in out
+                                if d and (k.startswith(prefix) or prefix.startswith(k))))
             frame = pd.DataFrame(out, columns=["raw", "key", "is_dir", "length"])
             yield frame.assign(path=(scheme + frame["raw"]) if scheme else frame["raw"])
 
@@ -93,12 +100,15 @@ def list_files(spark: SparkSession, root_uri: str, prefix: str = "",
     frontier = spark.createDataFrame([(root,)], "folder string")
     n_frontier, levels = 1, []
     for _ in range(max_depth):
+        # The folder count comes with the write (an accumulator), not a second job; a
+        # retried task may count twice, which only affects whether to go one level deeper.
+        found = spark.sparkContext.accumulator(0)
         listed = write_and_reload(
             frontier.repartition(max(1, min(n_frontier, target)))
-            .mapInPandas(_lister(root_uri, recursive=False), _LISTED), "listing_level")
+            .mapInPandas(_lister(root_uri, False, prefix, found), _LISTED), "listing_level")
         levels.append(listed)
         frontier = listed.where(F.col("is_dir") & towards_prefix).select(F.col("raw").alias("folder"))
-        n_frontier = frontier.count()
+        n_frontier = found.value
         if n_frontier == 0 or n_frontier >= target:
             break
     if n_frontier:
