@@ -67,6 +67,7 @@ def _shape_udf(kernel):
                          np.ascontiguousarray(res).tobytes()))
         return pd.DataFrame(rows, columns=["height", "width", "nChannels", "mode", "data"])
 
+    apply = apply.asNondeterministic()  # evaluated once, never copied into filters
     return apply
 
 
@@ -134,6 +135,9 @@ def _rgb_ints(data: pd.Series, height: pd.Series, width: pd.Series,
     return pd.Series(out, dtype=object)
 
 
+_rgb_ints = _rgb_ints.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def pixel_array(images: DataFrame, column: str = "pixels") -> DataFrame:
     """Add a flat row-major integer array in R, G, B order (alpha dropped, grey repeated)."""
     ship_package(images.sparkSession)
@@ -158,6 +162,7 @@ def normalize(images: DataFrame, means=IMAGENET_BGR_MEANS, scale: float = 1.0,
                        ((px.three_channels(img) - mean) * scale).astype(np.float32).reshape(-1))
         return pd.Series(out, dtype=object)
 
+    norm = norm.asNondeterministic()  # evaluated once, never copied into filters
     return images.withColumn(column, norm("data", "height", "width", "nChannels"))
 
 
@@ -179,6 +184,9 @@ def _checksum(data: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"length": lengths, "byte_sum": sums, "weighted_sum": weighted})
 
 
+_checksum = _checksum.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def pixel_checksums(images: DataFrame) -> DataFrame:
     """Length, byte sum and position-weighted byte sum of every image's data."""
     ship_package(images.sparkSession)
@@ -212,6 +220,9 @@ def _channel_sums(data: pd.Series, height: pd.Series, width: pd.Series,
     return pd.DataFrame(rows, columns=[f.name for f in _CHANNEL_SUMS.fields])
 
 
+_channel_sums = _channel_sums.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def channel_sums(images: DataFrame) -> DataFrame:
     """Per image: pixel count and per-channel sums and sums of squares (colour images)."""
     ship_package(images.sparkSession)
@@ -231,6 +242,9 @@ def _grey_histogram(data: pd.Series, height: pd.Series, width: pd.Series,
     return pd.Series(out, dtype=object)
 
 
+_grey_histogram = _grey_histogram.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def grey_histogram(images: DataFrame, column: str = "grey_counts") -> DataFrame:
     """Add a 256-element count of grey levels per image (null when undecodable)."""
     ship_package(images.sparkSession)
@@ -247,6 +261,9 @@ def _average_hash(data: pd.Series, height: pd.Series, width: pd.Series,
     return pd.Series(out, dtype="Int64")
 
 
+_average_hash = _average_hash.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def average_hash(images: DataFrame, column: str = "ahash") -> DataFrame:
     """Add the 64-bit 8x8 average hash of each image's grey version."""
     ship_package(images.sparkSession)

@@ -128,6 +128,7 @@ def inference_udf(spark: SparkSession, model: ImageModel, output: str, counter=N
                 flush()
             yield pd.Series(result, dtype=object)
 
+    infer = infer.asNondeterministic()  # evaluated once, never copied into filters
     return infer
 
 

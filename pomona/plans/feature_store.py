@@ -85,6 +85,9 @@ def mean_bgr(data: pd.Series, height: pd.Series, width: pd.Series,
     return pd.Series(out, dtype=object)
 
 
+mean_bgr = mean_bgr.asNondeterministic()  # evaluated once, never copied into filters
+
+
 def channel_mean_features(images: DataFrame) -> DataFrame:
     """(origin, features) with the mean-colour stand-in features of decodable images."""
     return (im.decodable(images)
