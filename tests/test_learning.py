@@ -1,7 +1,6 @@
 """Network training: gradient check, determinism and held-out accuracy."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from pomona.functions import mlp

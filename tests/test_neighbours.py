@@ -1,7 +1,6 @@
 """Neighbour search, clustering and duplicate finding against brute force."""
 
 import itertools
-import os
 
 import numpy as np
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """PCA, metrics and vector expressions on small made-up inputs."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from pomona.functions.vectors import one_hot, vector_to_string
 from pomona.operators import metrics
