@@ -331,8 +331,8 @@ WITH f AS (SELECT DISTINCT image.origin AS origin, image.height AS h, image.widt
                   image.nChannels AS nChannels, image."mode" AS "mode",
                   octet_length(image.data) AS len FROM image_scan)
 SELECT nChannels, "mode", count(*) AS images, min(h) AS min_height, max(h) AS max_height,
-       min(w) AS min_width, max(w) AS max_width, sum(CAST(h = w AS BIGINT)) AS square,
-       avg(h * w) AS mean_pixels, sum(len) AS total_bytes
+       min(w) AS min_width, max(w) AS max_width, CAST(sum(CAST(h = w AS BIGINT)) AS BIGINT) AS square,
+       avg(h * w) AS mean_pixels, CAST(sum(len) AS BIGINT) AS total_bytes
 FROM f GROUP BY nChannels, "mode"
 """
 

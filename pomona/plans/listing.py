@@ -83,7 +83,8 @@ WITH f AS (SELECT key, arg_max_null(size, (last_modified, size)) AS size, max(la
            FROM object_listing WHERE NOT ends_with(key, '/') GROUP BY key)
 SELECT CASE WHEN strpos(key, '/') = 0 THEN ''
             ELSE left(key, length(key) - length(split_part(key, '/', -1)) - 1) END AS folder,
-       count(*) AS files, sum(size) AS bytes, sum(CAST(size = 0 AS BIGINT)) AS zero_byte_files,
+       count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes,
+       CAST(sum(CAST(size = 0 AS BIGINT)) AS BIGINT) AS zero_byte_files,
        max(lm) AS newest
 FROM f GROUP BY 1
 """
@@ -327,7 +328,7 @@ WITH f AS (SELECT key, arg_max_null(size, (last_modified, size)) AS size,
            FROM object_listing WHERE NOT ends_with(key, '/') GROUP BY key),
 s AS (SELECT * FROM f WHERE NOT contains(etag, '-')),
 g AS (SELECT etag, count(*) AS copies, min(key) AS group_key,
-             sum(size) - arg_min(size, key) AS freed_bytes
+             CAST(sum(size) - arg_min(size, key) AS BIGINT) AS freed_bytes
       FROM s GROUP BY etag HAVING count(*) > 1)
 SELECT s.key, s.etag, g.copies, g.group_key, g.freed_bytes FROM s JOIN g USING (etag)
 """
@@ -363,6 +364,6 @@ SELECT CASE WHEN strpos(rel_key, '/') = 0 THEN ''
             ELSE left(rel_key, length(rel_key) - length(split_part(rel_key, '/', -1)) - 1) END AS folder,
        CAST(count(*) FILTER (WHERE action = 'new') AS BIGINT) AS new_files,
        CAST(count(*) FILTER (WHERE action = 'changed') AS BIGINT) AS changed_files,
-       sum(size) AS bytes
+       CAST(sum(size) AS BIGINT) AS bytes
 FROM plan GROUP BY 1
 """

@@ -104,7 +104,7 @@ def transfer_daily_volume(log: DataFrame) -> DataFrame:
 
 TRANSFER_DAILY_VOLUME_SQL = """
 SELECT run_id, direction, CAST(finished_at AS DATE) AS day, count(*) AS files,
-       sum(coalesce(bytes, 0)) AS bytes,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes,
        avg(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS mean_seconds
 FROM (SELECT DISTINCT * FROM transfer_log)
 WHERE status = 'ok' AND finished_at IS NOT NULL
