@@ -24,6 +24,7 @@ def rows(spark):
         _img("s3a://b/fruit-shots/Training/Red%20Apple/a.png", 5, 7, 3, 1),
         _img("s3a://b/fruit-shots/Training/a+b%25/b.png", 4, 9, 4, 2),
         _img("s3a://b/fruit-shots/Test/Grey/c.png", 6, 3, 1, 3),
+        # Made up for the test: how the image source reports a file it cannot decode.
         ("s3a://b/fruit-shots/Test/Bad/bad.jpg", -1, -1, -1, -1, b""),
     ])
 

@@ -22,6 +22,7 @@ def _rows():
     twin = rows[0]
     rows.append(("s3a://b/fruit-shots/Training/mango/twin.png",) + twin[1:])
     rows.append(rows[3])  # the same file read twice
+    # Made up for the test: an undecodable file as the image source reports it.
     rows.append(("s3a://b/fruit-shots/Training/mango/broken.jpg", -1, -1, -1, -1, b""))
     return rows
 
