@@ -48,3 +48,12 @@ def test_distinct_images_keeps_every_origin_once(spark, sf001):
     scan = image_rows(spark, sf001)
     out = im.distinct_images(scan.repartition(4))
     assert out.count() == scan.select("origin").distinct().count()
+
+
+def test_validation_share_is_close_to_the_fraction(spark):
+    ids = spark.range(10_000_000_000, 10_000_020_000).selectExpr("id AS sample_id",
+                                                                  "'train' AS split")
+    for fraction, seed in ((0.1, 42), (0.1, 7), (0.25, 42)):
+        share = (digits.validation_split(ids, fraction, seed)
+                 .selectExpr("avg(CAST(is_validation AS DOUBLE))").first()[0])
+        assert abs(share - fraction) <= 0.01
