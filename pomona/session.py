@@ -100,9 +100,12 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``pomona`` importable by Python workers started from any directory.
 
-    The package is zipped once per application into the checkpoint root and
-    added with ``addPyFile``; clusters that install the package can skip this.
+    The package is zipped in memory once per application, written through
+    Hadoop's file system API into the shared checkpoint folder (local,
+    HDFS, S3 alike) and added with ``addPyFile``. Without a checkpoint folder
+    the package is expected to be installed on the workers.
     """
+    import io
     import os
     import zipfile
 
@@ -112,23 +115,25 @@ def ship_package(spark: SparkSession) -> None:
     try:
         target = scratch_path(spark, "pomona-package") + ".zip"
     except RuntimeError:
-        return  # no shared folder: the package is expected to be installed on the workers
+        return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package writes through the local file system; "
-                           "install pomona on the workers instead")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for root, _dirs, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(local)
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(path.toUri().toString() if "://" in target else target)
     _SHIPPED.add(sc.applicationId)
 
-
 def bound_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
     """Lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` to ``rows`` if it is larger."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
