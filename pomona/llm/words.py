@@ -136,3 +136,20 @@ def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:
         out *= _M1
         out += h[k:k + size]
     return mix(out)
+
+
+def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum ``values[offsets[i]:offsets[i + 1]]`` for every i; empty segments give zero."""
+    out = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype if values.dtype.kind == "f" else np.int64)
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        out[full] = np.add.reduceat(values, offsets[full], axis=0, dtype=out.dtype)
+    return out
+
+
+def byte_class_counts(column: pa.Array, classes: bytes, n: int) -> np.ndarray:
+    """How many bytes of each of ``n`` classes every text holds; ``classes`` maps bytes to classes."""
+    data, off = utf8(column)
+    kind = np.frombuffer(data.tobytes().translate(classes), np.uint8)
+    text = np.repeat(np.arange(len(off) - 1) * n, np.diff(off))
+    return np.bincount(text + kind, minlength=(len(off) - 1) * n).reshape(-1, n)
