@@ -23,19 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.session import ship_package, write_and_reload
+from pomona.sources.store import open_store
 
 MANIFEST_SCHEMA = "path string, key string, is_dir boolean, length bigint"
 FILES_PER_COPY_TASK = 20_000  # keeps a retried copy task short
 STATUS_SCHEMA = "key string, dest string, status string, bytes bigint"
 
 
-def _fs(uri: str):
-    import pyarrow.fs as pafs
-
-    fs, root = pafs.FileSystem.from_uri(uri)
-    return fs, root.rstrip("/")
-
-
 def _scheme_prefix(uri: str) -> str:
     """Prefix that turns a store path into a URI ('file://' for plain local paths)."""
     if "://" in uri:
@@ -63,7 +57,7 @@ def _lister(root_uri: str, recursive: bool, prefix: str = "", folders=None):
     scheme = _scheme_prefix(root_uri)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, root = _fs(root_uri)
+        fs, root = open_store(root_uri)
         for pdf in batches:
             out = []
             for folder in pdf["folder"]:
@@ -94,7 +88,7 @@ def list_files(spark: SparkSession, root_uri: str, prefix: str = "",
     folders, it never holds the listing.
     """
     ship_package(spark)
-    _store, root = _fs(root_uri)
+    _store, root = open_store(root_uri)
     target = min_parallel or 4 * spark.sparkContext.defaultParallelism
     towards_prefix = F.lit(prefix).startswith(F.col("key")) | F.col("key").startswith(prefix)
     frontier = spark.createDataFrame([(root,)], "folder string")
@@ -127,8 +121,8 @@ def unsafe_key(key: str) -> bool:
 
 def _copy_partition(src_root: str, dst_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, src_base = _fs(src_root)
-        dst_fs, dst_base = _fs(dst_root)
+        src_fs, src_base = open_store(src_root)
+        dst_fs, dst_base = open_store(dst_root)
         for pdf in batches:
             out = []
             for key in pdf["key"]:
@@ -166,11 +160,11 @@ def copy_files(manifest: DataFrame, src_root: str, dst_root: str, status_path: s
     spark = manifest.sparkSession
     ship_package(spark)
     distinct = manifest.select("key", "is_dir").distinct()
-    dst_fs, dst_base = _fs(dst_root)
+    dst_fs, dst_base = open_store(dst_root)
     dst_fs.create_dir(dst_base, recursive=True)
 
     def make_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _fs(dst_root)
+        fs, base = open_store(dst_root)
         for pdf in batches:
             for key in pdf["key"]:
                 if not unsafe_key(key):
