@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.llm.labelled import fold
-from pomona.llm.words import Words, segment_sums, split_words, text_slices
+from pomona.llm.words import WordIndex, Words, segment_sums, split_words, text_slices
 from pomona.session import remove_scratch, ship_package, write_scratch
 
 STATES = 8
@@ -42,33 +42,6 @@ def _tail_class(words: Words) -> np.ndarray:
     return (last * 31 + before * 7) % TAIL_CLASSES
 
 
-class WordIndex:
-    """Positions of 64-bit keys, looked up for whole arrays by open addressing."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.append(keys, np.uint64(0))
-        bits = max(4, int(4 * len(keys)).bit_length())
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.slots = np.full(1 << bits, -1, np.int32)
-        left, at = np.arange(len(keys)), (keys >> self.shift).astype(np.int64)
-        while len(left):
-            free = self.slots[at] < 0
-            self.slots[at[free]] = left[free]
-            lost = self.slots[at] != left
-            left, at = left[lost], (at[lost] + 1) & self.mask
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's position in the keys, or -1."""
-        at = (hashes >> self.shift).astype(np.int64)
-        out = self.slots[at]
-        open_ = np.flatnonzero((out >= 0) & (self.keys[out] != hashes))
-        while len(open_):
-            at[open_] = (at[open_] + 1) & self.mask
-            out[open_] = self.slots[at[open_]]
-            open_ = open_[(out[open_] >= 0) & (self.keys[out[open_]] != hashes[open_])]
-        return out
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts, merged inside a task until about a million distinct words are held."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []

@@ -153,3 +153,37 @@ def byte_class_counts(column: pa.Array, classes: bytes, n: int) -> np.ndarray:
     kind = np.frombuffer(data.tobytes().translate(classes), np.uint8)
     text = np.repeat(np.arange(len(off) - 1) * n, np.diff(off))
     return np.bincount(text + kind, minlength=(len(off) - 1) * n).reshape(-1, n)
+
+
+class WordIndex:
+    """Positions of 64-bit keys, looked up for whole arrays by open addressing."""
+
+    def __init__(self, keys: np.ndarray, room: int = 0):
+        bits = max(4, int(4 * max(len(keys), room)).bit_length())
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.slots = np.full(1 << bits, -1, np.int32)
+        self.keys, self.size = np.zeros(max(len(keys), room) + 1, np.uint64), 0
+        self.add(keys)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Append new keys, none of them present yet; ``room`` bounds how many fit."""
+        left = np.arange(self.size, self.size + len(keys))
+        self.keys[left] = keys
+        self.size += len(keys)
+        at = (keys >> self.shift).astype(np.int64)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            lost = self.slots[at] != left
+            left, at = left[lost], (at[lost] + 1) & self.mask
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's position in the keys, or -1."""
+        at = (hashes >> self.shift).astype(np.int64)
+        out = self.slots[at]
+        open_ = np.flatnonzero((out >= 0) & (self.keys[out] != hashes))
+        while len(open_):
+            at[open_] = (at[open_] + 1) & self.mask
+            out[open_] = self.slots[at[open_]]
+            open_ = open_[(out[open_] >= 0) & (self.keys[out[open_]] != hashes[open_])]
+        return out
