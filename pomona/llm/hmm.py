@@ -95,7 +95,15 @@ def count_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame, str]:
     table, path = write_scratch(texts.select("text").mapInArrow(_count_words, "word bigint, tail int, n bigint")
                                 .groupBy("word").agg(F.min("tail").alias("tail"), F.sum("n").alias("n")), "vocabulary")
     ends = texts.count()
-    head = table.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    # The head ends at a count that leaves at most HEAD_WORDS above it, found from a histogram of
+    # counts, so no task has to merge the top of every partition.
+    sizes, least, room = table.groupBy(F.floor(F.log("n") * 32).alias("step")).agg(F.count("*"), F.min("n")), None, HEAD_WORDS
+    for _, words, count in sorted(sizes.collect(), reverse=True):  # under 1,400 rows
+        room -= words
+        if room < 0:
+            break
+        least = count
+    head = table.where(F.col("n") >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, counts = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
     sums = table.groupBy("tail").agg(F.sum("n"), F.count("*")).collect()  # one row per tail class
     total = np.ones(TAIL_CLASSES)

@@ -20,7 +20,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     takes its larger label. Only the picked ids, never more than ``max_rows``,
     are broadcast to the scan of the documents.
     """
-    picked = (labels.where((fold("doc_id", folds) != held_out) & F.col(label).isNotNull())
-              .groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
+    usable = (labels.where((fold("doc_id", folds) != held_out) & F.col(label).isNotNull())
+              .groupBy("doc_id").agg(F.max(label).cast("double").alias("label")))
+    share = min(1.0, max_rows / max(1, usable.count()))  # thin out before the one task that orders the rest
+    picked = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
