@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end: int, folder: st
             number, held, tokens = number + 1, [], 0
             return row
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 1 << 20):
             ids, offsets = source.encode(batch.column("text"), end)
             held.append((batch.column("doc_id").to_numpy(), ids, offsets))
             tokens += len(ids)

@@ -128,7 +128,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
     tokenizer = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 1 << 20):
             ids, offsets = encoder(tokenizer, by_word).encode(part.column("text"), end)
             pieces = -(-np.diff(offsets) // capacity)
             doc = np.repeat(np.arange(part.num_rows), pieces)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 from pomona.llm.words import SPACE_SEPARATED, WordIndex, split_words, utf8
 
 CACHED_WORDS = 1_000_000
+_AT_ONCE = 1000
 _CASED = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
 
 
@@ -31,18 +34,22 @@ class TextEncoder:
     def _forget(self) -> None:
         self.index = WordIndex(np.zeros(0, np.uint64), CACHED_WORDS)
         self.start, self.length = np.zeros(CACHED_WORDS, np.int32), np.zeros(CACHED_WORDS, np.int32)
-        self.ids, self.used = np.zeros(4 * CACHED_WORDS, np.int32), 0
+        self.ids, self.used = np.zeros(6 * CACHED_WORDS, np.int32), 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.array([len(i) for i in ids], np.int32)
+        sizes, parts = [], []
+        for at in range(0, len(words), _AT_ONCE):  # a few at a time: their encodings are large objects
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words[at:at + _AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, ids)
+            parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        size = np.array(sizes, np.int32)
         total = int(size.sum())
         if self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(total, len(self.ids) // 2), np.int32)])
         at = self.index.size
-        self.start[at:at + len(ids)] = self.used + np.cumsum(size) - size
-        self.length[at:at + len(ids)] = size
-        self.ids[self.used:self.used + total] = [i for one in ids for i in one]
+        self.start[at:at + len(size)] = self.used + np.cumsum(size) - size
+        self.length[at:at + len(size)] = size
+        self.ids[self.used:self.used + total] = np.concatenate(parts)
         self.used += total
         self.index.add(hashes)
 
@@ -86,6 +93,7 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def encoder(tokenizer: str, by_word: bool) -> TextEncoder:
     """One encoder per worker process, kept between its tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
     return TextEncoder(tokenizer, by_word)
 
 
