@@ -15,6 +15,9 @@ data: rows the filter rules out are surely unique and pass through; the rest
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import math
 
 import numpy as np
@@ -82,10 +85,12 @@ def distinct_by_key(df: DataFrame, key: str | list[str],
     """One row per key, for tables whose rows with equal keys are equal copies.
 
     Only key columns are aggregated to find the repeated keys; the wide
-    payload is shuffled only for rows whose key may repeat.
+    payload is shuffled only for rows whose key may repeat. Rows with a null in
+    their key aren't known to be copies and are all kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    repeated = (df.select(*keys).groupBy(*keys).count()
+    complete = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    repeated = (df.select(*keys).where(complete).groupBy(*keys).count()
                 .where(F.col("count") > 1).select(*keys))
     n_repeated = repeated.count()
     if n_repeated == 0:
@@ -99,7 +104,7 @@ def distinct_by_key(df: DataFrame, key: str | list[str],
     table, bits = bloom_filter(repeated, keys, n_repeated)
     bc = df.sparkSession.sparkContext.broadcast(table)
     h1, h2 = _hashes(keys)
-    maybe = _member_udf(bc, bits)(h1, h2)
+    maybe = complete & _member_udf(bc, bits)(h1, h2)
     flagged = df.withColumn("_maybe_repeated", maybe)
     singles = flagged.where(~F.col("_maybe_repeated")).drop("_maybe_repeated")
     candidates = flagged.where(F.col("_maybe_repeated")).drop("_maybe_repeated").dropDuplicates(keys)

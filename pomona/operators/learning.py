@@ -4,9 +4,8 @@ Training is synchronous model averaging: each epoch the driver broadcasts the
 current weights (and momentum state); every data shard trains a copy for one
 pass over its rows; the copies are averaged weighted by shard size. Each task
 first sums the copies of its own shards, so one weighted sum per task leaves
-it; a few such sums are added on the driver, many are added by a Spark
-aggregation over fixed-size chunks of the weight vector. Either way the
-driver receives a bounded amount of weights however many shards there are.
+it; these are added in a fixed order, sixteen at a time, until at most
+sixteen reach the driver, however many shards there are.
 Shards are assigned by a hash of the row key and rows are sorted by key
 inside each shard, so the same data, seed and shard count give the same
 model regardless of input order.
@@ -21,9 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,35 +71,41 @@ def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs:
             flat = np.concatenate([w * n, v * n, [n, v_loss, v_correct, len(val)]])
             total = flat if total is None else total + flat
         ids = np.arange(0, total.size, chunk)
-        yield pd.DataFrame({"chunk": ids // chunk, "values": [total[i:i + chunk] for i in ids]})
+        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // chunk, "values": [total[i:i + chunk] for i in ids]})
 
     return run
 
 
-# Up to this many partition sums are added on the driver; beyond it Spark adds
-# them, so the driver always receives a bounded amount of weights.
-DRIVER_SUM_SHARDS = 16
+_SUMS = "part long, chunk long, values array<double>"
 
+# Sums are added this many at a time, in order of their task, so equal runs give
+# equal weights and the driver never receives more than this many copies.
+SUM_FAN_IN = 16
 
-def _sum_chunks(parts: DataFrame, n_shards: int) -> np.ndarray:
-    if n_shards <= DRIVER_SUM_SHARDS:
-        rows = parts.collect()
-        n_chunks = max(r["chunk"] for r in rows) + 1
-        out = [None] * n_chunks
-        for r in rows:
-            v = np.asarray(r["values"])
-            out[r["chunk"]] = v if out[r["chunk"]] is None else out[r["chunk"]] + v
-        return np.concatenate(out)
-    summed = (parts.select("chunk", array_to_vector("values").alias("v"))
-              .groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("v"))
-              .orderBy("chunk").collect())
-    return np.concatenate([r["v"].toArray() for r in summed])
 
+def _add_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = None
+    for values in pdf.sort_values("part")["values"]:
+        total = np.asarray(values) if total is None else total + np.asarray(values)
+    return pd.DataFrame({"part": [pdf["part"].iloc[0] // SUM_FAN_IN], "chunk": [pdf["chunk"].iloc[0]],
+                         "values": [total]})
 
-def shard_count(rows: int, rows_per_shard: int, spark) -> int:
-    """About ``rows_per_shard`` rows per shard, at most four shards per core, at least one."""
-    cap = 4 * spark.sparkContext.defaultParallelism
-    return int(max(1, min(cap, rows // rows_per_shard)))
+
+def _sum_chunks(parts: DataFrame, n_parts: int) -> np.ndarray:
+    while n_parts > SUM_FAN_IN:
+        parts = (parts.groupBy("chunk", F.floor(F.col("part") / SUM_FAN_IN).alias("_group"))
+                 .applyInPandas(_add_in_order, _SUMS))
+        n_parts = -(-n_parts // SUM_FAN_IN)
+    out: dict[int, np.ndarray] = {}
+    for r in sorted(parts.collect(), key=lambda r: (r["chunk"], r["part"])):
+        v = np.asarray(r["values"])
+        out[r["chunk"]] = out[r["chunk"]] + v if r["chunk"] in out else v
+    return np.concatenate([out[c] for c in sorted(out)])
+
+
+def shard_count(rows: int, rows_per_shard: int) -> int:
+    """About ``rows_per_shard`` rows per shard, at least one shard, whatever the cluster."""
+    return int(max(1, rows // rows_per_shard))
 
 
 def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
@@ -133,12 +136,11 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
     v = np.zeros_like(w)
     size = w.size
     history = []
-    schema = "chunk long, values array<double>"
     try:
         for epoch in range(-(-spec.epochs // local_epochs)):
             bc = sc.broadcast((w, v))
             fn = _epoch_fn(bc, spec, epoch, _CHUNK, local_epochs)
-            total = _sum_chunks(data.mapInPandas(fn, schema), n_shards)
+            total = _sum_chunks(data.mapInPandas(fn, _SUMS), n_shards)
             bc.unpersist()
             n, v_loss, v_correct, v_n = total[2 * size:2 * size + 4]
             if n > 0:

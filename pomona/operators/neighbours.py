@@ -110,15 +110,20 @@ def _block_top_k(k: int):
         mx = np.stack(members["v"].to_numpy()).astype(np.float64)
         qid = queries["q"].to_numpy()
         mid = members["id"].to_numpy()
-        # Rank by the expanded form (one matrix product), then recompute the
-        # few kept distances exactly from differences.
-        approx = ((qx * qx).sum(1)[:, None] + (mx * mx).sum(1)[None, :] - 2.0 * qx @ mx.T)
-        approx[qid[:, None] == mid[None, :]] = np.inf
-        keep = min(2 * k, len(mid))
-        cand = np.argpartition(approx, keep - 1, axis=1)[:, :keep]
+        # Rank by the expanded form (one matrix product) around a common centre, then
+        # compute exactly every distance that rounding could put among the k smallest.
+        centre = mx.mean(axis=0)
+        qc, mc = qx - centre, mx - centre
+        size = (qc * qc).sum(1)[:, None] + (mc * mc).sum(1)[None, :]
+        approx = size - 2.0 * qc @ mc.T
+        error = size * (4 * np.finfo(float).eps * (qx.shape[1] + 8))
+        own = qid[:, None] == mid[None, :]
+        upper = np.where(own, np.inf, approx + error)
+        kth = np.partition(upper, min(k, len(mid)) - 1, axis=1)[:, min(k, len(mid)) - 1]
+        possible = (approx - error <= kth[:, None]) & ~own
         out_q, out_n, out_d = [], [], []
         for i in range(len(qid)):
-            c = cand[i][np.isfinite(approx[i, cand[i]])]
+            c = np.flatnonzero(possible[i])
             d = np.sqrt(((mx[c] - qx[i]) ** 2).sum(1))
             order = np.lexsort((mid[c], d))[:k]
             out_q += [qid[i]] * len(order)

@@ -334,7 +334,7 @@ def digit_mlp_training(df: DataFrame, spec: mlp.MlpSpec = DIGIT_NETWORK,
     train = (feats.where(F.col("split") == "train")
              .withColumn("is_validation", learning.validation_flag("sample_id", validation, spec.seed)))
     if n_shards is None:
-        n_shards = learning.shard_count(train.count(), 256, df.sparkSession)
+        n_shards = learning.shard_count(train.count(), 256)
     weights, history = learning.train_data_parallel(
         train, spec, n_shards, key="sample_id", is_validation="is_validation")
     test = feats.where(F.col("split") == "test")

@@ -41,7 +41,7 @@ def feature_rows(spark, data_dir: str) -> DataFrame:
 
 
 def _shards(df: DataFrame, rows_per_shard: int = 256) -> int:
-    return learning.shard_count(df.count(), rows_per_shard, df.sparkSession)
+    return learning.shard_count(df.count(), rows_per_shard)
 
 
 def network_spec(dim: int, hidden=(16,), classes: int = QUADRANTS, epochs: int = 50,
@@ -109,8 +109,8 @@ def train_head_job(spark, data_dir: str) -> DataFrame:
 
     Reads the tables stored in ``data_dir``.
     """
-    return train_head(feature_rows(spark, data_dir)).select("vec_id", "label", "prediction",
-                                                             "probability")
+    return train_head(feature_rows(spark, data_dir), learning_rate=0.01).select("vec_id", "label", "prediction",
+                                                                                  "probability")
 
 
 def quadrant_logits_model(x: F.Column) -> F.Column:

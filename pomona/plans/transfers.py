@@ -92,11 +92,23 @@ def copy_resume_plan_job(spark, data_dir: str) -> DataFrame:
                             load_table(spark, data_dir, "transfer_log"))
 
 
+def utc_day(column: str) -> F.Column:
+    """The UTC calendar date of a timestamp, in any session time zone."""
+    days = F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_hour(column: str) -> F.Column:
+    """A timestamp truncated to the UTC hour, in any session time zone."""
+    micros = F.unix_micros(column)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def transfer_daily_volume(log: DataFrame) -> DataFrame:
     """(run_id, direction, day, files, bytes, mean_seconds) of successful copies."""
     ok = attempts(log).where((F.col("status") == "ok") & F.col("finished_at").isNotNull())
     micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
-    return (ok.groupBy("run_id", "direction", F.to_date("finished_at").alias("day"))
+    return (ok.groupBy("run_id", "direction", utc_day("finished_at").alias("day"))
             .agg(F.count("*").alias("files"),
                  F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
                  (F.avg(micros) / F.lit(1e6)).alias("mean_seconds")))

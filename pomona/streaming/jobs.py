@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from pomona.functions.paths import label as label_expr
 from pomona.plans.image_reports import invalid_reason
+from pomona.plans.transfers import utc_hour
 
 IMAGE_SCAN_SCHEMA = T.StructType([T.StructField("image", T.StructType([
     T.StructField("origin", T.StringType()), T.StructField("height", T.IntegerType()),
@@ -131,7 +132,7 @@ def monitor_transfers(spark: SparkSession, landing: str, table: str, checkpoint:
         log = log.dropDuplicatesWithinWatermark(["attempt_id"])
     else:
         log = log.dropDuplicates(["attempt_id"])
-    hourly = (log.groupBy("direction", F.date_trunc("hour", "started_at").alias("hour"))
+    hourly = (log.groupBy("direction", utc_hour("started_at").alias("hour"))
               .agg(F.count("*").alias("attempts"),
                    F.sum((F.col("status") == "ok").cast("long")).alias("ok"),
                    F.sum((F.col("status") == "failed").cast("long")).alias("failed"),

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pomona.functions import mlp
-from pomona.operators import metrics
+from pomona.operators import learning, metrics
 from pomona.plans import digits, training
 
 
@@ -66,3 +66,12 @@ def test_transfer_learning_head(spark, sf01):
     acc = preds.select((F.col("label") == F.col("prediction")).cast("double").alias("a")) \
         .agg(F.avg("a")).first()[0]
     assert acc >= 0.85
+
+
+def test_shards_and_sums_do_not_depend_on_the_cluster(spark):
+    assert learning.shard_count(100_000, 256) == 390
+    parts = spark.createDataFrame([(p, c, [0.1 * p, 1.0 / (p + c + 1)]) for p in range(40) for c in range(2)],
+                                  "part long, chunk long, values array<double>")
+    sums = [learning._sum_chunks(parts.repartition(n), 40) for n in (1, 3, 8)]
+    assert all((s == sums[0]).all() for s in sums)
+    np.testing.assert_allclose(sums[0][0], 0.1 * 780)

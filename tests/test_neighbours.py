@@ -94,3 +94,24 @@ def test_exact_duplicates_group_keys(spark, sf001):
         groups.setdefault(r["group_key"], set()).add(r["origin"])
     for key, members in groups.items():
         assert key == min(members) and len(members) >= 2
+
+
+def test_many_equal_vectors_give_the_smallest_ids(spark):
+    ids = np.random.default_rng(1).permutation(300).tolist()
+    df = spark.createDataFrame([(i, [1.0, 2.0, 3.0]) for i in ids], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(df, 5).collect():
+        got.setdefault(r["vec_id"], {})[r["rank"]] = r["neighbor_id"]
+    for q in range(300):
+        assert [got[q][k] for k in sorted(got[q])] == [i for i in range(7) if i != q][:5]
+
+
+def test_neighbours_far_from_the_origin(spark):
+    x = np.random.default_rng(2).normal(size=(60, 4)) + 1e8
+    rows = [(i, [float(v) for v in r]) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(df, 5).collect():
+        got.setdefault(r["vec_id"], {})[r["rank"]] = r["neighbor_id"]
+    want = _brute(rows, 5)
+    assert all([got[q][k] for k in sorted(got[q])] == want[q] for q in want)
