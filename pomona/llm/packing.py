@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pomona.llm.tokens import encoder, read_tokenizer
-from pomona.llm.words import text_slices
+from pomona.llm.tokens import TextEncoder, read_tokenizer
+from pomona.llm.words import return_memory, text_slices
 from pomona.session import broadcast_if_small, ship_package, write_scratch
 
 CAPACITY = 2048
@@ -128,8 +128,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
     tokenizer = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TextEncoder(tokenizer, by_word)  # ends with the task: numbering runs in workers beside these
         for part in text_slices(batches, "text", 1 << 20):
-            ids, offsets = encoder(tokenizer, by_word).encode(part.column("text"), end)
+            ids, offsets = source.encode(part.column("text"), end)
             pieces = -(-np.diff(offsets) // capacity)
             doc = np.repeat(np.arange(part.num_rows), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -141,6 +142,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
                 [part.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                  pa.array([bytes(view[4 * a:4 * (a + n)]) for a, n in zip(at.tolist(), length.tolist())], pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"])
+        del source
+        return_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

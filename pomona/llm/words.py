@@ -113,7 +113,7 @@ def hash_words(words: list[str]) -> np.ndarray:
     return _hash_spans(b"".join(raw), ends - [len(r) for r in raw], ends)
 
 
-def _return_memory() -> None:
+def return_memory() -> None:
     """Hand freed memory back to the system, since idle workers stay alive beside busy ones."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -133,7 +133,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             end = max(at + 1, int(np.searchsorted(off, off[at] + max_bytes, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
-        _return_memory()
+        return_memory()
 
 
 def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:
