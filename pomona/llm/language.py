@@ -28,7 +28,7 @@ _CUT = "\ud800"  # a lone surrogate, which no valid text holds, parts the texts
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x110000)])
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.tokens import TextEncoder, read_tokenizer
 from pomona.llm.words import return_memory, text_slices
-from pomona.session import broadcast_if_small, ship_package, write_scratch
+from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 CAPACITY = 2048
 
@@ -99,8 +99,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     ship_package(pieces.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered, _ = write_scratch(pieces.mapInArrow(
+    # written first, so that the workers numbering the pieces don't run beside those making them
+    made, made_path = write_scratch(pieces, "made-pieces")
+    numbered, _ = write_scratch(made.mapInArrow(
         _number(pieces.columns.index("length"), capacity), f"{schema}, _part int, _rank bigint"), "pieces")
+    remove_scratch(pieces.sparkSession, made_path)
     sizes, _ = write_scratch(numbered.groupBy("length", "_part").agg(F.count("*").alias("_n")), "lengths")
     counts = {r[0]: r[1] for r in sizes.groupBy("length").agg(F.sum("_n")).collect()}  # at most `capacity` rows
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
     tokenizer = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = TextEncoder(tokenizer, by_word)  # ends with the task: numbering runs in workers beside these
+        source = TextEncoder(tokenizer, by_word)  # ends with the task, so idle workers hold no cache
         for part in text_slices(batches, "text", 1 << 20):
             ids, offsets = source.encode(part.column("text"), end)
             pieces = -(-np.diff(offsets) // capacity)
