@@ -523,12 +523,18 @@ def label_index_job(spark, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_images(images: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(label, images, distinct_estimate): HyperLogLog++ estimate of distinct contents."""
-    f = (images.where(F.col("height") > 0)
-         .select("origin", im.content_key().alias("content"))
-         .withColumn("label", P.label("origin")))
-    return f.groupBy("label").agg(
-        F.countDistinct("origin").alias("images"),
+    """(label, images, distinct_estimate): HyperLogLog++ estimate of distinct contents.
+
+    Repeated reads are folded into one small row per origin first, so only one
+    sketch per label and task is shuffled.
+    """
+    contents = (images.where(F.col("height") > 0)
+                .select("origin", im.content_key().alias("content"))
+                .groupBy("origin").agg(F.collect_set("content").alias("contents"))
+                .select("origin", F.posexplode_outer("contents").alias("pos", "content")))
+    first = F.col("origin").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)
+    return contents.groupBy(P.label("origin").alias("label")).agg(
+        F.count_if(first).alias("images"),
         F.approx_count_distinct("content", rsd).alias("distinct_estimate"))
 
 
@@ -720,11 +726,11 @@ def near_duplicates(images: DataFrame, radius: int = 4) -> DataFrame:
     a = hashed.select(F.col("origin").alias("oa"), F.col("ahash").alias("h1"))
     b = hashed.select(F.col("origin").alias("ob"), F.col("ahash").alias("h2"))
     swap = F.col("oa") > F.col("ob")
-    joined = (pairs.join(a, "h1").join(b, "h2").where(F.col("oa") != F.col("ob"))
-              .select(F.when(swap, F.col("ob")).otherwise(F.col("oa")).alias("origin_a"),
-                      F.when(swap, F.col("oa")).otherwise(F.col("ob")).alias("origin_b"),
-                      "hamming"))
-    return joined.dropDuplicates(["origin_a", "origin_b"])
+    # Every origin has one hash, so only pairs of equal hashes meet twice.
+    return (pairs.join(a, "h1").join(b, "h2").where((F.col("h1") != F.col("h2")) | (F.col("oa") < F.col("ob")))
+            .select(F.when(swap, F.col("ob")).otherwise(F.col("oa")).alias("origin_a"),
+                    F.when(swap, F.col("oa")).otherwise(F.col("ob")).alias("origin_b"),
+                    "hamming"))
 
 
 def near_duplicate_images_job(spark, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every job follows the same pattern:
 
-* ``readStream`` over a folder of Parquet files, one file per micro-batch at
-  most (``max_files_per_trigger``), in arrival order;
+* ``readStream`` over a folder of Parquet files, at most
+  ``max_files_per_trigger`` of them per micro-batch, in arrival order;
 * stateful operators (``dropDuplicates`` on the row key, streaming
   aggregations) keep their state in the checkpoint folder, so a stopped job
   resumes where it stopped;
@@ -17,6 +17,9 @@ which suits scheduled runs; without it the query keeps running.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +38,23 @@ TRANSFER_LOG_SCHEMA = ("attempt_id bigint, run_id string, direction string, obje
                        "finished_at timestamp")
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # Keyed state (seen origins, seen attempt ids) grows with the data; the
-    # RocksDB provider keeps it on local disk instead of the executor heap.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+FILES_PER_BATCH = 1000
+
+
+@contextmanager
+def _rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Start a stream whose keyed state lives on local disk instead of the executor heap.
+
+    A stream copies the session's settings when it starts, so the caller's own
+    state-store provider is put back afterwards.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def _source(spark: SparkSession, folder: str, schema, max_files: int) -> DataFrame:
@@ -66,20 +81,20 @@ def _run(stream: DataFrame, writer, checkpoint: str, mode: str, available_now: b
     w = stream.writeStream.foreachBatch(writer).outputMode(mode).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    query = w.start()
+    with _rocksdb(stream.sparkSession):
+        query = w.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
 def ingest_images(spark: SparkSession, landing: str, table: str, quarantine: str,
-                  checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1):
+                  checkpoint: str, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
     """Append each newly arrived, valid image row to ``table`` exactly once per origin.
 
     Rows failing validation go to ``quarantine`` with their reason. Repeated
     files are dropped by origin with state kept in the checkpoint.
     """
-    _use_rocksdb(spark)
     rows = (_source(spark, landing, IMAGE_SCAN_SCHEMA, max_files_per_trigger)
             .select("image.*").dropDuplicates(["origin"])
             .withColumn("label", label_expr("origin"))
@@ -94,9 +109,8 @@ def ingested_images(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_classes(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int = 1):
+                  available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
     """Live count of distinct decodable origins per label; updated counts per batch."""
-    _use_rocksdb(spark)
     counts = (_source(spark, landing, IMAGE_SCAN_SCHEMA, max_files_per_trigger)
               .select("image.origin", "image.height").where(F.col("height") > 0)
               .dropDuplicates(["origin"])
@@ -117,7 +131,7 @@ def class_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def monitor_transfers(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int = 1,
+                      available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH,
                       allowed_lateness: str | None = None):
     """Hourly attempts, successes, failures and bytes per direction, from a log stream.
 
@@ -125,7 +139,6 @@ def monitor_transfers(spark: SparkSession, landing: str, table: str, checkpoint:
     always counted (state is kept for every hour); ``allowed_lateness`` (for
     example ``"2 days"``) bounds the state with a watermark on started_at.
     """
-    _use_rocksdb(spark)
     log = _source(spark, landing, TRANSFER_LOG_SCHEMA, max_files_per_trigger)
     if allowed_lateness:
         log = log.withWatermark("started_at", allowed_lateness)

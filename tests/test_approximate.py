@@ -42,6 +42,18 @@ def test_distinct_estimates_within_bounds(spark, sf01):
         assert err <= 2 if n < 40 else err <= 0.05 * n
 
 
+def test_distinct_images_counts_every_origin_once(spark):
+    row = "s3a://b/Training/Plum/{}.jpg"
+    images = spark.createDataFrame(
+        [(row.format(1), 1, 1, 1, 0, b"a"), (row.format(1), 1, 1, 1, 0, b"a"),  # read twice
+         (row.format(1), 1, 1, 1, 0, b"b"),  # changed between two reads
+         (row.format(2), 1, 1, 1, 0, b"a"), (row.format(3), 1, 1, 1, 0, None), (row.format(4), -1, -1, -1, -1, b"")],
+        "origin string, height int, width int, nChannels int, mode int, data binary")
+    got = image_reports.approx_distinct_images(images).collect()
+    assert [(r["label"], r["images"]) for r in got] == [("Plum", 3)]
+    assert got[0]["distinct_estimate"] in (2, 3)
+
+
 def test_approximate_neighbours_recall(spark, sf001):
     rows = _con(sf001).execute(
         "SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL ORDER BY vec_id").fetchall()

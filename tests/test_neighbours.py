@@ -83,7 +83,9 @@ def test_near_duplicates_match_brute_force(spark, sf001):
         h = bin(hashes[a] ^ hashes[b]).count("1")
         if h <= 4:
             want.add((a, b, h))
-    got = {tuple(r) for r in image_reports.near_duplicates(images, 4).collect()}
+    rows = image_reports.near_duplicates(images, 4).collect()
+    got = {tuple(r) for r in rows}
+    assert len(rows) == len(got)  # every pair once
     assert got == want
 
 

@@ -87,3 +87,12 @@ def test_replayed_batch_lands_once(spark, tmp_dir):
     got = sorted(tuple(r) for r in jobs.latest_rows(spark, table, ["label"]).collect())
     assert got == [("a", 5), ("b", 2)]
     assert spark.read.parquet(table).count() == 3
+
+
+def test_the_callers_state_store_setting_is_kept(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], jobs.TRANSFER_LOG_SCHEMA).write.parquet(landing)
+    jobs.monitor_transfers(spark, landing, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert spark.conf.get(key) == before
