@@ -1,117 +1,65 @@
 """File stores: listing into a manifest DataFrame and copying between stores.
 
-Both work through ``pyarrow.fs``, which reaches local paths, HDFS and S3
-(credentials come from the usual environment variables, never from code).
+Stores are named by path or URI, or given as objects of :mod:`pomona.sources.store`.
 
-Listing is distributed: folder levels are listed in tasks until there are
-enough sub-trees to keep every core busy, and tasks then walk those
-sub-trees whole. The store's client fetches every page of a long listing.
+Listing is distributed: a task lists a bounded number of keys, page by page, and
+hands the rest back as smaller parts (folders, or ranges of keys) for the tasks
+of the next pass. One flat bucket of any size is thus shared by all cores.
 
-Copying runs in tasks too. Each file is written to a temporary name beside
-its destination and renamed into place, so a retried or repeated task
-leaves the same file, and the status table is written once and read back,
-so Spark never repeats the side effects by recomputing a lazy plan.
+Copying runs in tasks too. A file appears under its key only when it is whole, so
+a retried or repeated task leaves the same file, and the status table is written
+once and read back, so Spark never repeats the side effects by recomputing a lazy plan.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.session import ship_package, write_and_reload
-from pomona.sources.store import open_store
+from pomona.sources.store import file_store
 
 MANIFEST_SCHEMA = "path string, key string, is_dir boolean, length bigint"
+KEYS_PER_LISTING = 100_000  # keys that a task lists of one part before it hands back the rest
 FILES_PER_COPY_TASK = 20_000  # keeps a retried copy task short
 STATUS_SCHEMA = "key string, dest string, status string, bytes bigint"
 
 
-def _scheme_prefix(uri: str) -> str:
-    """Prefix that turns a store path into a URI ('file://' for plain local paths)."""
-    if "://" in uri:
-        return uri.split("://", 1)[0] + "://"
-    return "file://" if uri.startswith("/") else ""
-
-
-def _entries(fs, base: str, root: str, recursive: bool):
-    import pyarrow.fs as pafs
-
-    sel = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
-    for info in fs.get_file_info(sel):
-        rel = info.path[len(root):].lstrip("/")
-        is_dir = info.type == pafs.FileType.Directory
-        key = rel + "/" if is_dir else rel
-        yield info.path, key, is_dir, 0 if is_dir else int(info.size or 0)
-
-
-def _lister(root_uri: str, recursive: bool, prefix: str = "", folders=None):
-    """mapInPandas body: list the folders of a (folder) column, one level or whole sub-trees.
-
-    ``folders``, an optional accumulator, counts the listed folders that can
-    hold keys under ``prefix``.
-    """
-    scheme = _scheme_prefix(root_uri)
-
+def _lister(store, prefix: str, limit: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, root = open_store(root_uri)
-        for pdf in batches:
-            out = []
-            for folder in pdf["folder"]:
-                out += list(_entries(fs, folder, root, recursive=recursive))
-            if folders is not None:
-                folders.add(sum(1 for _r, k, d, _n in out
-                                if d and (k.startswith(prefix) or prefix.startswith(k))))
-            frame = pd.DataFrame(out, columns=["raw", "key", "is_dir", "length"])
-            yield frame.assign(path=(scheme + frame["raw"]) if scheme else frame["raw"])
-
+        for batch in batches:
+            for part in batch["rest"]:
+                for entries, rest in store.pages(part, prefix, limit):
+                    yield pd.DataFrame([(k, n, None) for k, n in entries] + [(None, None, r) for r in rest],
+                                       columns=["key", "length", "rest"]).astype({"length": "Int64"})
     return run
 
 
-_LISTED = "raw string, key string, is_dir boolean, length bigint, path string"
-
-
-def list_files(spark: SparkSession, root_uri: str, prefix: str = "",
-               min_parallel: int | None = None, max_depth: int = 4) -> DataFrame:
-    """Manifest (path, key, is_dir, length) of every file and folder under ``root_uri``.
+def list_files(spark: SparkSession, root, prefix: str = "", keys_per_listing: int = KEYS_PER_LISTING) -> DataFrame:
+    """Manifest (path, key, is_dir, length) of every key under ``root``.
 
     Keys are relative to the root, '/'-separated, with a trailing '/' for
     folders; only keys starting with ``prefix`` are kept (case-sensitively).
-    Zero-byte files and hidden or '_' names are listed like any other.
-
-    Folder levels are listed one at a time, in tasks, until there are at
-    least ``min_parallel`` sub-trees (default: four per core) or ``max_depth``
-    levels; tasks then walk those sub-trees whole. The driver only counts
-    folders, it never holds the listing.
+    Zero-byte files and hidden or '_' names are listed like any other. A bucket
+    has a folder only where it holds a key for it.
     """
     ship_package(spark)
-    _store, root = open_store(root_uri)
-    target = min_parallel or 4 * spark.sparkContext.defaultParallelism
-    towards_prefix = F.lit(prefix).startswith(F.col("key")) | F.col("key").startswith(prefix)
-    frontier = spark.createDataFrame([(root,)], "folder string")
-    n_frontier, levels = 1, []
-    for _ in range(max_depth):
-        # The folder count comes with the write (an accumulator), not a second job; a
-        # retried task may count twice, which only affects whether to go one level deeper.
-        found = spark.sparkContext.accumulator(0)
-        listed = write_and_reload(
-            frontier.repartition(max(1, min(n_frontier, target)))
-            .mapInPandas(_lister(root_uri, False, prefix, found), _LISTED), "listing_level")
-        levels.append(listed)
-        frontier = listed.where(F.col("is_dir") & towards_prefix).select(F.col("raw").alias("folder"))
-        n_frontier = found.value
-        if n_frontier == 0 or n_frontier >= target:
-            break
-    if n_frontier:
-        levels.append(frontier.repartition(min(n_frontier, target))
-                      .mapInPandas(_lister(root_uri, recursive=True), _LISTED))
-    manifest = levels[0]
-    for more in levels[1:]:
-        manifest = manifest.unionByName(more)
-    return manifest.where(F.col("key").startswith(prefix)).select("path", "key", "is_dir", "length")
+    store = file_store(root)
+    parts, waiting, passes = spark.createDataFrame([(store.start(prefix),)], "rest string"), 1, []
+    while waiting:
+        passes.append(write_and_reload(
+            parts.repartition(min(waiting, 10_000)).mapInPandas(
+                _lister(store, prefix, keys_per_listing), "key string, length bigint, rest string"), "listing"))
+        parts = passes[-1].where("rest IS NOT NULL").select("rest")
+        waiting = parts.count()
+    folder = F.col("key").endswith("/")
+    return reduce(DataFrame.union, passes).where("key IS NOT NULL").select(
+        F.concat(F.lit(f"{store.uri}/"), "key").alias("path"), "key", folder.alias("is_dir"),
+        F.when(folder, 0).otherwise(F.col("length")).cast("bigint").alias("length"))
 
 
 def unsafe_key(key: str) -> bool:
@@ -119,92 +67,70 @@ def unsafe_key(key: str) -> bool:
     return key.startswith("/") or ".." in key.split("/")
 
 
-def _copy_partition(src_root: str, dst_root: str):
+def _copier(source, target):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, src_base = open_store(src_root)
-        dst_fs, dst_base = open_store(dst_root)
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for key in pdf["key"]:
-                dest = f"{dst_base}/{key}"
-                if unsafe_key(key):
-                    out.append((key, dest, "rejected", 0))
-                    continue
-                parent = dest.rsplit("/", 1)[0]
-                dst_fs.create_dir(parent, recursive=True)
-                tmp = f"{parent}/.{uuid.uuid4().hex}.part"
-                written = 0
-                with src_fs.open_input_stream(f"{src_base}/{key}") as src, \
-                        dst_fs.open_output_stream(tmp) as dst:
-                    while True:
-                        chunk = src.read(1 << 22)
-                        if not chunk:
-                            break
-                        dst.write(chunk)
-                        written += len(chunk)
-                dst_fs.move(tmp, dest)
-                out.append((key, dest, "ok", written))
+            for key in batch["key"]:
+                allowed, size = not unsafe_key(key) and target.holds(key), 0
+                if allowed:
+                    with source.read(key) as stream:
+                        size = target.write(key, stream)
+                out.append((key, f"{target.root}/{key}", "ok" if allowed else "rejected", size))
             yield pd.DataFrame(out, columns=["key", "dest", "status", "bytes"])
+    return run
 
+
+def _folder_maker(target):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key in batch["key"]:
+                if not unsafe_key(key) and target.holds(key):
+                    target.make_folder(key)
+            yield batch.iloc[0:0]
     return run
 
 
-def copy_files(manifest: DataFrame, src_root: str, dst_root: str, status_path: str,
-               partitions: int | None = None) -> DataFrame:
-    """Copy the manifest's files from ``src_root`` to ``dst_root`` under the same keys.
+def copy_files(manifest: DataFrame, source, target, status_path: str, partitions: int | None = None) -> DataFrame:
+    """Copy the manifest's files from ``source`` to ``target`` under the same keys.
 
-    Folder rows create folders (empty ones included); keys that would escape
-    the target are rejected. Returns (key, dest, status, bytes), one row per
-    distinct file key, read back from ``status_path``.
+    Folder rows create folders (empty ones included). Keys that would escape the
+    target, or that it cannot spell, are rejected. Returns (key, dest, status,
+    bytes), one row per distinct file key, read back from ``status_path``.
     """
     spark = manifest.sparkSession
     ship_package(spark)
+    source, target = file_store(source), file_store(target)
     distinct = manifest.select("key", "is_dir").distinct()
-    dst_fs, dst_base = open_store(dst_root)
-    dst_fs.create_dir(dst_base, recursive=True)
-
-    def make_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = open_store(dst_root)
-        for pdf in batches:
-            for key in pdf["key"]:
-                if not unsafe_key(key):
-                    fs.create_dir(f"{base}/{key.rstrip('/')}", recursive=True)
-            yield pdf.iloc[0:0]
-
-    folders = distinct.where(F.col("is_dir")).select("key")
-    folders.mapInPandas(make_dirs, "key string").write.format("noop").mode("overwrite").save()
-    files = write_and_reload(distinct.where(~F.col("is_dir")).select("key"), "copy_manifest")
-    n = partitions or max(spark.sparkContext.defaultParallelism,
-                          -(-files.count() // FILES_PER_COPY_TASK))
-    status = files.repartition(n, "key").mapInPandas(_copy_partition(src_root, dst_root), STATUS_SCHEMA)
-    status.write.mode("overwrite").parquet(status_path)
+    folders = distinct.where("is_dir").select("key")
+    folders.mapInPandas(_folder_maker(target), "key string").write.format("noop").mode("overwrite").save()
+    files = write_and_reload(distinct.where("NOT is_dir").select("key"), "copy_manifest")
+    n = partitions or max(spark.sparkContext.defaultParallelism, -(-files.count() // FILES_PER_COPY_TASK))
+    try:
+        (files.repartition(n, "key").mapInPandas(_copier(source, target), STATUS_SCHEMA)
+         .write.mode("overwrite").parquet(status_path))
+    finally:
+        target.finish()
     return spark.read.parquet(status_path)
 
 
-def bucket_download(spark: SparkSession, bucket_uri: str, target_root: str, status_path: str,
-                    prefix: str = "") -> DataFrame:
+def bucket_download(spark: SparkSession, bucket, target, status_path: str, prefix: str = "") -> DataFrame:
     """Copy every object under ``prefix`` of a bucket into a local or shared folder tree."""
-    manifest = list_files(spark, bucket_uri, prefix)
-    return copy_files(manifest, bucket_uri, target_root, status_path).select(
-        "key", F.concat(F.lit(target_root.rstrip("/") + "/"), F.col("key")).alias("dest"),
-        "status", "bytes")
+    return copy_files(list_files(spark, bucket, prefix), bucket, target, status_path)
 
 
-def tree_upload(spark: SparkSession, local_root: str, bucket_uri: str, status_path: str,
-                pattern: str = ".jpg") -> DataFrame:
+def tree_upload(spark: SparkSession, tree, bucket, status_path: str, pattern: str = ".jpg") -> DataFrame:
     """Upload files whose name contains ``pattern`` (case-sensitive) under their relative keys.
 
     Returns (rel_key, status, bytes), one row per selected file.
     """
-    manifest = list_files(spark, local_root)
     name = F.substring_index("key", "/", -1)
-    chosen = manifest.where(~F.col("is_dir") & (F.instr(name, pattern) > 0))
-    status = copy_files(chosen, local_root, bucket_uri, status_path)
+    chosen = list_files(spark, tree).where(~F.col("is_dir") & (F.instr(name, pattern) > 0))
+    status = copy_files(chosen, tree, bucket, status_path)
     return status.select(F.col("key").alias("rel_key"), "status", "bytes")
 
 
-def resume_download(spark: SparkSession, plan: DataFrame, bucket_uri: str, target_root: str,
-                    status_path: str) -> DataFrame:
+def resume_download(spark: SparkSession, plan: DataFrame, bucket, target, status_path: str) -> DataFrame:
     """Copy only the keys of a resume plan (``key`` column); finished files are not touched."""
     keys = plan.select("key").distinct().withColumn("is_dir", F.col("key").endswith("/"))
-    return copy_files(keys, bucket_uri, target_root, status_path)
+    return copy_files(keys, bucket, target, status_path)

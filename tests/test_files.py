@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from pomona.sources import files
+from pomona.sources.store import BucketStore, split_range
 
 
 def _tree(root):
@@ -72,3 +75,33 @@ def test_resume_copies_only_planned_keys(spark, tmp_dir):
     assert sorted(r["key"] for r in out) == ["b/c/deep.JPG", "top.jpg"]
     with open(os.path.join(dst, "a", "x.jpg"), "rb") as fh:
         assert fh.read() == b"finished earlier"
+
+
+@pytest.fixture
+def bucket():
+    """A made-up bucket of 4,207 objects that answers listing requests page by page."""
+    keys = sorted([f"photos/img{i:05d}.jpg" for i in range(4200)]
+                  + ["photos", "photos/", "photos//x.jpg", "photos/../y.jpg", "photos/" + "n" * 300, "\u00e9t\u00e9.jpg", "zoo/"])
+
+    class Client:
+        def list_objects_v2(self, Bucket, Prefix, StartAfter, MaxKeys):
+            found = [k for k in keys if k.startswith(Prefix) and k > StartAfter]
+            return {"Contents": [{"Key": k, "Size": len(k)} for k in found[:MaxKeys]], "IsTruncated": len(found) > MaxKeys}
+
+    return BucketStore("s3a://made-up", Client), keys
+
+
+@pytest.mark.parametrize("limit", [1000, 100_000])
+def test_buckets_are_listed_key_by_key_over_all_pages(spark, bucket, limit):
+    store, keys = bucket
+    got = files.list_files(spark, store, keys_per_listing=limit).collect()
+    assert sorted(r["key"] for r in got) == keys
+    assert {r["key"] for r in got if r["is_dir"]} == {"photos/", "zoo/"}
+    assert {r["key"] for r in files.list_files(spark, store, "photos/img041", limit).collect()} == \
+        {k for k in keys if k.startswith("photos/img041")}
+
+
+def test_ranges_cover_every_later_key_once():
+    ranges = split_range("a/img0001", "a/img0420", "b/x")
+    assert ranges[0][0] == "a/img0420" and ranges[-1][1] == "b/x" and len(ranges) > 5
+    assert all(left[1] == right[0] and left[0] < left[1] for left, right in zip(ranges, ranges[1:]))
