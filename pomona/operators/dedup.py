@@ -4,10 +4,13 @@ Image scans and listings repeat a small share of their rows (a file read
 twice, a retried listing page). ``dropDuplicates`` would shuffle every row,
 including every image's pixels. Here only the key column is aggregated to
 find the repeated keys; rows with a unique key pass through without any
-shuffle, and only the rows of repeated keys are shuffled to keep one each.
+shuffle.
 
-When the repeated keys are few they are broadcast and matched exactly. When
-they are many (1% of a billion files is ten million keys) they are folded
+When the repeated keys are few they are broadcast and matched exactly. Rows
+read straight from Parquet files are told apart by file and position, so one
+pass over the payload leaves out all copies but the first; other rows of
+repeated keys are shuffled to keep one each. When the repeated keys
+are many (1% of a billion files is ten million keys) they are folded
 into a Bloom filter instead, whose size is fixed by the filter, not by the
 data: rows the filter rules out are surely unique and pass through; the rest
 (the repeats plus about 1% false positives) are deduplicated by a shuffle.
@@ -22,11 +25,12 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.session import DEFAULT_BROADCAST_ROWS, ship_package
+from pomona.session import DEFAULT_BROADCAST_ROWS, ship_package, write_and_reload
 
 BLOOM_HASHES = 7
 BLOOM_BITS_PER_KEY = 10  # about 1% false positives with 7 hashes
@@ -80,6 +84,23 @@ def _member_udf(bc, bits: int):
     return member
 
 
+def _first_places(df: DataFrame, keys: list[str], repeated: DataFrame) -> DataFrame | None:
+    """File and position of the first row of each repeated key.
+
+    None if the rows have no position of their own: they weren't read from
+    Parquet files, or a join or explode has multiplied them since.
+    """
+    try:
+        placed = df.select(*keys, F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return None
+    places = write_and_reload(
+        placed.join(F.broadcast(repeated), keys).groupBy(*keys, "_place").count(), "places")
+    if not places.where("count > 1").isEmpty():
+        return None
+    return places.groupBy(*keys).agg(F.min("_place").alias("_first"))
+
+
 def distinct_by_key(df: DataFrame, key: str | list[str],
                     max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are equal copies.
@@ -92,10 +113,16 @@ def distinct_by_key(df: DataFrame, key: str | list[str],
     complete = reduce(and_, (F.col(k).isNotNull() for k in keys))
     repeated = (df.select(*keys).where(complete).groupBy(*keys).count()
                 .where(F.col("count") > 1).select(*keys))
+    repeated = write_and_reload(repeated, "repeated-keys")
     n_repeated = repeated.count()
     if n_repeated == 0:
         return df
     if n_repeated <= max_broadcast_keys:
+        first = _first_places(df, keys, repeated)
+        if first is not None:
+            place = F.struct("_metadata.file_path", "_metadata.row_index")
+            return (df.withColumn("_place", place).join(F.broadcast(first), keys, "left")
+                    .where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*df.columns))
         small = F.broadcast(repeated)
         singles = df.join(small, keys, "left_anti")
         repeats = df.join(small, keys, "left_semi").dropDuplicates(keys)

@@ -157,3 +157,17 @@ def test_bloom_filter_has_no_false_negatives(spark):
     assert members.where("not m").count() == 0
     false_pos = flags.where("id >= 50000 and m").count() / 50000
     assert false_pos < 0.03
+
+
+def test_stored_rows_are_deduplicated_in_one_pass_over_the_payload(spark, tmp_dir):
+    path = f"{tmp_dir}/scan.parquet"
+    rows = [(f"k{i % 90}", b"x" * (i % 90)) for i in range(100)] + [(None, b"a"), (None, b"a")]
+    spark.createDataFrame(rows, "key string, data binary").repartition(5).write.parquet(path)
+    stored = spark.read.parquet(path)
+    out = distinct_by_key(stored, "key")
+    got = sorted((r["key"] or "", bytes(r["data"])) for r in out.collect())
+    assert got == [("", b"a"), ("", b"a")] + sorted((f"k{i}", b"x" * i) for i in range(90))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("data#" in line and "Relation" in line for line in plan.splitlines()) == 1
+    doubled = stored.selectExpr("key", "data", "explode(array(1, 2)) AS copy").drop("copy")
+    assert distinct_by_key(doubled, "key").where("key IS NOT NULL").count() == 90
