@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pomona.session import remove_scratch, write_scratch
+from pomona.session import broadcast_if_small, remove_scratch, write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,11 +53,15 @@ def block_pairs(rows: DataFrame, group: list[str], weight: str, max_rows: int, m
     ``max_weight`` total ``weight``. Returns ``rows`` with ``block``, ``block_a``
     and ``block_b``; all rows with equal ``group``, block_a and block_b are to be
     compared, block_a against block_b (or within, when equal). Groups of any
-    size therefore spread over many tasks of bounded size.
+    size therefore spread over many tasks of bounded size. Only the list of groups
+    that need several blocks is joined, so a hot group's rows stay where they are
+    until they are dealt. ``group`` columns hold no nulls.
     """
     sizes = rows.groupBy(*group).agg(
         F.greatest(F.ceil(F.count("*") / max_rows), F.ceil(F.sum(weight) / max_weight)).cast("int").alias("blocks"))
-    dealt = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = (rows.join(broadcast_if_small(sizes.where("blocks > 1")), group, "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
     return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"block_a": F.least("block", "other"), "block_b": F.greatest("block", "other")})
             .drop("other", "blocks"))
