@@ -48,8 +48,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    dropped = near_duplicate_classes(docs).where("NOT kept").select("doc_id").distinct()
+    """Keep one document of each group of near copies (four fifths of their shingles shared), the one with the smallest id."""
+    dropped = near_duplicate_classes(docs, threshold=80).where("NOT kept").select("doc_id").distinct()
     left = docs.join(broadcast_if_small(write_and_reload(dropped, "copies")), "doc_id", "left_anti").select(*docs.columns)
     repeated = write_and_reload(left.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
     if repeated.isEmpty():

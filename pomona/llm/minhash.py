@@ -8,7 +8,8 @@ confirmed on their full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,19 @@ from pomona.llm.words import mix, ngram_hashes, split_words, text_slices
 from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 SHINGLE = 5
-BANDS, ROWS = 28, 7  # a pair at 0.85 shares no band with probability 2e-5
-_MULTIPLIERS = np.random.default_rng(20).integers(0, 2**31, BANDS * ROWS // 2, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+VALUES = 200  # signature values that a document's bands may use
+MISSED = 5e-5  # largest probability that a pair at the threshold shares no band
+
+
+def banding(threshold: int) -> tuple[int, int]:
+    """Bands and rows per band for pairs of at least ``threshold`` percent: the longest rows that miss few enough."""
+    if not 0 < threshold <= 100:
+        raise ValueError("threshold is a percentage above 0")
+    alike = threshold / 100
+    for rows in range(20, 0, -1):
+        if (1 - alike ** rows) ** (VALUES // rows) <= MISSED:
+            return VALUES // rows, rows
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)), 1
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -43,12 +55,14 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
-def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per band for each (non-empty) set, from minima and maxima in turn."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     low = np.concatenate(sets).astype(np.uint32)
-    values = np.empty((bands * rows, len(sets)), np.uint32)
-    for i, m in enumerate(_MULTIPLIERS):
+    permutations = (bands * rows + 1) // 2
+    multipliers = np.random.default_rng(20).integers(0, 2**31, permutations, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    values = np.empty((2 * permutations, len(sets)), np.uint32)
+    for i, m in enumerate(multipliers):
         hashed = low * m
         hashed ^= hashed >> np.uint32(15)
         hashed *= np.uint32(0x2C1B3C6D)
@@ -61,19 +75,21 @@ def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = ROWS) -> n
     return mix(keys).T
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "text"):
-        sets = shingle_sets(part.column("text"))
-        n = np.array([len(s) for s in sets], np.int64)
-        full = [s for s in sets if len(s)]
-        keys = band_keys(full) if full else np.zeros((0, BANDS), np.uint64)
-        digest = np.zeros(len(sets), np.uint64)
-        digest[n > 0] = [int(np.bitwise_xor.reduce(mix(s.copy()))) for s in full]
-        offsets = np.concatenate([[0], np.cumsum(np.where(n > 0, BANDS, 0))]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(n), pa.array(digest.view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))],
-            names=["doc_id", "n_shingles", "digest", "keys"])
+def _signatures(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            sets = shingle_sets(part.column("text"))
+            n = np.array([len(s) for s in sets], np.int64)
+            full = [s for s in sets if len(s)]
+            keys = band_keys(full, bands, rows) if full else np.zeros((0, bands), np.uint64)
+            digest = np.zeros(len(sets), np.uint64)
+            digest[n > 0] = [int(np.bitwise_xor.reduce(mix(s.copy()))) for s in full]
+            offsets = np.concatenate([[0], np.cumsum(np.where(n > 0, bands, 0))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(n), pa.array(digest.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))],
+                names=["doc_id", "n_shingles", "digest", "keys"])
+    return sign
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +152,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: int = 85) -> DataFrame:
     ship_package(spark)
     texts = docs.select("doc_id", "text")
     signed, signed_path = write_scratch(texts.mapInArrow(
-        _signatures, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest bigint, keys array<bigint>"), "signatures")
+        _signatures(*banding(threshold)), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest bigint, keys array<bigint>"), "signatures")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     groups, groups_path = write_scratch(
         usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id")), "representatives")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pomona.llm import grammar, hmm, language, minhash, packing, quality, toxicity, vectors, warc, winnowing
 
 DOCS = "doc_id bigint, text string, component_id string, n_words string"  # the extra columns clash with results
@@ -69,6 +70,24 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_bands_follow_the_threshold():
+    assert minhash.banding(85) == (28, 7)
+    for percent in (1, 4, 30, 50, 80, 85, 99, 100):
+        bands, rows = minhash.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 5.1e-5
+
+
+def test_pipeline_links_copies_from_four_fifths(spark):
+    def changed(words, *places):
+        return " ".join("changed" if i in places else w for i, w in enumerate(words))
+
+    one, two = ([f"{c}{i}" for i in range(94)] for c in "ab")  # 90 shingles each
+    rows = [(1, " ".join(one)), (2, changed(one, 20, 60)),  # 80 of 100 shingles shared
+            (3, " ".join(two)), (4, changed(two, 20, 40, 60))]  # 75 of 105
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 16))
