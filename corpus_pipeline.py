@@ -48,14 +48,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies (four fifths of their shingles shared), the one with the smallest id."""
-    dropped = near_duplicate_classes(docs, threshold=80).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(broadcast_if_small(write_and_reload(dropped, "copies")), "doc_id", "left_anti").select(*docs.columns)
-    repeated = write_and_reload(left.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    """Keep one document of each group of near copies (four fifths of their shingles shared).
+
+    It is the one with the smallest id; null ids come last. Of rows equal in id and text one stays.
+    """
+    classes = near_duplicate_classes(_keyed(docs), threshold=80).withColumnRenamed("doc_id", _KEY)
+    groups = write_and_reload(classes.where("NOT kept").select("component_id").distinct(), "groups")
+    grouped = write_and_reload(
+        classes.join(broadcast_if_small(groups), "component_id", "left_semi").select(_KEY, "component_id").distinct(), "grouped")
+    named = docs.select("doc_id", F.xxhash64("doc_id", "text").alias(_KEY)).join(broadcast_if_small(grouped), _KEY)
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _KEY)).alias("first"))
+    kept = write_and_reload(first.select(f"first.{_KEY}"), "first")
+    left = _without(docs, grouped.join(broadcast_if_small(kept), _KEY, "left_anti").withColumnRenamed(_KEY, "doc_id"))
+
+    left = left.withColumn(_KEY, F.xxhash64("doc_id", "text"))
+    repeated = write_and_reload(left.groupBy(_KEY).count().where("count > 1").select(_KEY), "repeated")
     if repeated.isEmpty():
-        return left
-    again = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
+        return left.select(*docs.columns)
+    repeated = broadcast_if_small(repeated)
+    again = left.join(repeated, _KEY, "left_semi").dropDuplicates([_KEY])
+    return left.join(repeated, _KEY, "left_anti").select(*docs.columns).union(again.select(*docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_pipeline_links_copies_from_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
 
 
+def test_pipeline_tells_repeated_and_null_ids_apart(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abcdef"}
+    rows = [(1, "a"), (1, "b"), (1, "b"), (None, "c"), (None, "c"), (None, "d"), (2, "d"), (9, "e"), (3, "e"), (5, "e"), (None, "f")]
+    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text[0]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda k: k[1]) == [(1, "a"), (1, "b"), (None, "c"), (2, "d"), (3, "e"), (None, "f")]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 16))
