@@ -31,8 +31,8 @@ from pomona.sources.store import open_store
 
 MAGIC = b"PGT1"
 SHARD_TOKENS = 1 << 20
-ROUNDS = 8
-LEAST_COUNT = 8  # a rarer pair isn't worth a rule
+SHARE = 8  # a round may take this part of the symbol space, so that later, longer pairs find room
+RULE_BYTES = 12
 
 
 @dataclass
@@ -110,7 +110,8 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
 
     Each round counts all neighbouring pairs, gives every symbol at most one rule
     as a left partner, its most frequent pair, and replaces all occurrences that
-    don't overlap a more frequent one. Rules never cross the end of a text.
+    don't overlap a more frequent one. Rounds go on until no pair saves more than
+    its rule takes or all symbols are in use. Rules never cross the end of a text.
     """
     close = vocabulary  # texts end with a symbol of their own
     first = vocabulary + 1
@@ -119,13 +120,17 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
     s, end = ids.astype(kind), int(ids[offsets[1] - 1])
     s[offsets[1:] - 1] = close
     rules, lengths, size = [], [], np.concatenate([np.ones(first, np.int64), np.zeros(limit - first, np.int64)])
-    for _ in range(ROUNDS):
-        room = min((limit - first) // ROUNDS, limit - first - len(rules))
-        pairs = (s[:-1].astype(pair_kind) << pair_kind(bits)) | s[1:]
-        pairs = np.sort(pairs[(s[:-1] != close) & (s[1:] != close)])
+    least = RULE_BYTES // s.itemsize + 1
+    while len(rules) < limit - first:
+        room = min((limit - first) // SHARE, limit - first - len(rules))
+        usable = (s[:-1] != close) & (s[1:] != close)
+        twin = np.flatnonzero(usable & (s[:-1] == s[1:]))  # in a run of one symbol every other pair counts
+        run = np.maximum.accumulate(np.where(np.diff(twin, prepend=-2) != 1, twin, 0))
+        usable[twin[(twin - run) % 2 == 1]] = False
+        pairs = np.sort(((s[:-1].astype(pair_kind) << pair_kind(bits)) | s[1:])[usable])
         begin = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
         count = np.diff(begin, append=len(pairs))
-        often = count >= LEAST_COUNT
+        often = count >= least
         pair, count = pairs[begin[often]], count[often]
         order = np.lexsort((pair, -count))
         left = (pair >> pair_kind(bits)).astype(np.int64)[order]
@@ -135,17 +140,18 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
         a, b = (pair[best] >> pair_kind(bits)).astype(np.int64), (pair[best] & pair_kind((1 << bits) - 1)).astype(np.int64)
         partner, weight, new = np.full(limit, close, kind), np.zeros(limit, np.int32), np.zeros(limit, kind)
         partner[a], weight[a] = b, np.arange(len(best), 0, -1)
-        new[a] = first + len(rules) + np.arange(len(best))
-        match = partner[s[:-1]] == s[1:]
-        match[s[:-1] == close] = False
         rank = np.zeros(len(s) + 1, np.int32)  # of the pair that begins one place before
-        rank[1:-1] = np.where(match, weight[s[:-1]], 0)
+        rank[1:-1] = np.where(usable & (partner[s[:-1]] == s[1:]), weight[s[:-1]], 0)
         at = np.flatnonzero((rank[1:-1] > 0) & (rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))
+        pays = np.bincount(s[at], minlength=limit)[a] >= least  # always true of the most frequent pair
+        a, b = a[pays], b[pays]
+        new[a] = first + len(rules) + np.arange(len(a))
+        at = at[new[s[at]] > 0]
         s[at] = new[s[at]]
         keep = np.ones(len(s), bool)
         keep[at + 1] = False
         s = s[keep]
-        size[first + len(rules):first + len(rules) + len(best)] = size[a] + size[b]
+        size[first + len(rules):first + len(rules) + len(a)] = size[a] + size[b]
         rules += list(zip(a.tolist(), b.tolist()))
     lengths = size[first:first + len(rules)]
     ends = np.flatnonzero(s == close) + 1

@@ -213,6 +213,15 @@ def test_token_files_round_trip(docs, texts, tokenizer, tmp_dir):
     assert all((shard.read(3, a, b) == ids[30:40][a:b]).all() for a in range(10) for b in range(a, 11))
 
 
+def test_long_repeats_become_one_symbol():
+    passage = np.random.default_rng(1).integers(0, 900, 3000)
+    ids = np.concatenate([np.append(passage, 2)] * 20 + [np.append(np.full(4096, 7), 2)])
+    offsets = np.append(np.arange(21) * 3001, len(ids))
+    shard = grammar.Shard.from_bytes(grammar.compress(np.arange(21), ids, offsets, 1000).to_bytes())
+    assert (shard.decode() == ids).all() and (np.diff(shard.symbol_at)[:20] == 2).all()
+    assert (shard.read(3, 1000, 1100) == passage[1000:1100]).all()
+
+
 def test_archive_round_trip(spark, tmp_dir):
     big, other = "<p>é</p>" * 200, "x" * 999
     rows = [(1, "http://a/ b", big, "z"), (2, None, big, "z"), (3, "http://c\n", other, "z"), (4, "u", other, "z"), (5, "v", None, "z"),
