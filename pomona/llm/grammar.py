@@ -4,10 +4,11 @@ Each shard repeatedly replaces frequent pairs of neighbouring symbols by new
 symbols. The rules and the number of ids each symbol expands to are stored with
 the symbols, so any range of ids can be decoded without the rest of its text.
 
-File layout, all little-endian: the magic ``PGT1``; six 64-bit counts (texts,
-symbols, rules, first rule's symbol, bytes per symbol, end id); the rules as
-pairs of 32-bit symbols; the 32-bit expansion length of each rule; per text its
-id (64-bit), its first symbol and its first token (one more entry each); the symbols.
+File layout, all little-endian: the magic ``PGT2``; seven 64-bit counts (texts,
+symbols, rules, first rule's symbol, bytes per symbol, end id, texts without an
+id, which come last); the rules as pairs of 32-bit symbols; the 32-bit expansion
+length of each rule; per text its id (64-bit), its first symbol and its first
+token (one more entry each); the symbols.
 The symbol before the first rule's stands for the end of a text.
 """
 
@@ -29,7 +30,7 @@ from pomona.llm.words import text_slices
 from pomona.session import scratch_path, ship_package, write_scratch
 from pomona.sources.store import open_store
 
-MAGIC = b"PGT1"
+MAGIC = b"PGT2"
 SHARD_TOKENS = 1 << 20
 SHARE = 8  # a round may take this part of the symbol space, so that later, longer pairs find room
 RULE_BYTES = 12
@@ -47,10 +48,11 @@ class Shard:
     lengths: np.ndarray
     symbol_at: np.ndarray
     token_at: np.ndarray
+    unnamed: int = 0
 
     def to_bytes(self) -> bytes:
         counts = np.array([len(self.doc_ids), len(self.symbols), len(self.rules), self.first_rule,
-                           self.symbols.itemsize, self.end], "<i8")
+                           self.symbols.itemsize, self.end, self.unnamed], "<i8")
         return b"".join([MAGIC, counts.tobytes(), self.rules.astype("<u4").tobytes(), self.lengths.astype("<u4").tobytes(),
                          *(x.astype("<i8").tobytes() for x in (self.doc_ids, self.symbol_at, self.token_at)),
                          self.symbols.tobytes()])
@@ -59,14 +61,14 @@ class Shard:
     def from_bytes(raw: bytes) -> Shard:
         if raw[:4] != MAGIC:
             raise ValueError("not a token grammar file")
-        texts, symbols, rules, first, width, end = np.frombuffer(raw, "<i8", 6, 4).tolist()
-        at, fields = 52, []
+        texts, symbols, rules, first, width, end, unnamed = np.frombuffer(raw, "<i8", 7, 4).tolist()
+        at, fields = 60, []
         for kind, n in (("<u4", 2 * rules), ("<u4", rules), ("<i8", texts), ("<i8", texts + 1), ("<i8", texts + 1),
                         (f"<u{width}", symbols)):
             fields.append(np.frombuffer(raw, kind, n, at))
             at += fields[-1].nbytes
         pairs, lengths, ids, symbol_at, token_at, body = fields
-        return Shard(ids, body, pairs.reshape(-1, 2), first, end, lengths, symbol_at, token_at)
+        return Shard(ids, body, pairs.reshape(-1, 2), first, end, lengths, symbol_at, token_at, unnamed)
 
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every symbol, one after the other, and where each begins."""
@@ -105,8 +107,8 @@ class Shard:
         return np.array(out[skip:skip + max(0, stop - start)], np.uint32)
 
 
-def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabulary: int) -> Shard:
-    """Build the grammar of one shard; each text ends with the same id, its end.
+def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabulary: int, unnamed: int = 0) -> Shard:
+    """Build the grammar of one shard; each text ends with the same id, its end. The last ``unnamed`` texts have no doc_id.
 
     Each round counts all neighbouring pairs, gives every symbol at most one rule
     as a left partner, its most frequent pair, and replaces all occurrences that
@@ -156,14 +158,14 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
     lengths = size[first:first + len(rules)]
     ends = np.flatnonzero(s == close) + 1
     return Shard(doc_ids, s, np.array(rules, np.uint32).reshape(-1, 2), first, end, lengths,
-                 np.concatenate([[0], ends]), offsets)
+                 np.concatenate([[0], ends]), offsets, unnamed)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end: int, folder: str, by_word: bool = False,
                       shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Tokenise whole texts and write them to ``folder`` in ascending ``doc_id`` order.
+    """Tokenise whole texts and write them to ``folder`` in ascending ``doc_id`` order, null ids last.
 
-    ``docs`` needs ``doc_id`` (bigint, not null) and ``text`` (null counts as
+    ``docs`` needs ``doc_id`` (bigint) and ``text`` (null counts as
     empty); every text ends with the id ``end``. Returns the manifest: one row per
     file with ``path``, ``texts``, ``tokens`` and ``start``, the number of ids in all
     files before it. File names are unique per attempt and only files of
@@ -185,7 +187,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end: int, folder: st
             nonlocal number, held, tokens
             sizes = np.concatenate([np.diff(h[2]) for h in held])
             offsets = np.concatenate([[0], np.cumsum(sizes)])
-            shard = compress(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), offsets, vocabulary)
+            shard = compress(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), offsets, vocabulary,
+                             sum(h[3] for h in held))
             path = f"{root}/{part:06d}-{number:06d}-{uuid.uuid4().hex[:12]}.tokens"
             with fs.open_output_stream(path) as out:
                 out.write(shard.to_bytes())
@@ -196,15 +199,18 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end: int, folder: st
 
         for batch in text_slices(batches, "text", 1 << 20):
             ids, offsets = source.encode(batch.column("text"), end)
-            held.append((batch.column("doc_id").to_numpy(), ids, offsets))
+            names = batch.column("doc_id")
+            held.append((names.fill_null(0).to_numpy(), ids, offsets, names.null_count))
             tokens += len(ids)
             if tokens >= shard_tokens:
                 yield flush()
         if held:
             yield flush()
 
-    ordered = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+               .repartitionByRange(by_id, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))  # many null ids are spread
+               .sortWithinPartitions(by_id))
     files, _ = write_scratch(ordered.mapInArrow(
         write, "part bigint, number bigint, path string, texts bigint, tokens bigint"), "token-files")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -223,11 +229,12 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 fs, name = open_store(path)
                 with fs.open_input_stream(name) as file:
                     shard = Shard.from_bytes(file.read())
+                nameless = np.arange(len(shard.doc_ids)) >= len(shard.doc_ids) - shard.unnamed
                 view, at = memoryview(shard.decode()).cast("B"), shard.token_at
                 for a in range(0, len(shard.doc_ids), 1000):
                     span = list(zip(at[a:a + 1000].tolist(), at[a + 1:a + 1001].tolist()))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard.doc_ids[a:a + 1000]), pa.array(start + at[a:a + len(span)]),
+                        [pa.array(shard.doc_ids[a:a + 1000], mask=nameless[a:a + 1000]), pa.array(start + at[a:a + len(span)]),
                          pa.array([bytes(view[4 * x:4 * y]) for x, y in span], pa.binary())], names=["doc_id", "start", "ids"])
 
     spark = manifest.sparkSession

@@ -213,6 +213,14 @@ def test_token_files_round_trip(docs, texts, tokenizer, tmp_dir):
     assert all((shard.read(3, a, b) == ids[30:40][a:b]).all() for a in range(10) for b in range(a, 11))
 
 
+def test_token_files_keep_texts_without_an_id(spark, tokenizer, tmp_dir):
+    rows = [(None, "one two"), (4, "three"), (None, None), (-3, "four five six"), (None, "one two")]
+    manifest = grammar.write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), tokenizer[1], 2, f"{tmp_dir}/tokens")
+    got = sorted(grammar.read_token_files(manifest).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [-3, 4, None, None, None]
+    assert len({bytes(r.ids) for r in got[2:]}) == 2
+
+
 def test_long_repeats_become_one_symbol():
     passage = np.random.default_rng(1).integers(0, 900, 3000)
     ids = np.concatenate([np.append(passage, 2)] * 20 + [np.append(np.full(4096, 7), 2)])
