@@ -123,17 +123,23 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
     s[offsets[1:] - 1] = close
     rules, lengths, size = [], [], np.concatenate([np.ones(first, np.int64), np.zeros(limit - first, np.int64)])
     least = RULE_BYTES // s.itemsize + 1
+    usable = (s[:-1] != close) & (s[1:] != close)  # a rare pair stays rare, so only pairs of new symbols are added again
     while len(rules) < limit - first:
         room = min((limit - first) // SHARE, limit - first - len(rules))
-        usable = (s[:-1] != close) & (s[1:] != close)
-        twin = np.flatnonzero(usable & (s[:-1] == s[1:]))  # in a run of one symbol every other pair counts
+        place = np.flatnonzero(usable)
+        code = (s[place].astype(pair_kind) << pair_kind(bits)) | s[place + 1]
+        twin = place[s[place] == s[place + 1]]  # in a run of one symbol every other pair counts
         run = np.maximum.accumulate(np.where(np.diff(twin, prepend=-2) != 1, twin, 0))
         usable[twin[(twin - run) % 2 == 1]] = False
-        pairs = np.sort(((s[:-1].astype(pair_kind) << pair_kind(bits)) | s[1:])[usable])
+        counted = usable[place]
+        pairs = np.sort(code[counted])
         begin = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
         count = np.diff(begin, append=len(pairs))
         often = count >= least
         pair, count = pairs[begin[often]], count[often]
+        slot, seen = pair_kind(2 * bits - 20), np.zeros(1 << 20, bool)
+        seen[(pair * pair_kind(0x9E3779B1)) >> slot] = True
+        often = seen[(code * pair_kind(0x9E3779B1)) >> slot]
         order = np.lexsort((pair, -count))
         left = (pair >> pair_kind(bits)).astype(np.int64)[order]
         best = order[np.sort(np.unique(left, return_index=True)[1])][:room]  # one pair per left symbol
@@ -143,8 +149,10 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
         partner, weight, new = np.full(limit, close, kind), np.zeros(limit, np.int32), np.zeros(limit, kind)
         partner[a], weight[a] = b, np.arange(len(best), 0, -1)
         rank = np.zeros(len(s) + 1, np.int32)  # of the pair that begins one place before
-        rank[1:-1] = np.where(usable & (partner[s[:-1]] == s[1:]), weight[s[:-1]], 0)
-        at = np.flatnonzero((rank[1:-1] > 0) & (rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))
+        spot = place[counted & often]
+        spot = spot[partner[s[spot]] == s[spot + 1]]
+        rank[spot + 1] = weight[s[spot]]
+        at = spot[(rank[spot + 1] > rank[spot]) & (rank[spot + 1] >= rank[spot + 2])]
         pays = np.bincount(s[at], minlength=limit)[a] >= least  # always true of the most frequent pair
         a, b = a[pays], b[pays]
         new[a] = first + len(rules) + np.arange(len(a))
@@ -152,7 +160,12 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
         s[at] = new[s[at]]
         keep = np.ones(len(s), bool)
         keep[at + 1] = False
-        s = s[keep]
+        usable[place] = often
+        s, usable = s[keep], np.append(usable, False)[keep][:-1]
+        made = np.flatnonzero(s >= first + len(rules))
+        usable[made] = s[made + 1] != close
+        made = made[made > 0]
+        usable[made - 1] = (s[made - 1] != close) & (s[made] != close)
         size[first + len(rules):first + len(rules) + len(a)] = size[a] + size[b]
         rules += list(zip(a.tolist(), b.tolist()))
     lengths = size[first:first + len(rules)]
