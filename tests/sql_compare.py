@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ["image_scan", "object_listing", "local_files", "transfer_log", "digit_samples",
-          "embeddings"]
+          "embeddings", "documents"]
 
 
 def _norm(v):
