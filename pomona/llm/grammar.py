@@ -110,9 +110,8 @@ class Shard:
 def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabulary: int, unnamed: int = 0) -> Shard:
     """Build the grammar of one shard; each text ends with the same id, its end. The last ``unnamed`` texts have no doc_id.
 
-    Each round counts all neighbouring pairs, gives every symbol at most one rule
-    as a left partner, its most frequent pair, and replaces all occurrences that
-    don't overlap a more frequent one. Rounds go on until no pair saves more than
+    Each round counts all neighbouring pairs, gives the most frequent ones a rule each
+    and replaces all occurrences that don't overlap a more frequent one. Rounds go on until no pair saves more than
     its rule takes or all symbols are in use. Rules never cross the end of a text.
     """
     close = vocabulary  # texts end with a symbol of their own
@@ -121,56 +120,63 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, vocabula
     kind, pair_kind, bits = (np.uint16, np.uint32, 16) if limit == 1 << 16 else (np.uint32, np.uint64, 32)
     s, end = ids.astype(kind), int(ids[offsets[1] - 1])
     s[offsets[1:] - 1] = close
-    rules, lengths, size = [], [], np.concatenate([np.ones(first, np.int64), np.zeros(limit - first, np.int64)])
-    least = RULE_BYTES // s.itemsize + 1
-    usable = (s[:-1] != close) & (s[1:] != close)  # a rare pair stays rare, so only pairs of new symbols are added again
+    n = len(s)
+    s = np.append(s, kind(close))
+    # replaced pairs leave holes, so later rounds only visit the pairs that may still be frequent
+    following, previous, hole = np.arange(1, n + 2), np.arange(-1, n), np.zeros(n + 1, bool)
+    rules, size = [], np.concatenate([np.ones(first, np.int64), np.zeros(limit - first, np.int64)])
+    least, rank = RULE_BYTES // s.itemsize + 1, np.zeros(n + 1, np.int32)
+    place = np.flatnonzero((s[:-1] != close) & (s[1:] != close))
     while len(rules) < limit - first:
         room = min((limit - first) // SHARE, limit - first - len(rules))
-        place = np.flatnonzero(usable)
-        code = (s[place].astype(pair_kind) << pair_kind(bits)) | s[place + 1]
-        twin = place[s[place] == s[place + 1]]  # in a run of one symbol every other pair counts
-        run = np.maximum.accumulate(np.where(np.diff(twin, prepend=-2) != 1, twin, 0))
-        usable[twin[(twin - run) % 2 == 1]] = False
-        counted = usable[place]
+        left, right = s.take(place), s.take(following.take(place))
+        code, counted = (left.astype(pair_kind) << pair_kind(bits)) | right, np.ones(len(place), bool)
+        twin = np.flatnonzero(left == right)  # in a run of one symbol every other pair counts
+        if len(twin):
+            number = np.arange(len(twin))
+            begins = np.append(True, previous[place[twin[1:]]] != place[twin[:-1]])
+            counted[twin[(number - np.maximum.accumulate(np.where(begins, number, 0))) % 2 == 1]] = False
         pairs = np.sort(code[counted])
         begin = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
         count = np.diff(begin, append=len(pairs))
         often = count >= least
         pair, count = pairs[begin[often]], count[often]
-        slot, seen = pair_kind(2 * bits - 20), np.zeros(1 << 20, bool)
-        seen[(pair * pair_kind(0x9E3779B1)) >> slot] = True
-        often = seen[(code * pair_kind(0x9E3779B1)) >> slot]
-        order = np.lexsort((pair, -count))
-        left = (pair >> pair_kind(bits)).astype(np.int64)[order]
-        best = order[np.sort(np.unique(left, return_index=True)[1])][:room]  # one pair per left symbol
+        best = np.lexsort((pair, -count))[:room][::-1]
         if not len(best):
             break
-        a, b = (pair[best] >> pair_kind(bits)).astype(np.int64), (pair[best] & pair_kind((1 << bits) - 1)).astype(np.int64)
-        partner, weight, new = np.full(limit, close, kind), np.zeros(limit, np.int32), np.zeros(limit, kind)
-        partner[a], weight[a] = b, np.arange(len(best), 0, -1)
-        rank = np.zeros(len(s) + 1, np.int32)  # of the pair that begins one place before
-        spot = place[counted & often]
-        spot = spot[partner[s[spot]] == s[spot + 1]]
-        rank[spot + 1] = weight[s[spot]]
-        at = spot[(rank[spot + 1] > rank[spot]) & (rank[spot + 1] >= rank[spot + 2])]
-        pays = np.bincount(s[at], minlength=limit)[a] >= least  # always true of the most frequent pair
-        a, b = a[pays], b[pays]
-        new[a] = first + len(rules) + np.arange(len(a))
-        at = at[new[s[at]] > 0]
-        s[at] = new[s[at]]
-        keep = np.ones(len(s), bool)
-        keep[at + 1] = False
-        usable[place] = often
-        s, usable = s[keep], np.append(usable, False)[keep][:-1]
-        made = np.flatnonzero(s >= first + len(rules))
-        usable[made] = s[made + 1] != close
-        made = made[made > 0]
-        usable[made - 1] = (s[made - 1] != close) & (s[made] != close)
+        # which pair a code is, by a hash: -1 for one that is frequent but not among the best, 0 for one that stays rare
+        slot, known, picked = pair_kind(2 * bits - 20), np.zeros(1 << 20, np.int32), np.append(pair[:1], pair[best])
+        known[(pair * pair_kind(0x9E3779B1)) >> slot] = -1
+        known[(picked[1:] * pair_kind(0x9E3779B1)) >> slot] = np.arange(1, len(picked))  # the most frequent come last and win
+        weight = known.take((code * pair_kind(0x9E3779B1)) >> slot)
+        spot = np.flatnonzero(weight > 0)
+        spot = spot[counted[spot] & (picked[weight[spot]] == code[spot])]
+        often, weight, spot = weight != 0, weight[spot], place[spot]
+        rank[spot] = weight
+        wins = (weight > rank[previous[spot]]) & (weight >= rank[following[spot]])
+        rank[spot] = 0
+        at, weight = spot[wins], weight[wins]
+        pays = np.flatnonzero(np.bincount(weight, minlength=len(picked)) >= least)[::-1]  # always the most frequent pair
+        new = np.zeros(len(picked), kind)
+        new[pays] = first + len(rules) + np.arange(len(pays))
+        a, b = (picked[pays] >> pair_kind(bits)).astype(np.int64), (picked[pays] & pair_kind((1 << bits) - 1)).astype(np.int64)
+        used = new[weight] > 0
+        at, weight = at[used], weight[used]
+        gone = following[at]
+        s[at], hole[gone] = new[weight], True
+        following[at] = following[gone]
+        previous[following[at]] = at
+        before = previous[at]
+        changed = np.concatenate([at, before[(before >= 0) & (before != np.append(-1, at[:-1]))]])
+        place, hole[changed] = place[often], True  # for now, to take them out
+        place, hole[changed] = place[~hole.take(place)], False
+        changed = changed[(s[changed] != close) & (s[following[changed]] != close)]
+        place = np.sort(np.concatenate([place, changed]), kind="stable")
         size[first + len(rules):first + len(rules) + len(a)] = size[a] + size[b]
         rules += list(zip(a.tolist(), b.tolist()))
-    lengths = size[first:first + len(rules)]
+    s = s[:-1][~hole[:-1]]
     ends = np.flatnonzero(s == close) + 1
-    return Shard(doc_ids, s, np.array(rules, np.uint32).reshape(-1, 2), first, end, lengths,
+    return Shard(doc_ids, s, np.array(rules, np.uint32).reshape(-1, 2), first, end, size[first:first + len(rules)],
                  np.concatenate([[0], ends]), offsets, unnamed)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -10,49 +11,92 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pomona.llm.words import SPACE_SEPARATED, WordIndex, split_words, utf8
+from pomona.llm.words import SPACE_SEPARATED, WordIndex, Words, split_words, utf8
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _AT_ONCE = 1000
 _CASED = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
+_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+_LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+
+
+def _without_stops(words: Words) -> Words:
+    """Make a mark that ends a word of letters a word of its own, so that both are known sooner."""
+    data = np.frombuffer(words.data, np.uint8)
+    stopped = (words.ends - words.starts > 1) & _STOPS[data[words.ends - 1]] & _LETTERS[data[words.ends - 2]]
+    after = np.concatenate([[0], np.cumsum(stopped)])
+    word = np.repeat(np.arange(len(stopped)), 1 + stopped)
+    stop = np.flatnonzero(stopped) + after[1:][stopped]  # where the marks stand now
+    starts, ends = words.starts[word], words.ends[word]
+    starts[stop] = ends[stop] - 1
+    ends[stop - 1] -= 1
+    return Words(words.data, words.offsets + after[words.offsets], starts, ends)
 
 
 class TextEncoder:
     """Encodes columns of texts.
 
-    ``by_word`` suits tokenizers that ignore white space and case: each distinct
-    word is then encoded once and its ids are kept, at most ``CACHED_WORDS`` of
-    them at a time, which gives the same ids several times faster.
+    ``by_word`` suits tokenizers that ignore white space and case and part letters from
+    punctuation: each distinct word is then encoded once and its ids are kept, at most
+    ``CACHED_WORDS`` of them at a time, which gives the same ids several times faster. When they are
+    too many, those go that were not met again.
+
+    The strings of special tokens in a text give those tokens, or with ``plain_specials`` ordinary ones.
     """
 
-    def __init__(self, tokenizer: str, by_word: bool):
+    def __init__(self, tokenizer: str, by_word: bool, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_specials
         self.by_word = by_word
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index = WordIndex(np.zeros(0, np.uint64), CACHED_WORDS)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = None
+        if suffix:
+            self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._keep(np.zeros(0, np.int64))
+
+    def _keep(self, kept: np.ndarray) -> None:
+        """Forget all words but these."""
+        keys = self.index.keys[kept] if len(kept) else np.zeros(0, np.uint64)
+        ids, sizes = (self._ids_of(kept), self.length[kept]) if len(kept) else (np.zeros(0, np.int32), np.zeros(0, np.int32))
+        self.index = WordIndex(keys, CACHED_WORDS)
         self.start, self.length = np.zeros(CACHED_WORDS, np.int32), np.zeros(CACHED_WORDS, np.int32)
-        self.ids, self.used = np.zeros(6 * CACHED_WORDS, np.int32), 0
+        self.start[:len(kept)], self.length[:len(kept)] = np.cumsum(sizes) - sizes, sizes
+        self.ids, self.used = np.zeros(max(4 * CACHED_WORDS, 2 * len(ids)), np.int32), len(ids)
+        self.ids[:len(ids)] = ids
+        self.again = np.zeros(CACHED_WORDS, bool)
+
+    def _ids_of(self, place: np.ndarray) -> np.ndarray:
+        size = self.length[place]
+        before = np.cumsum(size, dtype=np.int64) - size
+        return self.ids[np.repeat(self.start[place] - before, size) + np.arange(int(size.sum()))]
+
+    def _encode(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has; ``plain`` words have nothing but letters."""
+        if plain and self.closes is not None:  # each ends with its only token that closes a word, so they need no call each
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(self.closes[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(each), np.int32), np.array(list(map(len, each)), np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        sizes, parts = [], []
-        for at in range(0, len(words), _AT_ONCE):  # a few at a time: their encodings are large objects
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words[at:at + _AT_ONCE], add_special_tokens=False)]
-            sizes += map(len, ids)
-            parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
-        size = np.array(sizes, np.int32)
-        total = int(size.sum())
-        if self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(total, len(self.ids) // 2), np.int32)])
-        at = self.index.size
-        self.start[at:at + len(size)] = self.used + np.cumsum(size) - size
-        self.length[at:at + len(size)] = size
-        self.ids[self.used:self.used + total] = np.concatenate(parts)
-        self.used += total
-        self.index.add(hashes)
+        plain = np.array([_PLAIN.fullmatch(w) is not None for w in words])
+        order = np.argsort(~plain, kind="stable")
+        cuts = sorted({*range(0, len(words), _AT_ONCE), int(plain.sum()), len(words)})
+        for a, b in zip(cuts, cuts[1:]):  # a few at a time: their encodings are large objects
+            ids, size = self._encode([words[i] for i in order[a:b]], bool(plain[order[a]]))
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids) // 2), np.int32)])
+            at = self.index.size + a
+            self.start[at:at + len(size)] = self.used + np.cumsum(size) - size
+            self.length[at:at + len(size)] = size
+            self.ids[self.used:self.used + len(ids)] = ids
+            self.used += len(ids)
+        self.index.add(hashes[order])
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end`` after each text, and each text's offset (one more than texts)."""
@@ -62,32 +106,37 @@ class TextEncoder:
             return (np.fromiter((i for e in each for i in (*e.ids, end)), np.uint32, int(size.sum())),
                     np.concatenate([[0], np.cumsum(size)]))
         raw = utf8(texts)[0].tobytes()
-        # combining marks (first byte CC or CD) may join with a capital differently than with a small letter
-        words = split_words(texts, _CASED if b"\xcc" in raw or b"\xcd" in raw else SPACE_SEPARATED)
+        # combining marks (first byte CC or CD) may join with a capital differently than with a small letter,
+        # and special tokens are told apart by case
+        cased = b"\xcc" in raw or b"\xcd" in raw or b"<|" in raw
+        words = split_words(texts, _CASED if cased else SPACE_SEPARATED)
+        if not cased:
+            words = _without_stops(words)
         place = self.index.find(words.hashes)
+        self.again[place[place >= 0]] = True
         new, first = np.unique(words.hashes[place < 0], return_index=True)
         if len(new):
             if self.index.size + len(new) > CACHED_WORDS:
-                self._forget()
-                new, first = np.unique(words.hashes, return_index=True)
-                if len(new) > CACHED_WORDS:
+                self._keep(np.flatnonzero(self.again) if 2 * self.again.sum() < CACHED_WORDS else np.zeros(0, np.int64))
+                place = self.index.find(words.hashes)
+                new, first = np.unique(words.hashes[place < 0], return_index=True)
+                if self.index.size + len(new) > CACHED_WORDS:
                     half = len(texts) // 2
                     if not half:
-                        return TextEncoder(self.tokenizer.to_str(), False).encode(texts, end)
+                        return TextEncoder(self.tokenizer.to_str(), False, self.tokenizer.encode_special_tokens).encode(texts, end)
                     a, b = self.encode(texts[:half], end), self.encode(texts[half:], end)
                     return np.concatenate([a[0], b[0]]), np.concatenate([a[1], a[1][-1] + b[1][1:]])
-            else:
-                first = np.flatnonzero(place < 0)[first]
+            first = np.flatnonzero(place < 0)[first]
             self._learn(new, [words.data[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])])
             place = self.index.find(words.hashes)
-        size, counts = self.length[place], words.counts
+        size, counts = self.length[place], np.diff(words.offsets)
         before = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
         offsets = before[words.offsets] + np.arange(len(counts) + 1)
         out = np.empty(int(offsets[-1]), np.uint32)
         body = np.ones(len(out), bool)
         body[offsets[1:] - 1] = False
         out[offsets[1:] - 1] = end
-        out[body] = self.ids[np.repeat(self.start[place] - before[:-1], size) + np.arange(before[-1])]
+        out[body] = self._ids_of(place)
         return out, offsets
 
 

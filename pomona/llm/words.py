@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,10 @@ class Words:
 
     def __init__(self, data: bytes, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self.data, self.offsets, self.starts, self.ends = data, offsets, starts, ends
-        self.hashes = _hash_spans(data, starts, ends)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _hash_spans(self.data, self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
