@@ -16,6 +16,7 @@ epoch inside the same job, so validation costs no extra pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,12 +72,12 @@ def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs:
             flat = np.concatenate([w * n, v * n, [n, v_loss, v_correct, len(val)]])
             total = flat if total is None else total + flat
         ids = np.arange(0, total.size, chunk)
-        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // chunk, "values": [total[i:i + chunk] for i in ids]})
+        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // chunk, "values": [total[i:i + chunk].tobytes() for i in ids]})
 
     return run
 
 
-_SUMS = "part long, chunk long, values array<double>"
+_SUMS = "part long, chunk long, values binary"  # doubles, as NumPy stores them
 
 # Sums are added this many at a time, in order of their task, so equal runs give
 # equal weights and the driver never receives more than this many copies.
@@ -86,26 +87,31 @@ SUM_FAN_IN = 16
 def _add_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     total = None
     for values in pdf.sort_values("part")["values"]:
-        total = np.asarray(values) if total is None else total + np.asarray(values)
+        total = np.frombuffer(values) if total is None else total + np.frombuffer(values)
     return pd.DataFrame({"part": [pdf["part"].iloc[0] // SUM_FAN_IN], "chunk": [pdf["chunk"].iloc[0]],
-                         "values": [total]})
+                         "values": [total.tobytes()]})
 
 
-def _sum_chunks(parts: DataFrame, n_parts: int) -> np.ndarray:
-    while n_parts > SUM_FAN_IN:
+def _sum_chunks(parts: DataFrame, n_parts: int, most: int = SUM_FAN_IN) -> np.ndarray:
+    """Sum the copies of all tasks; at most ``most`` of them reach the driver."""
+    while n_parts > most:
         parts = (parts.groupBy("chunk", F.floor(F.col("part") / SUM_FAN_IN).alias("_group"))
                  .applyInPandas(_add_in_order, _SUMS))
         n_parts = -(-n_parts // SUM_FAN_IN)
     out: dict[int, np.ndarray] = {}
     for r in sorted(parts.collect(), key=lambda r: (r["chunk"], r["part"])):
-        v = np.asarray(r["values"])
+        v = np.frombuffer(r["values"])
         out[r["chunk"]] = out[r["chunk"]] + v if r["chunk"] in out else v
     return np.concatenate([out[c] for c in sorted(out)])
 
 
 def shard_count(rows: int, rows_per_shard: int) -> int:
-    """About ``rows_per_shard`` rows per shard, at least one shard, whatever the cluster."""
-    return int(max(1, rows // rows_per_shard))
+    """About ``rows_per_shard`` rows per shard, at least one shard, whatever the cluster.
+
+    Each shard sends a copy of the weights, so beyond ``rows_per_shard`` squared rows
+    shards and their number grow alike.
+    """
+    return int(max(1, rows // max(rows_per_shard, math.isqrt(rows))))
 
 
 def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
@@ -152,6 +158,76 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
     return w, history
 
 
+def fold_of(key: str, folds: int, seed: int = 42) -> F.Column:
+    """A fold from 0 for each key, the same for every run and partitioning."""
+    return F.floor(key_fraction(key, seed + 1) * folds).cast("int")
+
+
+def cross_validate(rows: DataFrame, specs: list[mlp.MlpSpec], n_shards: int, folds: int = 3, key: str = "key",
+                   features: str = "features", label: str = "label") -> list[tuple[int, int]]:
+    """Samples predicted and predicted rightly for every spec, each fold by a network trained on the others.
+
+    All networks train side by side: a pass is one job in which every shard trains a copy
+    of each. The specs share their layers and number of epochs.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if rows.isEmpty():
+        return [(0, 0)] * len(specs)
+    size, models = specs[0].size, [(spec, fold) for spec in specs for fold in range(folds)]
+    data = (rows.select(F.col(key).alias("key"), F.col(features).cast("array<double>").alias("features"),
+                        F.col(label).cast("int").alias("label"), fold_of(key, folds).alias("fold"))
+            .withColumn("shard", F.pmod(F.xxhash64(F.lit(specs[0].seed), "key"), F.lit(n_shards)).cast("int"))
+            .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
+
+    def train(state, epoch: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            frames, total = [b for b in batches if len(b)], 0
+            if not frames:
+                return
+            for shard, part in pd.concat(frames).groupby("shard"):
+                part, found = part.sort_values("key", kind="stable"), []
+                x, y, fold = np.stack(part["features"].to_numpy()), part["label"].to_numpy(np.int64), part["fold"].to_numpy()
+                for (spec, left_out), (w, v) in zip(models, state.value):
+                    use = fold != left_out
+                    n = int(use.sum())
+                    if n:
+                        rng = np.random.default_rng([spec.seed, epoch, int(shard)])
+                        w, v, _ = mlp.train_epoch(w, v, spec, x[use], y[use], rng, epoch * -(-n // spec.batch_size))
+                    found += [w * n, v * n, [n]]
+                total = total + np.concatenate(found)
+            ids = np.arange(0, total.size, _CHUNK)
+            yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // _CHUNK,
+                                "values": [total[i:i + _CHUNK].tobytes() for i in ids]})
+        return run
+
+    def count(state):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i, ((spec, fold), (w, _)) in enumerate(zip(models, state.value)):
+                    part = batch[batch["fold"] == fold]
+                    if len(part):
+                        right = mlp.loss_and_accuracy(w, spec, np.stack(part["features"].to_numpy()), part["label"].to_numpy())[1]
+                        yield pd.DataFrame({"spec": [i // folds], "samples": [len(part)], "right": [right]})
+        return run
+
+    state = [(mlp.init_weights(spec), np.zeros(size)) for spec, _ in models]
+    try:
+        for epoch in range(specs[0].epochs):
+            shared = spark.sparkContext.broadcast(state)
+            total = _sum_chunks(data.mapInPandas(train(shared, epoch), _SUMS), n_shards, max(2, SUM_FAN_IN // len(models)))
+            shared.unpersist()
+            state = [(t[:size] / t[-1], t[size:-1] / t[-1]) if t[-1] else old
+                     for t, old in zip(total.reshape(len(models), 2 * size + 1), state)]
+        shared = spark.sparkContext.broadcast(state)
+        counts = data.mapInPandas(count(shared), "spec int, samples bigint, right bigint").groupBy("spec").agg(
+            F.sum("samples").alias("samples"), F.sum("right").alias("right")).collect()
+    finally:
+        data.unpersist()
+    found = {r["spec"]: (r["samples"], r["right"]) for r in counts}
+    return [found.get(i, (0, 0)) for i in range(len(specs))]
+
+
 def predict_probabilities(df: DataFrame, weights: np.ndarray, spec: mlp.MlpSpec,
                           features: str = "features", output: str = "probabilities") -> DataFrame:
     """Add the network's class probabilities (array<double>) for each row's features."""

@@ -50,6 +50,13 @@ class PcaFit:
         return spark.createDataFrame(rows, schema)
 
 
+def stored_fit(spark, path: str) -> PcaFit:
+    """The components that ``fit.to_frame(spark).write.parquet(path)`` stored; one row each."""
+    rows = sorted(spark.read.parquet(path).collect())
+    return PcaFit(np.array([r["loadings"] for r in rows]), np.array([r["variance"] for r in rows]),
+                  np.array([r["explained_ratio"] for r in rows]))
+
+
 def sign_rule(components: np.ndarray) -> np.ndarray:
     """+1/-1 per row so that each row's largest-magnitude loading becomes positive."""
     idx = np.argmax(np.abs(components), axis=1)
@@ -67,6 +74,8 @@ def fit_pca(df: DataFrame, column: str, k: int = 2) -> PcaFit | None:
     Pass each sample once (one row per key); the covariance uses divisor n - 1.
     """
     vectors = _as_vectors(df.where(F.col(column).isNotNull()), column)
+    if vectors.isEmpty():
+        return None
     stats = vectors.select(Summarizer.metrics("count", "variance").summary(F.col("_v")).alias("s"))
     row = stats.select("s.count", "s.variance").first()
     if row is None or row["count"] is None or row["count"] < 2:
@@ -98,7 +107,8 @@ def project(df: DataFrame, column: str, fit: PcaFit, output: str = "projection")
         idx = [i for i, v in enumerate(vectors) if v is not None]
         if idx:
             x = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in idx])
-            for i, row in zip(idx, x @ comps.T):
+            # summed row by row: a matrix product's last bits depend on the rows beside it
+            for i, row in zip(idx, np.stack([(x * c).sum(axis=1) for c in comps], axis=1)):
                 out[i] = row
         return pd.Series(out, dtype=object)
 

@@ -177,21 +177,17 @@ SELECT label, max(n) AS samples, list(a ORDER BY i) AS mean_image FROM m GROUP B
 """
 
 
-def nearest_centroid(df: DataFrame) -> DataFrame:
-    """(sample_id, label, prediction, distance) for test samples, nearest class mean wins.
+def nearest_class_mean(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the class of the nearest mean of ``train`` (``prediction``) and its ``distance``; ties go to the smaller class.
 
     The class means (one 784-vector per class) are the only thing collected;
     distances are computed per Arrow batch with NumPy.
     """
-    feats = complete(df).select("sample_id", "label", "split",
-                                unit_doubles("pixels", PIXELS).alias("x"))
-    cents = (feats.where(F.col("split") == "train")
-             .select("label", array_to_vector("x").alias("v"))
+    cents = (complete(train).select("label", array_to_vector(unit_doubles("pixels", PIXELS)).alias("v"))
              .groupBy("label").agg(Summarizer.mean(F.col("v")).alias("m")).collect())
     classes = np.array(sorted(r["label"] for r in cents))
     by_label = {r["label"]: r["m"].toArray() for r in cents}
-    centroids = np.stack([by_label[c] for c in classes])
-    bc = df.sparkSession.sparkContext.broadcast((classes, centroids))
+    bc = train.sparkSession.sparkContext.broadcast((classes, np.array([by_label[c] for c in classes])))
     out_type = T.StructType([T.StructField("prediction", T.IntegerType()),
                              T.StructField("distance", T.DoubleType())])
 
@@ -205,9 +201,14 @@ def nearest_centroid(df: DataFrame) -> DataFrame:
         dist = np.sqrt(d2[np.arange(len(x)), best])
         return pd.DataFrame({"prediction": cls[best].astype(np.int32), "distance": dist})
 
-    test = feats.where(F.col("split") == "test")
-    return test.select("sample_id", "label", nearest("x").alias("n")).select(
-        "sample_id", "label", "n.prediction", "n.distance")
+    return complete(rows).withColumn("n", nearest(unit_doubles("pixels", PIXELS))).select(
+        *rows.columns, "n.prediction", "n.distance")
+
+
+def nearest_centroid(df: DataFrame) -> DataFrame:
+    """(sample_id, label, prediction, distance) for test samples, nearest class mean wins."""
+    return nearest_class_mean(df.where("split = 'train'"), df.where("split = 'test'")).select(
+        "sample_id", "label", "prediction", "distance")
 
 
 def nearest_centroid_digits_job(spark, data_dir: str) -> DataFrame:

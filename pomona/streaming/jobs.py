@@ -17,16 +17,20 @@ which suits scheduled runs; without it the query keeps running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.functions.paths import label as label_expr
+from pomona.functions.paths import label as label_expr, split_of
+from pomona.operators.pca import fit_pca, project, stored_fit
+from pomona.plans.class_features import mean_colours, one_per_origin
 from pomona.plans.image_reports import invalid_reason
 from pomona.plans.transfers import utc_hour
+from pomona.session import scratch_path
+from pomona.tables import image_rows
 
 IMAGE_SCAN_SCHEMA = T.StructType([T.StructField("image", T.StructType([
     T.StructField("origin", T.StringType()), T.StructField("height", T.IntegerType()),
@@ -118,6 +122,44 @@ def count_classes(spark: SparkSession, landing: str, table: str, checkpoint: str
     return _run(counts, _batch_writer(table), checkpoint, "update", available_now)
 
 
+def project_arrivals(spark: SparkSession, landing: str, components: str, table: str, checkpoint: str,
+                     features: Callable[[DataFrame], DataFrame] = mean_colours, available_now: bool = True,
+                     max_files_per_trigger: int = FILES_PER_BATCH):
+    """Place each newly arrived image on the stored principal components, once per origin.
+
+    ``components`` is the Parquet table of an earlier fit (see ``PcaFit.to_frame``); nothing is
+    fitted here, so images placed before never move. ``features`` turns image rows into the
+    (origin, label, features) that the components were fitted on.
+    """
+    fit = stored_fit(spark, components)
+    images = _source(spark, landing, IMAGE_SCAN_SCHEMA, max_files_per_trigger).select("image.*")
+    points = project(features(images).dropDuplicates(["origin"]), "features", fit, "point")
+    rows = points.select("origin", "label", *[F.col("point")[i].alias(f"feature{i + 1}") for i in range(fit.k)])
+    return _run(rows, _batch_writer(table), checkpoint, "append", available_now)
+
+
+def projected_images(spark: SparkSession, table: str) -> DataFrame:
+    """The points written by :func:`project_arrivals`."""
+    return spark.read.parquet(table).drop("batch_id")
+
+
+def project_new_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the mean colours of the training images once, then stream the test images onto the stored components.
+
+    Without two training images there is nothing to project on, so there are no points.
+    """
+    existing = mean_colours(image_rows(spark, data_dir).where(split_of("origin") == "Training"))
+    fit = fit_pca(one_per_origin(existing), "features", 2)
+    if fit is None:
+        return spark.createDataFrame([], "origin string, label string, feature1 double, feature2 double")
+    components, table = scratch_path(spark, "components"), scratch_path(spark, "projected-images")
+    fit.to_frame(spark).write.parquet(components)
+    # a pattern, since the table may be a single file and a stream takes only folders or patterns
+    project_arrivals(spark, f"{data_dir}/image_scan.parquet*", components, table, scratch_path(spark, "projection-checkpoint"),
+                     lambda images: mean_colours(images.where(split_of("origin") == "Test")))
+    return projected_images(spark, table)
+
+
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a table of per-batch updates."""
     t = spark.read.parquet(table)

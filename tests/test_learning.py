@@ -69,9 +69,9 @@ def test_transfer_learning_head(spark, sf01):
 
 
 def test_shards_and_sums_do_not_depend_on_the_cluster(spark):
-    assert learning.shard_count(100_000, 256) == 390
-    parts = spark.createDataFrame([(p, c, [0.1 * p, 1.0 / (p + c + 1)]) for p in range(40) for c in range(2)],
-                                  "part long, chunk long, values array<double>")
+    assert [learning.shard_count(n, 256) for n in (10, 10_000, 100_000, 10**10)] == [1, 39, 316, 100_000]
+    parts = spark.createDataFrame([(p, c, bytearray(np.array([0.1 * p, 1.0 / (p + c + 1)]).tobytes())) for p in range(40) for c in range(2)],
+                                  learning._SUMS)
     sums = [learning._sum_chunks(parts.repartition(n), 40) for n in (1, 3, 8)]
     assert all((s == sums[0]).all() for s in sums)
     np.testing.assert_allclose(sums[0][0], 0.1 * 780)

@@ -4,9 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from pomona.functions.paths import split_of
+from pomona.operators.pca import fit_pca
 from pomona.plans import image_reports, transfers
+from pomona.plans.class_features import mean_colours, one_per_origin
 from pomona.streaming import jobs
-from pomona.tables import load_table
+from pomona.tables import image_rows, load_table
 
 
 def _land_in_pieces(spark, data_dir, table, landing, pieces=4):
@@ -96,3 +99,23 @@ def test_the_callers_state_store_setting_is_kept(spark, tmp_path):
     spark.createDataFrame([], jobs.TRANSFER_LOG_SCHEMA).write.parquet(landing)
     jobs.monitor_transfers(spark, landing, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
     assert spark.conf.get(key) == before
+
+
+def test_new_images_are_placed_once_on_stored_components(spark, sf001, tmp_dir):
+    want = {r.origin: tuple(r) for r in jobs.project_new_images_job(spark, sf001).collect()}
+    existing = mean_colours(image_rows(spark, sf001).where(split_of("origin") == "Training"))
+    components = os.path.join(tmp_dir, "components")
+    fit_pca(one_per_origin(existing), "features", 2).to_frame(spark).write.parquet(components)
+
+    landing = os.path.join(tmp_dir, "landing")
+    land, n = _land_in_pieces(spark, sf001, "image_scan", landing, pieces=5)
+    table, cp = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "cp")
+    for start, stop in ((0, 1), (1, 4), (4, n)):
+        land(start, stop)
+        if stop == n:  # a file that lands again under another name
+            os.link(os.path.join(landing, "0000.parquet"), os.path.join(landing, "again.parquet"))
+        jobs.project_arrivals(spark, landing, components, table, cp,
+                              lambda images: mean_colours(images.where(split_of("origin") == "Test")))
+    got = jobs.projected_images(spark, table).collect()
+    assert len(got) == len(want) > 10
+    assert {r.origin: tuple(r) for r in got} == want
