@@ -7,8 +7,9 @@ eigen-solver, so each component is signed to make its largest-magnitude
 loading positive. Projections are the plain dot products ``x . pc`` with no
 centring, as MLlib computes them.
 
-For vectors too wide for a d x d covariance, :func:`fit_randomized_pca` runs a
-randomised subspace iteration whose per-pass aggregate is d x (k + p).
+For vectors too wide for a d x d covariance (more than ``WIDEST_EXACT`` values, as the
+feature maps of real networks), :func:`fit_randomized_pca` runs a randomised
+subspace iteration whose per-pass aggregate is d x (k + p).
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import types as T
 from pomona.session import ship_package
 
 
+WIDEST_EXACT = 8192  # a covariance of 512 MB on the driver
+
+
 @dataclass
 class PcaFit:
     """Fitted components (k x d, rows unit length), their variances and ratios."""
@@ -72,6 +76,7 @@ def fit_pca(df: DataFrame, column: str, k: int = 2) -> PcaFit | None:
     """Fit k principal components of an array column; None for fewer than two rows.
 
     Pass each sample once (one row per key); the covariance uses divisor n - 1.
+    Vectors wider than ``WIDEST_EXACT`` are fitted by :func:`fit_randomized_pca`.
     """
     vectors = _as_vectors(df.where(F.col(column).isNotNull()), column)
     if vectors.isEmpty():
@@ -80,6 +85,8 @@ def fit_pca(df: DataFrame, column: str, k: int = 2) -> PcaFit | None:
     row = stats.select("s.count", "s.variance").first()
     if row is None or row["count"] is None or row["count"] < 2:
         return None
+    if row["variance"].size > WIDEST_EXACT:
+        return fit_randomized_pca(df, column, k)
     trace = float(np.sum(row["variance"].toArray()))
     model = PCA(k=k, inputCol="_v", outputCol="_p").fit(vectors)
     pc = model.pc.toArray().T  # k x d
@@ -140,8 +147,10 @@ def fit_randomized_pca(df: DataFrame, column: str, k: int = 50, oversample: int
     """Leading k components of very wide vectors by randomised subspace iteration.
 
     Each pass aggregates ``C Q`` (C the sample covariance, Q a d x (k+p) basis)
-    across partitions in fixed-size chunks, so no d x d matrix is ever formed;
-    the driver only orthonormalises the d x (k+p) block. A final Rayleigh-Ritz
+    in fixed-size chunks, so no d x d matrix is ever formed. A task reads many input
+    partitions and adds up their products before it sends one block, so at most one
+    per core is shuffled however large the table, each chunk to a task of its own;
+    the driver only orthonormalises the summed d x (k+p) block. A final Rayleigh-Ritz
     step on the subspace gives the components and their variances.
     """
     spark = df.sparkSession
@@ -165,7 +174,7 @@ def fit_randomized_pca(df: DataFrame, column: str, k: int = 50, oversample: int
 
     def covariance_times(basis: np.ndarray) -> np.ndarray:
         bc_q = spark.sparkContext.broadcast(basis)
-        parts = vectors.mapInPandas(_partial_products(bc_q, bc_mean, dim, chunk), schema)
+        parts = vectors.coalesce(spark.sparkContext.defaultParallelism).mapInPandas(_partial_products(bc_q, bc_mean, dim, chunk), schema)
         summed = (parts.select("chunk", array_to_vector("values").alias("v"))
                   .groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("v"))
                   .orderBy("chunk").collect())

@@ -21,6 +21,16 @@ def test_pca_needs_two_rows(spark):
     assert fit_pca(df, "v", 1) is None
 
 
+def test_feature_maps_of_a_real_network_fit(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(30, 4)) * [9, 5, 3, 1] @ rng.normal(size=(4, 100_352)) / 100
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "v array<float>").repartition(20)
+    fit = fit_pca(df, "v", 3)
+    _, sizes, basis = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    assert np.allclose(fit.variances, sizes[:3] ** 2 / 29, rtol=1e-4)
+    assert np.allclose(np.abs((fit.components * basis[:3]).sum(axis=1)), 1, atol=1e-5)
+
+
 def test_randomized_pca_matches_exact(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 5)) @ rng.normal(size=(5, 40)) + 0.01 * rng.normal(size=(300, 40))
