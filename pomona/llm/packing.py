@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.llm.tokens import encoder, read_tokenizer
-from pomona.llm.words import return_memory, text_slices
+from pomona.llm.words import text_slices
 from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 CAPACITY = 2048
@@ -145,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
                 [part.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                  pa.array([bytes(view[4 * a:4 * (a + n)]) for a, n in zip(at.tolist(), length.tolist())], pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"])
-        return_memory()
+        source.rest()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pomona.llm.words import SPACE_SEPARATED, WordIndex, Words, split_words, utf8
+from pomona.llm.words import SPACE_SEPARATED, WordIndex, Words, return_memory, split_words, utf8
 
 CACHED_WORDS = 500_000
 _AT_ONCE = 1000
@@ -47,9 +47,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str, by_word: bool, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = plain_specials
-        self.by_word = by_word
+        self.by_word, self.plain_specials, self._text, self._loaded = by_word, plain_specials, tokenizer, None
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.closes = None
         if suffix:
@@ -57,6 +55,18 @@ class TextEncoder:
             self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._keep(np.zeros(0, np.int64))
 
+    @property
+    def tokenizer(self) -> Tokenizer:
+        if self._loaded is None:
+            self._loaded = Tokenizer.from_str(self._text)
+            self._loaded.encode_special_tokens = self.plain_specials
+        return self._loaded
+
+    def rest(self) -> None:
+        """Give up the tokenizer until the next new word; the known ones stay. For workers that may lie idle."""
+        self._loaded = None
+        return_memory()
+
     def _keep(self, kept: np.ndarray) -> None:
         """Forget all words but these."""
         keys = self.index.keys[kept] if len(kept) else np.zeros(0, np.uint64)
@@ -123,7 +133,7 @@ class TextEncoder:
                 if self.index.size + len(new) > CACHED_WORDS:
                     half = len(texts) // 2
                     if not half:
-                        return TextEncoder(self.tokenizer.to_str(), False, self.tokenizer.encode_special_tokens).encode(texts, end)
+                        return TextEncoder(self._text, False, self.plain_specials).encode(texts, end)
                     a, b = self.encode(texts[:half], end), self.encode(texts[half:], end)
                     return np.concatenate([a[0], b[0]]), np.concatenate([a[1], a[1][-1] + b[1][1:]])
             first = np.flatnonzero(place < 0)[first]
