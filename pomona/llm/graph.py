@@ -9,7 +9,22 @@ from pyspark.sql import functions as F
 from pomona.session import broadcast_if_small, remove_scratch, write_scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+HUB_EDGES = 1000  # neighbours from which a node's edges stay where they are
+MAX_HUBS = 500_000  # most hubs ever broadcast (12 MB)
+
+
+def _join_least(edges: DataFrame, least: DataFrame, hub_edges: int) -> DataFrame:
+    """Join ``least`` (``a``, ``m``, ``n`` edges) to ``edges`` by ``a`` without gathering any hub's edges.
+
+    Nodes with more than ``hub_edges`` edges are broadcast; only the edges of the others are shuffled.
+    """
+    hubs = F.broadcast(least.where(F.col("n") > hub_edges).select("a", F.col("m").alias("hub")))
+    marked = edges.join(hubs, "a", "left")
+    return (marked.where("hub IS NOT NULL").withColumnRenamed("hub", "m")
+            .union(marked.where("hub IS NULL").drop("hub").join(least.select("a", "m"), "a")))
+
+
+def connected_components(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach.
 
     ``edges`` has two bigint columns, ``a`` and ``b``; repeated edges, loops and
@@ -18,21 +33,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours and itself to
-    the smallest. Each pass is an aggregation and a join whose state is one row
-    per edge, so a node with millions of neighbours never gathers in one task.
-    The edge list is written to the shared checkpoint folder after every pass.
+    the smallest. Smallest neighbours are found by aggregation, with partial
+    results per task. They return to the edges by a shuffled join, except for
+    nodes with more than ``hub_edges`` edges: those are few (of E edges at most
+    2E / hub_edges, and the limit rises with E to keep them below MAX_HUBS), so
+    they are broadcast, and a node with millions of neighbours never gathers in
+    one task. The edge list is written to the shared checkpoint folder after
+    every pass.
     """
     spark = edges.sparkSession
     table, path = write_scratch(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
+    before, count = None, table.count()
     while True:
+        limit = max(hub_edges, 2 * count // MAX_HUBS)
         both = table.union(table.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = (both.join(least, "a").where("b > a AND b <> m")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
+        larger = (_join_least(both, least, limit).where("b > a AND b <> m")
                   .select(F.col("b").alias("a"), F.col("m").alias("b")))
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        joined = larger.join(least, "a")
+        least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        joined = _join_least(larger, least, limit)
         smaller = (joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .union(least.select("a", F.col("m").alias("b"))).distinct())
         new, new_path = write_scratch(smaller, "edges")
@@ -41,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = table.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, count = state, state[0]
     roots = table.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return table.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 

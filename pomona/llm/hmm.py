@@ -29,7 +29,8 @@ CLASSES = OWN_CLASSES + TAIL_CLASSES + 1
 END = CLASSES - 1
 HEAD_WORDS = 1 << 18  # words whose counts travel to every task (4 MB); the others are joined
 PASSES = 6
-_SEGMENT = 128  # words in a training sequence
+_SEGMENT = 256  # words of a training piece that are counted
+_CONTEXT = 24  # words read on either side of them, after which the state hardly depends on earlier ones
 
 
 def _tail_class(words: Words) -> np.ndarray:
@@ -147,35 +148,67 @@ def _encode(vocabulary: Vocabulary):
     return encode
 
 
-def _sequences(column: pa.Array, longest: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class codes with an end after each text; starts and lengths of (pieces of) texts, longest first."""
+def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class codes with an end after each text, and each text's start and length."""
     texts = [np.frombuffer(c, np.uint16) for c in column.to_pylist()]
     codes = np.concatenate([x for t in texts for x in (t, np.array([END], np.uint16))])
     length = np.array([len(t) + 1 for t in texts])
-    start = np.cumsum(length) - length
-    if longest:
-        pieces = -(-length // longest)
-        piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(start, pieces) + piece * longest
-        length = np.minimum(np.repeat(length, pieces) - piece * longest, longest)
-    order = np.argsort(-length, kind="stable")
-    return codes, start[order], length[order]
+    return codes, np.cumsum(length) - length, length
 
 
-def expected_counts(column: pa.Array, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions over texts cut into short sequences."""
-    codes, starts, lengths = _sequences(column, _SEGMENT)
+@dataclass
+class _Pieces:
+    """Pieces of texts, longest first: all words, and those counted (``low`` to ``high`` within the piece)."""
+
+    start: np.ndarray
+    length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    opens: np.ndarray  # whether the piece begins its text
+
+    @classmethod
+    def cut(cls, start: np.ndarray, length: np.ndarray, longest: int, context: int) -> _Pieces:
+        n = -(-length // longest)
+        counted = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * longest
+        length = np.repeat(length, n)
+        first = np.maximum(counted - context, 0)
+        until = np.minimum(counted + longest, length)
+        size = np.minimum(until + context, length) - first
+        order = np.argsort(-size, kind="stable")
+        return cls(*(c[order] for c in (np.repeat(start, n) + first, size, counted - first, until - first, first == 0)))
+
+    def __getitem__(self, part: slice) -> _Pieces:
+        return _Pieces(self.start[part], self.length[part], self.low[part], self.high[part], self.opens[part])
+
+
+def _usual_states(move: np.ndarray) -> np.ndarray:
+    """How often each state occurs in a long text."""
+    return np.linalg.matrix_power(move, 1 << 12).mean(axis=0)
+
+
+def expected_counts(column: pa.Array, model: HiddenMarkovModel, longest: int = _SEGMENT,
+                    context: int = _CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: expected starts, moves and emissions over whole texts.
+
+    Long texts are worked on in pieces side by side. Each piece also reads the
+    words around it, so its states follow from the text before and after, and
+    every word and every move between words is counted in exactly one piece.
+    Only the first word of a text counts as a start.
+    """
+    codes, starts, lengths = _sequences(column)
+    pieces = _Pieces.cut(starts, lengths, longest, context)
     first, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
     move, emit = model.move.astype(np.float32), model.emit.astype(np.float32)
-    for at in range(0, len(starts), 4096):
-        start, length = starts[at:at + 4096], lengths[at:at + 4096]
-        steps = int(length[0])
-        active = np.searchsorted(-length, -np.arange(steps), side="left")  # sequences longer than t
-        seen = [codes[start[:active[t]] + t] for t in range(steps)]
+    begin = np.stack([_usual_states(model.move), model.start]).astype(np.float32)
+    for at in range(0, len(pieces.start), 2048):
+        part = pieces[at:at + 2048]
+        steps = int(part.length[0])
+        active = np.searchsorted(-part.length, -np.arange(steps), side="left")  # pieces longer than t
+        seen = [codes[part.start[:active[t]] + t] for t in range(steps)]
         likely = [emit[s] for s in seen]
         forward, scale = [], []
         for t in range(steps):
-            a = likely[t] * (model.start.astype(np.float32) if t == 0 else forward[-1][:active[t]] @ move)
+            a = likely[t] * (begin[part.opens.astype(int)] if t == 0 else forward[-1][:active[t]] @ move)
             s = a.sum(axis=1, keepdims=True)
             forward.append(a / s)
             scale.append(s)
@@ -184,12 +217,13 @@ def expected_counts(column: pa.Array, model: HiddenMarkovModel) -> tuple[np.ndar
         for t in range(steps - 1, -1, -1):
             if len(back) < active[t]:
                 back = np.concatenate([back, np.ones((active[t] - len(back), STATES), np.float32)])
-            posterior[t] = forward[t] * back
+            counted = ((part.low[:active[t]] <= t) & (t < part.high[:active[t]])).astype(np.float32)[:, None]
+            posterior[t] = forward[t] * back * counted
             if t:
                 ahead = likely[t] * back / scale[t]
-                moves += forward[t - 1][:active[t]].T @ ahead
+                moves += forward[t - 1][:active[t]].T @ (ahead * counted)
                 back = ahead @ move.T
-        first += posterior[0].sum(axis=0)
+        first += posterior[0][part.opens].sum(axis=0)
         seen, posterior = np.concatenate(seen), np.concatenate(posterior)
         for k in range(STATES):
             emits[:, k] += np.bincount(seen, posterior[:, k], CLASSES)
@@ -198,8 +232,9 @@ def expected_counts(column: pa.Array, model: HiddenMarkovModel) -> tuple[np.ndar
 
 def log_likelihoods(column: pa.Array, model: HiddenMarkovModel) -> np.ndarray:
     """Exact log10 probability of each text's classes, by the scaled forward recursion."""
-    codes, start, length = _sequences(column, None)
-    texts = np.array([len(c) // 2 for c in column.to_pylist()]) + 1
+    codes, start, length = _sequences(column)
+    order = np.argsort(-length, kind="stable")
+    start, length = start[order], length[order]
     out = np.zeros(len(start))
     active = np.searchsorted(-length, -np.arange(int(length[0])), side="left")
     a = np.repeat(model.start[None, :], len(start), axis=0) * model.emit[codes[start]]
@@ -212,7 +247,7 @@ def log_likelihoods(column: pa.Array, model: HiddenMarkovModel) -> np.ndarray:
         a = (a @ model.move) * model.emit[codes[start[:n] + t]]
     out[:len(a)] += np.log10(a.sum(axis=1))
     back = np.empty(len(out))
-    back[np.argsort(-texts, kind="stable")] = out
+    back[order] = out
     return back
 
 

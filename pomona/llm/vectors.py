@@ -94,7 +94,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     (smallest vec_id reachable over links) and ``kept`` (whether this is it).
     A vector links with nothing if its label or id is null, or if it is null,
     empty, zero, or holds null or non-finite components; vectors of different
-    lengths never link. Repeated rows count once. An empty table gives an empty
+    lengths never link. Repeated rows count once, and a vec_id with several
+    vectors joins the classes of all of them. An empty table gives an empty
     result.
 
     Equal vectors collapse to one row with a count. Each label's vectors are cut
@@ -117,10 +118,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         .groupBy("label", "dims", "block_a", "block_b")
         .applyInArrow(_link_tiles(kind, threshold), "id bigint, links bigint, root bigint"), "links")
     # a vec_id that carries several vectors joins the classes of each
-    several = usable.join(unique, same).where("vec_id <> id").groupBy("vec_id").agg(
-        F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y")
+    repeated = usable.distinct().groupBy("vec_id").count().where("count > 1").select("vec_id")
+    several = usable.join(repeated, "vec_id").join(unique, same).where("vec_id <> id")
     joined = connected_components(linked.select(F.col("id").alias("a"), F.col("root").alias("b"))
-                                  .union(several.select("x", "y")))
+                                  .union(several.select("vec_id", "id")))
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (unique.join(counts, "id", "left").join(joined, unique["id"] == joined["node"], "left")
                .select(*same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -26,6 +26,7 @@ from pomona.sources.store import open_store
 FILE_BYTES = 256 << 20
 LEAST_REVISIT = 1000  # bytes; smaller payloads are always stored
 GAP, RUN = 64 << 10, 8 << 20  # bytes skipped rather than parting two reads; longest read
+TASK_BYTES = 128 << 20  # most bytes of records that one task reads
 _RECORD = "<urn:page:{}>"
 INDEX = "page_id bigint, file string, offset bigint, length bigint, url string, digest string, record_type string"
 
@@ -116,7 +117,9 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload`` (null for revisits),
     ``payload_bytes`` and ``payload_digest`` of the full payload, and ``refers_to``.
-    A stored payload's digest is computed anew and must match its header.
+    A stored payload's digest is computed anew and must match its header. The work
+    is divided by the bytes to read, not by the size of the small index: every core
+    gets a share as long as that fills a read, and no task more than TASK_BYTES.
     """
     def page(value: str | None) -> int | None:
         text = (value or "").removeprefix("<urn:page:").removesuffix(">")
@@ -153,7 +156,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=names)
                 i = j
 
-    chosen = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, -(-size // TASK_BYTES), min(index.sparkSession.sparkContext.defaultParallelism, -(-size // RUN)))
+    chosen = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return chosen.mapInArrow(read, "page_id bigint, url string, record_type string, payload binary, payload_bytes bigint, "
                                    "payload_digest string, refers_to bigint")
 
