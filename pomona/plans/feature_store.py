@@ -1,19 +1,24 @@
 """A persistent per-image feature table keyed by origin, maintained incrementally.
 
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(origin), B)``.
-
-* :func:`merge_features` upserts a batch of (origin, features): only the
-  buckets the batch touches are read (partition pruning), merged with a full
-  outer join on origin, staged, and swapped in with dynamic partition
-  overwrite. Re-running a merge gives the same table, so a failed run can
-  simply be repeated.
-* :func:`embed_missing` computes features only for origins the table lacks
-  and commits them in hash batches; each batch is one append job, committed
-  atomically, so a stop loses at most the batch that was running.
+The table is a folder of runs, each a folder of Parquet files that holds one row per
+origin, and a list of the runs that count.
+
+* :func:`merge_features` upserts a batch of (origin, features) by writing the batch as a
+  new run, without touching the rows already there. A run counts once it is listed, so a
+  stopped merge leaves the table as it was and can be repeated.
+* Newer runs are folded into older ones while these are not much larger. So run sizes
+  fall off quickly: a table of n rows has about log(n) runs, and each row is rewritten
+  about as often, however small the merges.
+* :func:`read_feature_table` gives the newest features of each origin. Only the keys are
+  aggregated; features stay where they are unless many origins have changed.
+* :func:`embed_missing` computes features only for origins the table lacks. Each finished
+  task's rows are kept at once, so a stop loses at most the tasks that were running.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +27,10 @@ from pyspark.sql import types as T
 
 from pomona.functions import pixels as px
 from pomona.operators import images as im
-from pomona.session import scratch_path, ship_package
+from pomona.session import broadcast_if_small, scratch_path, ship_package
 from pomona.tables import image_rows
 
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("origin"), F.lit(buckets)).cast("int")
+FOLD = 2  # a run is folded with the newer ones when it has at most this many times their rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,38 +40,60 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merge_features(spark: SparkSession, table: str, updates: DataFrame, run_id: int,
-                   buckets: int = DEFAULT_BUCKETS) -> None:
+def listed_runs(spark: SparkSession, table: str) -> list:
+    """The runs that make up the table, oldest first: (step, name, rows, replaces)."""
+    if not _exists(spark, f"{table}/runs"):
+        return []
+    runs = sorted(spark.read.parquet(f"{table}/runs").collect(), key=lambda r: r["step"])  # one row a merge
+    gone = {name for r in runs for name in r["replaces"]}
+    return [r for r in runs if r["name"] not in gone]
+
+
+def _add_run(spark: SparkSession, table: str, rows: DataFrame, step: int, replaces: list[str]) -> None:
+    name = f"run-{step:08d}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{table}/{name}")
+    count = spark.read.parquet(f"{table}/{name}").count()
+    (spark.createDataFrame([(step, name, count, replaces)], "step long, name string, rows long, replaces array<string>")
+     .coalesce(1).write.mode("append").parquet(f"{table}/runs"))
+
+
+def _newest(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
+    """One row per origin of the named runs: its newest features, first run and last run."""
+    rows = spark.read.parquet(*(f"{table}/{name}" for name in names))
+    if len(names) == 1:
+        return rows
+    changed = rows.groupBy("origin").agg(F.min("first_run").alias("first"), F.max("last_run").alias("last"),
+                                         F.max("step").alias("newest"), F.count("*").alias("n")).where("n > 1")
+    return (rows.join(broadcast_if_small(changed), "origin", "left").where("newest IS NULL OR step = newest")
+            .select("origin", "features", F.coalesce("first", "first_run").alias("first_run"),
+                    F.coalesce("last", "last_run").alias("last_run"), "step"))
+
+
+def merge_features(spark: SparkSession, table: str, updates: DataFrame, run_id: int) -> None:
     """Insert unseen origins and replace the features of existing ones.
 
-    ``updates`` holds (origin, features); repeated origins count once. The
-    table gains (first_run, last_run): the run that inserted a row and the
-    last run that wrote it.
+    ``updates`` holds (origin, features); repeated origins count once, and rows without an
+    origin are left out. The table gains (first_run, last_run): the run that inserted a row
+    and the last run that wrote it. One merge runs at a time. Runs that were folded into
+    others stay on disk for readers that still use them, but are no longer listed.
     """
-    new = (updates.select("origin", "features").dropDuplicates(["origin"])
-           .withColumn("bucket", _bucket(buckets)))
-    if not _exists(spark, table):
-        (new.select("origin", "features", F.lit(run_id).alias("first_run"),
-                    F.lit(run_id).alias("last_run"), "bucket")
-         .write.partitionBy("bucket").parquet(table))
-        return
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-    merged = current.alias("c").join(new.alias("n"), ["origin", "bucket"], "full_outer").select(
-        "origin",
-        F.coalesce("n.features", "c.features").alias("features"),
-        F.coalesce("c.first_run", F.lit(run_id)).alias("first_run"),
-        F.when(F.col("n.features").isNotNull(), F.lit(run_id))
-        .otherwise(F.col("c.last_run")).alias("last_run"),
-        "bucket")
-    staging = scratch_path(spark, "feature_merge")
-    merged.write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    runs = listed_runs(spark, table)
+    step = runs[-1]["step"] + 1 if runs else 0
+    run = F.lit(run_id)
+    _add_run(spark, table, updates.where("origin IS NOT NULL").select("origin", "features").dropDuplicates(["origin"]).select(
+        "origin", "features", run.alias("first_run"), run.alias("last_run"), F.lit(step).cast("long").alias("step")), step, [])
+    runs = listed_runs(spark, table)
+    folded = [runs.pop()]
+    while runs and runs[-1]["rows"] <= FOLD * sum(r["rows"] for r in folded):
+        folded.append(runs.pop())
+    if len(folded) > 1:
+        names = [r["name"] for r in folded]
+        _add_run(spark, table, _newest(spark, table, names), step + 1, names)
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+    """(origin, features, first_run, last_run), one row per origin."""
+    return _newest(spark, table, [r["name"] for r in listed_runs(spark, table)]).drop("step")
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -123,25 +146,19 @@ FROM m GROUP BY origin
 """
 
 
-def embed_missing(images: DataFrame, model, table: str, batches: int = 8,
-                  output: str = "pooled") -> int:
-    """Embed origins absent from ``table`` and append them, ``batches`` commits in all.
+def embed_missing(images: DataFrame, model, table: str, output: str = "pooled") -> None:
+    """Embed the origins absent from ``table`` and append them, reading pixels once.
 
-    Returns the number of batches committed. Each batch is a disjoint hash
-    slice of the missing origins; finished batches are never recomputed,
-    because a later run only sees origins the table still lacks.
+    Which origins are missing is found on keys alone. Every task adds its rows to the table
+    when it finishes, not when the job does: a stop loses at most the running tasks, and a
+    later run only sees origins the table still lacks.
     """
     from pomona.operators.inference import embed_images
 
     spark = images.sparkSession
-    todo = im.decodable(im.distinct_images(images))
+    todo = images
     if _exists(spark, table):
         done = spark.read.parquet(table).select("origin")
-        todo = todo.join(done, "origin", "left_anti")
-    todo = todo.withColumn("_batch", F.pmod(F.xxhash64(F.lit(7), "origin"), F.lit(batches)))
-    committed = 0
-    for b in range(batches):
-        part = todo.where(F.col("_batch") == b).drop("_batch")
-        embed_images(part, model, output).write.mode("append").parquet(table)
-        committed += 1
-    return committed
+        todo = images.join(broadcast_if_small(done), "origin", "left_anti")
+    (embed_images(im.decodable(im.distinct_images(todo)), model, output).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(table))
