@@ -2,10 +2,11 @@
 
 Training is synchronous model averaging: each epoch the driver broadcasts the
 current weights (and momentum state); every data shard trains a copy for one
-pass over its rows; the copies are averaged weighted by shard size. Each task
-first sums the copies of its own shards, so one weighted sum per task leaves
-it; these are added in a fixed order, sixteen at a time, until at most
-sixteen reach the driver, however many shards there are.
+pass over its rows; the copies are averaged weighted by shard size. A task
+trains many shards, one after the other, and adds their copies up, so one
+weighted sum per task leaves it and only one shard's rows are in its memory.
+The sums are added in a fixed order, sixteen at a time, until at most sixteen
+reach the driver, however many shards there are.
 Shards are assigned by a hash of the row key and rows are sorted by key
 inside each shard, so the same data, seed and shard count give the same
 model regardless of input order.
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import mlp
-from pomona.session import ship_package
+from pomona.session import bound_arrow_batches, ship_package
 
 _CHUNK = 1 << 15
+BATCH_ROWS = 1024  # rows of features that a worker holds at once when it scores or reads them
 
 
 def key_fraction(key, seed: int) -> F.Column:
@@ -43,26 +45,39 @@ def validation_flag(key: str, fraction: float = 0.1, seed: int = 42) -> F.Column
     return key_fraction(key, seed) < F.lit(fraction)
 
 
+def _by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The rows of each shard, from batches in order of shard; holds one shard at a time."""
+    current, parts = None, []
+    for batch in batches:
+        for shard, part in batch.groupby("shard"):
+            if parts and shard != current:
+                yield current, pd.concat(parts, ignore_index=True)
+                parts = []
+            current = shard
+            parts.append(part)
+    if parts:
+        yield current, pd.concat(parts, ignore_index=True)
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
 def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs: int = 1):
     """mapInPandas body: train every shard of the partition, emit their weighted sum once."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
         weights, velocity = bc_state.value
         total = None
-        for shard, part in pdf.groupby("shard", sort=True):
-            part = part.sort_values("key", kind="stable")
+        for shard, part in _by_shard(batches):
             val = part[part["is_validation"]]
             trn = part[~part["is_validation"]]
-            vx = np.stack(val["features"].to_numpy()) if len(val) else np.zeros((0, spec.layers[0]))
+            vx = _matrix(val["features"]) if len(val) else np.zeros((0, spec.layers[0]))
             v_loss, v_correct = mlp.loss_and_accuracy(weights, spec, vx, val["label"].to_numpy())
             n = len(trn)
             w, v = weights, velocity
             if n:
-                x = np.stack(trn["features"].to_numpy()).astype(np.float64)
+                x = _matrix(trn["features"])
                 y = trn["label"].to_numpy().astype(np.int64)
                 rng = np.random.default_rng([spec.seed, epoch, int(shard)])
                 steps_per_epoch = -(-n // spec.batch_size)
@@ -71,6 +86,8 @@ def _epoch_fn(bc_state, spec: mlp.MlpSpec, epoch: int, chunk: int, local_epochs:
                                               (epoch * local_epochs + local) * steps_per_epoch)
             flat = np.concatenate([w * n, v * n, [n, v_loss, v_correct, len(val)]])
             total = flat if total is None else total + flat
+        if total is None:
+            return
         ids = np.arange(0, total.size, chunk)
         yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // chunk, "values": [total[i:i + chunk].tobytes() for i in ids]})
 
@@ -108,12 +125,31 @@ def _sum_chunks(parts: DataFrame, n_parts: int, most: int = SUM_FAN_IN) -> np.nd
 def shard_count(rows: int, rows_per_shard: int) -> int:
     """About ``rows_per_shard`` rows per shard, at least one shard, whatever the cluster.
 
-    Each shard sends a copy of the weights, so beyond ``rows_per_shard`` squared rows
+    Each shard trains a copy of the weights, so beyond ``rows_per_shard`` squared rows
     shards and their number grow alike.
     """
     return int(max(1, rows // max(rows_per_shard, math.isqrt(rows))))
 
 
+def task_count(n_shards: int) -> int:
+    """Tasks that train ``n_shards`` shards, whatever the cluster.
+
+    Every pass shuffles one copy of the weights per task, which soon outweighs the rows
+    if each shard has a task of its own.
+    """
+    return min(n_shards, max(24, n_shards // 16))
+
+
+def _in_shards(data: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Deal the rows to shards by key and the shards evenly to tasks, in order of shard and key; kept for all passes."""
+    tasks = task_count(n_shards)
+    bound_arrow_batches(data.sparkSession, BATCH_ROWS)
+    return (data.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(n_shards)).cast("int"))
+            .repartitionById(tasks, F.col("shard") % tasks)
+            .sortWithinPartitions("shard", F.col("key").asc_nulls_last())
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
                         key: str = "key", features: str = "features", label: str = "label",
                         is_validation: str | None = None, weights: np.ndarray | None = None,
@@ -130,14 +166,9 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
     ship_package(spark)
     sc = spark.sparkContext
     val_col = F.col(is_validation) if is_validation else F.lit(False)
-    data = (rows.select(F.col(key).alias("key"),
-                        F.col(features).cast("array<double>").alias("features"),
-                        F.col(label).cast("int").alias("label"),
-                        val_col.alias("is_validation"))
-            .withColumn("shard", F.pmod(F.xxhash64(F.lit(spec.seed), "key"),
-                                        F.lit(n_shards)).cast("int"))
-            .repartition(n_shards, "shard")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    data = _in_shards(rows.select(F.col(key).alias("key"), F.col(features).alias("features"),
+                                  F.col(label).cast("int").alias("label"), val_col.alias("is_validation")),
+                      n_shards, spec.seed)
     w = mlp.init_weights(spec) if weights is None else weights
     v = np.zeros_like(w)
     size = w.size
@@ -146,7 +177,7 @@ def train_data_parallel(rows: DataFrame, spec: mlp.MlpSpec, n_shards: int,
         for epoch in range(-(-spec.epochs // local_epochs)):
             bc = sc.broadcast((w, v))
             fn = _epoch_fn(bc, spec, epoch, _CHUNK, local_epochs)
-            total = _sum_chunks(data.mapInPandas(fn, _SUMS), n_shards)
+            total = _sum_chunks(data.mapInPandas(fn, _SUMS), task_count(n_shards))
             bc.unpersist()
             n, v_loss, v_correct, v_n = total[2 * size:2 * size + 4]
             if n > 0:
@@ -175,19 +206,16 @@ def cross_validate(rows: DataFrame, specs: list[mlp.MlpSpec], n_shards: int, fol
     if rows.isEmpty():
         return [(0, 0)] * len(specs)
     size, models = specs[0].size, [(spec, fold) for spec in specs for fold in range(folds)]
-    data = (rows.select(F.col(key).alias("key"), F.col(features).cast("array<double>").alias("features"),
-                        F.col(label).cast("int").alias("label"), fold_of(key, folds).alias("fold"))
-            .withColumn("shard", F.pmod(F.xxhash64(F.lit(specs[0].seed), "key"), F.lit(n_shards)).cast("int"))
-            .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
+    data = _in_shards(rows.select(F.col(key).alias("key"), F.col(features).alias("features"),
+                                  F.col(label).cast("int").alias("label"), fold_of(key, folds).alias("fold")),
+                      n_shards, specs[0].seed)
 
     def train(state, epoch: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames, total = [b for b in batches if len(b)], 0
-            if not frames:
-                return
-            for shard, part in pd.concat(frames).groupby("shard"):
-                part, found = part.sort_values("key", kind="stable"), []
-                x, y, fold = np.stack(part["features"].to_numpy()), part["label"].to_numpy(np.int64), part["fold"].to_numpy()
+            total = None
+            for shard, part in _by_shard(batches):
+                found = []
+                x, y, fold = _matrix(part["features"]), part["label"].to_numpy(np.int64), part["fold"].to_numpy()
                 for (spec, left_out), (w, v) in zip(models, state.value):
                     use = fold != left_out
                     n = int(use.sum())
@@ -195,7 +223,10 @@ def cross_validate(rows: DataFrame, specs: list[mlp.MlpSpec], n_shards: int, fol
                         rng = np.random.default_rng([spec.seed, epoch, int(shard)])
                         w, v, _ = mlp.train_epoch(w, v, spec, x[use], y[use], rng, epoch * -(-n // spec.batch_size))
                     found += [w * n, v * n, [n]]
-                total = total + np.concatenate(found)
+                found = np.concatenate(found)
+                total = found if total is None else total + found
+            if total is None:
+                return
             ids = np.arange(0, total.size, _CHUNK)
             yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": ids // _CHUNK,
                                 "values": [total[i:i + _CHUNK].tobytes() for i in ids]})
@@ -207,7 +238,7 @@ def cross_validate(rows: DataFrame, specs: list[mlp.MlpSpec], n_shards: int, fol
                 for i, ((spec, fold), (w, _)) in enumerate(zip(models, state.value)):
                     part = batch[batch["fold"] == fold]
                     if len(part):
-                        right = mlp.loss_and_accuracy(w, spec, np.stack(part["features"].to_numpy()), part["label"].to_numpy())[1]
+                        right = mlp.loss_and_accuracy(w, spec, _matrix(part["features"]), part["label"].to_numpy())[1]
                         yield pd.DataFrame({"spec": [i // folds], "samples": [len(part)], "right": [right]})
         return run
 
@@ -215,7 +246,7 @@ def cross_validate(rows: DataFrame, specs: list[mlp.MlpSpec], n_shards: int, fol
     try:
         for epoch in range(specs[0].epochs):
             shared = spark.sparkContext.broadcast(state)
-            total = _sum_chunks(data.mapInPandas(train(shared, epoch), _SUMS), n_shards, max(2, SUM_FAN_IN // len(models)))
+            total = _sum_chunks(data.mapInPandas(train(shared, epoch), _SUMS), task_count(n_shards), max(2, SUM_FAN_IN // len(models)))
             shared.unpersist()
             state = [(t[:size] / t[-1], t[size:-1] / t[-1]) if t[-1] else old
                      for t, old in zip(total.reshape(len(models), 2 * size + 1), state)]
@@ -232,6 +263,7 @@ def predict_probabilities(df: DataFrame, weights: np.ndarray, spec: mlp.MlpSpec,
                           features: str = "features", output: str = "probabilities") -> DataFrame:
     """Add the network's class probabilities (array<double>) for each row's features."""
     ship_package(df.sparkSession)
+    bound_arrow_batches(df.sparkSession, BATCH_ROWS)
     bc = df.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -75,3 +75,37 @@ def test_shards_and_sums_do_not_depend_on_the_cluster(spark):
     sums = [learning._sum_chunks(parts.repartition(n), 40) for n in (1, 3, 8)]
     assert all((s == sums[0]).all() for s in sums)
     np.testing.assert_allclose(sums[0][0], 0.1 * 780)
+
+
+def test_many_shards_send_few_copies_of_the_weights(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(900, 4)), rng.integers(0, 2, 900)
+    rows = spark.createDataFrame([(i, a.tolist(), int(b)) for i, (a, b) in enumerate(zip(x, y))],
+                                 "key long, features array<double>, label int")
+    copies, add_up = [], learning._sum_chunks
+
+    def counted(parts, *args):
+        copies.append(parts.select("part").distinct().count())
+        return add_up(parts, *args)
+
+    monkeypatch.setattr(learning, "_sum_chunks", counted)
+    spec = mlp.MlpSpec(layers=(4, 3, 2), epochs=1, batch_size=8)
+    weights, _ = learning.train_data_parallel(rows, spec, 200)
+    learning.cross_validate(rows, [spec], 200)
+    assert max(copies) <= 24
+
+    shard = np.array([r[0] for r in rows.orderBy("key").select(F.expr(f"pmod(xxhash64({spec.seed}, key), 200)")).collect()])
+    start, total = mlp.init_weights(spec), 0
+    for s in np.unique(shard):
+        mine = shard == s
+        total = total + mine.sum() * mlp.train_epoch(start, np.zeros_like(start), spec, x[mine], y[mine],
+                                                     np.random.default_rng([spec.seed, 0, int(s)]), 0)[0]
+    np.testing.assert_allclose(weights, total / len(x), rtol=1e-9)
+
+
+def test_workers_read_features_in_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    rows = spark.range(3).selectExpr("id AS key", "array(1D, 2D) AS features", "0 AS label")
+    spec = mlp.MlpSpec(layers=(2, 2), epochs=1)
+    learning.predict_probabilities(rows, mlp.init_weights(spec), spec).collect()
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1024
