@@ -107,7 +107,8 @@ def copy_files(manifest: DataFrame, source, target, status_path: str, partitions
     files = write_and_reload(distinct.where("NOT is_dir").select("key"), "copy_manifest")
     n = partitions or max(spark.sparkContext.defaultParallelism, -(-files.count() // FILES_PER_COPY_TASK))
     try:
-        (files.repartition(n, "key").mapInPandas(_copier(source, target), STATUS_SCHEMA)
+        # In order of key, since stores serve neighbouring objects fastest one after the other.
+        (files.repartitionByRange(n, "key").sortWithinPartitions("key").mapInPandas(_copier(source, target), STATUS_SCHEMA)
          .write.mode("overwrite").parquet(status_path))
     finally:
         target.finish()
