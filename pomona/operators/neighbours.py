@@ -30,6 +30,17 @@ from pyspark.sql import types as T
 
 from pomona.session import ship_package, write_and_reload
 
+_PAIRS = 1 << 20  # pairs of vectors compared at once inside a block
+_DIFFERENCES = 1 << 21  # coordinate differences held at once when vectors are compared to all pivots
+
+
+def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of every vector to every pivot, a few vectors at a time, whatever the number of pivots."""
+    step = max(1, _DIFFERENCES // max(1, pivots.size))
+    out = np.empty((len(x), len(pivots)))
+    for i in range(0, len(x), step):
+        out[i:i + step] = np.sqrt(((x[i:i + step, None, :] - pivots[None, :, :]) ** 2).sum(-1))
+    return out
 
 
 def _pivots(df: DataFrame, key: str, vec: str, n_pivots: int, seed: int) -> np.ndarray:
@@ -46,7 +57,7 @@ def _cell_udf(bc):
     def assign(vectors: pd.Series) -> pd.DataFrame:
         piv = bc.value
         x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d = np.sqrt(((x[:, None, :] - piv[None, :, :]) ** 2).sum(-1))
+        d = _pivot_distances(x, piv)
         cell = np.argmin(d, axis=1)
         return pd.DataFrame({"cell": cell.astype(np.int32), "radius": d[np.arange(len(x)), cell]})
 
@@ -62,7 +73,7 @@ def cells(df: DataFrame, key: str = "vec_id", vec: str = "embedding", n_pivots:
         n_pivots = int(min(1024, max(1, round(np.sqrt(n) / 2))))
     pivots = _pivots(df, key, vec, n_pivots, seed)
     bc = df.sparkSession.sparkContext.broadcast(pivots)
-    members = (df.select(F.col(key).alias("id"), F.col(vec).cast("array<double>").alias("v"))
+    members = (df.select(F.col(key).alias("id"), F.col(vec).alias("v"))
                .withColumn("_c", _cell_udf(bc)("v"))
                .select("id", "v", "_c.cell", "_c.radius"))
     stats = members.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("r")).collect()
@@ -79,7 +90,7 @@ def _probe_udf(bc, k: int, n_probe: int | None):
     def probe(vectors: pd.Series, own: pd.Series) -> pd.Series:
         piv, size, radius = bc.value
         x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d = np.sqrt(((x[:, None, :] - piv[None, :, :]) ** 2).sum(-1))
+        d = _pivot_distances(x, piv)
         out = []
         for i in range(len(x)):
             if n_probe is not None:
@@ -112,23 +123,27 @@ def _block_top_k(k: int):
         mid = members["id"].to_numpy()
         # Rank by the expanded form (one matrix product) around a common centre, then
         # compute exactly every distance that rounding could put among the k smallest.
-        centre = mx.mean(axis=0)
-        qc, mc = qx - centre, mx - centre
-        size = (qc * qc).sum(1)[:, None] + (mc * mc).sum(1)[None, :]
-        approx = size - 2.0 * qc @ mc.T
-        error = size * (4 * np.finfo(float).eps * (qx.shape[1] + 8))
-        own = qid[:, None] == mid[None, :]
-        upper = np.where(own, np.inf, approx + error)
-        kth = np.partition(upper, min(k, len(mid)) - 1, axis=1)[:, min(k, len(mid)) - 1]
-        possible = (approx - error <= kth[:, None]) & ~own
+        centre, nearest = mx.mean(axis=0), min(k, len(mid)) - 1
+        mc = mx - centre
         out_q, out_n, out_d = [], [], []
-        for i in range(len(qid)):
-            c = np.flatnonzero(possible[i])
-            d = np.sqrt(((mx[c] - qx[i]) ** 2).sum(1))
-            order = np.lexsort((mid[c], d))[:k]
-            out_q += [qid[i]] * len(order)
-            out_n += list(mid[c][order])
-            out_d += list(d[order])
+        step = max(1, _PAIRS // len(mid))
+        for at in range(0, len(qid), step):
+            ids, x = qid[at:at + step], qx[at:at + step]
+            qc = x - centre
+            size = (qc * qc).sum(1)[:, None] + (mc * mc).sum(1)[None, :]
+            approx = size - 2.0 * qc @ mc.T
+            error = size * (4 * np.finfo(float).eps * (x.shape[1] + 8))
+            own = ids[:, None] == mid[None, :]
+            upper = np.where(own, np.inf, approx + error)
+            kth = np.partition(upper, nearest, axis=1)[:, nearest]
+            possible = (approx - error <= kth[:, None]) & ~own
+            for i in range(len(ids)):
+                c = np.flatnonzero(possible[i])
+                d = np.sqrt(((mx[c] - x[i]) ** 2).sum(1))
+                order = np.lexsort((mid[c], d))[:k]
+                out_q += [ids[i]] * len(order)
+                out_n += list(mid[c][order])
+                out_d += list(d[order])
         return pd.DataFrame({"q": out_q, "neighbor_id": out_n, "distance": out_d})
 
     return top, schema
@@ -136,7 +151,7 @@ def _block_top_k(k: int):
 
 def nearest_neighbours(df: DataFrame, k: int = 5, key: str = "vec_id", vec: str = "embedding",
                        n_probe: int | None = None, n_pivots: int | None = None,
-                       block: int = 1024) -> DataFrame:
+                       block: int = 8192) -> DataFrame:
     """(vec_id, rank, neighbor_id, distance): the k nearest other vectors of each vector.
 
     Exact when ``n_probe`` is None; otherwise only the n_probe nearest cells
@@ -145,13 +160,14 @@ def nearest_neighbours(df: DataFrame, k: int = 5, key: str = "vec_id", vec: str
     Work is cut into blocks of at most ``block`` members by ``block`` queries
     (cell, member block, query block), so a cell holding a large share of the
     data is spread over many tasks; each block yields its best k per query.
+    Every vector is sent once for each block it meets, so large blocks save shuffling.
     """
     spark = df.sparkSession
     members, pivots, size, radius = cells(df, key, vec, n_pivots)
     bc = spark.sparkContext.broadcast((pivots, size, radius))
     probes = members.select(F.col("id").alias("q"), F.col("v").alias("qv"),
-                            F.explode(_probe_udf(bc, k, n_probe)("v", "cell")).alias("cell"))
-    probes = write_and_reload(probes, "knn_probes")
+                            _probe_udf(bc, k, n_probe)("v", "cell").alias("cells"))
+    probes = write_and_reload(probes, "knn_probes").select("q", "qv", F.explode("cells").alias("cell"))
     per_cell = probes.groupBy("cell").count().collect()
     q_blocks = np.ones(len(pivots), dtype=np.int64)
     for r in per_cell:

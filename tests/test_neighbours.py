@@ -2,7 +2,10 @@
 
 import itertools
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pomona.functions import pixels as px
@@ -117,3 +120,33 @@ def test_neighbours_far_from_the_origin(spark):
         got.setdefault(r["vec_id"], {})[r["rank"]] = r["neighbor_id"]
     want = _brute(rows, 5)
     assert all([got[q][k] for k in sorted(got[q])] == want[q] for q in want)
+
+
+def test_memory_of_pivot_distances_does_not_grow_with_the_pivots():
+    import tracemalloc
+
+    rng = np.random.default_rng(5)
+    x, pivots = rng.normal(size=(3000, 64)), rng.normal(size=(500, 64))
+    tracemalloc.start()
+    try:
+        cells = neighbours._cell_udf(SimpleNamespace(value=pivots)).func(pd.Series(list(x)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6  # all differences at once take 768 MB
+    i = 1234
+    assert np.isclose(cells["radius"][i], np.linalg.norm(pivots - x[i], axis=1).min())
+
+
+def test_vectors_are_stored_once_whatever_cells_they_search(spark, monkeypatch):
+    stored, write = [], neighbours.write_and_reload
+
+    def counted(df, name):
+        out = write(df, name)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(neighbours, "write_and_reload", counted)
+    df, _ = _vectors(spark)
+    assert neighbours.nearest_neighbours(df, 5, n_probe=6, n_pivots=8).count() == 5 * df.count()
+    assert stored == [df.count()]
