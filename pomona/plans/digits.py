@@ -22,7 +22,7 @@ from pomona.operators import learning, metrics
 from pomona.operators.dedup import distinct_by_key
 from pomona.operators.pca import fit_pca, project
 from pomona.operators.tensors import byte_doubles, unit_doubles, unit_floats
-from pomona.session import ship_package
+from pomona.session import bound_arrow_batches, ship_package
 from pomona.tables import load_table
 
 PIXELS = 784  # 28 x 28 grey bytes, row-major
@@ -31,6 +31,7 @@ PIXELS = 784  # 28 x 28 grey bytes, row-major
 def samples(spark, data_dir: str) -> DataFrame:
     """One row per sample_id of the digits table."""
     ship_package(spark)
+    bound_arrow_batches(spark, learning.BATCH_ROWS)
     return distinct_by_key(load_table(spark, data_dir, "digit_samples"), "sample_id")
 
 
@@ -183,6 +184,7 @@ def nearest_class_mean(train: DataFrame, rows: DataFrame) -> DataFrame:
     The class means (one 784-vector per class) are the only thing collected;
     distances are computed per Arrow batch with NumPy.
     """
+    bound_arrow_batches(train.sparkSession, learning.BATCH_ROWS)
     cents = (complete(train).select("label", array_to_vector(unit_doubles("pixels", PIXELS)).alias("v"))
              .groupBy("label").agg(Summarizer.mean(F.col("v")).alias("m")).collect())
     classes = np.array(sorted(r["label"] for r in cents))

@@ -61,3 +61,9 @@ def test_component_choice_equals_numpy(spark, rows, tmp_dir):
     best = int(np.argmax(kept >= 0.9))
     assert [r.components for r in got if r.chosen] == [best + 1]
     assert spark.read.parquet(f"{tmp_dir}/components").count() == best + 2
+
+
+def test_digits_reach_the_workers_in_small_batches(spark, sf001):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    digits.samples(spark, sf001)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1024
