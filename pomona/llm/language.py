@@ -63,7 +63,7 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "text", 1 << 19):
+    for part in text_slices(batches, "text", 1 << 18):
         for at in range(0, part.num_rows, _MAX_TEXTS):
             yield part.slice(at, _MAX_TEXTS)
 
