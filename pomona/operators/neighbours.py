@@ -12,8 +12,8 @@ radius R (largest member-to-pivot distance) and size are aggregated.
   are searched. The result is exact; the pruning pays off on clustered data.
 * Approximate k-NN: each query searches only its ``n_probe`` nearest cells.
 
-Distances are computed with NumPy per block of (cell, member block, query
-block), each block bounded in size; the best k per query over all its blocks
+Distances are computed with NumPy per block of (group of cells, part of its
+members, part of its queries), each bounded in size; the best k per query over all its blocks
 are kept with ``row_number() <= k``, which Spark limits per task before the
 shuffle.
 """
@@ -31,7 +31,10 @@ from pyspark.sql import types as T
 from pomona.session import ship_package, write_and_reload
 
 _PAIRS = 1 << 20  # pairs of vectors compared at once inside a block
-_DIFFERENCES = 1 << 21  # coordinate differences held at once when vectors are compared to all pivots
+_DIFFERENCES = 1 << 21  # coordinate differences held at once when vectors are compared one by one
+_PROBED_AT_ONCE = 1024  # vectors whose cells are chosen at once
+_BLOCK_VALUES = 1 << 22  # coordinates in a block of vectors, some 100 MB in a worker
+_NOBODY = np.iinfo(np.int64).max
 
 
 def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -85,105 +88,152 @@ def cells(df: DataFrame, key: str = "vec_id", vec: str = "embedding", n_pivots:
     return members, pivots, size, radius
 
 
+def _groups(pivots: np.ndarray, size: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack neighbouring cells into groups of at most ``rows`` members: each cell's group and place in it.
+
+    A cell that is larger by itself has a group of its own.
+    """
+    group, place = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+    current, cells_in, held = -1, 0, rows
+    for c in np.argsort(_pivot_distances(pivots[:1], pivots)[0], kind="stable"):
+        if current < 0 or held + size[c] > rows:
+            current, cells_in, held = current + 1, 0, 0
+        group[c], place[c] = current, cells_in
+        cells_in, held = cells_in + 1, held + size[c]
+    return group, place
+
+
 def _probe_udf(bc, k: int, n_probe: int | None):
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    """The cells that each vector must search, one bit each, at the places named by the broadcast."""
+
+    @F.pandas_udf(T.BinaryType())
     def probe(vectors: pd.Series, own: pd.Series) -> pd.Series:
-        piv, size, radius = bc.value
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d = _pivot_distances(x, piv)
+        piv, size, radius, bit, n_bytes = bc.value
+        x, own = np.stack(vectors.to_numpy()).astype(np.float64), own.to_numpy()
         out = []
-        for i in range(len(x)):
+        for at in range(0, len(x), _PROBED_AT_ONCE):
+            d = _pivot_distances(x[at:at + _PROBED_AT_ONCE], piv)
+            rows = np.arange(len(d))
             if n_probe is not None:
-                out.append(np.argsort(d[i], kind="stable")[:n_probe].astype(np.int32))
-                continue
-            counts = size.copy()
-            counts[own.iloc[i]] -= 1  # the query itself is not its own neighbour
-            upper = d[i] + radius
-            order = np.argsort(upper, kind="stable")
-            filled = np.cumsum(counts[order])
-            hit = np.searchsorted(filled, k)
-            bound = upper[order[min(hit, len(order) - 1)]]
-            lower = np.maximum(d[i] - radius, 0.0)
-            slack = 1e-9 * (1.0 + bound)
-            out.append(np.flatnonzero((lower <= bound + slack) & (counts > 0)).astype(np.int32))
+                search = np.zeros(d.shape, bool)
+                np.put_along_axis(search, np.argsort(d, axis=1, kind="stable")[:, :n_probe], True, axis=1)
+            else:
+                counts = np.tile(size, (len(d), 1))
+                counts[rows, own[at:at + len(d)]] -= 1  # the query itself is not its own neighbour
+                upper = d + radius
+                order = np.argsort(upper, axis=1, kind="stable")
+                hit = (np.cumsum(np.take_along_axis(counts, order, axis=1), axis=1) < k).sum(axis=1)
+                bound = upper[rows, order[rows, np.minimum(hit, len(size) - 1)]]
+                bound += 1e-9 * (1.0 + bound)
+                search = (np.maximum(d - radius, 0.0) <= bound[:, None]) & (counts > 0)
+            bits = np.zeros((len(d), 8 * n_bytes), bool)
+            bits[:, bit] = search
+            out += [b.tobytes() for b in np.packbits(bits, axis=1)]
         return pd.Series(out, dtype=object)
 
     return probe
 
 
+def _keep_nearest(distance: np.ndarray, neighbour: np.ndarray, row: np.ndarray, d: np.ndarray, ids: np.ndarray) -> None:
+    """Add candidates to the k nearest known of each row, in place; equal distances go to the smaller id."""
+    k = distance.shape[1]
+    touched, at = np.unique(row, return_inverse=True)
+    of = np.concatenate([np.repeat(np.arange(len(touched)), k), at])
+    d, ids = np.concatenate([distance[touched].ravel(), d]), np.concatenate([neighbour[touched].ravel(), ids])
+    order = np.lexsort((ids, d, of))
+    best = order[np.searchsorted(of[order], np.arange(len(touched)))[:, None] + np.arange(k)]
+    distance[touched], neighbour[touched] = d[best], ids[best]
+
+
 def _block_top_k(k: int):
     schema = "q long, neighbor_id long, distance double"
 
     def top(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(members) == 0:
             return pd.DataFrame({"q": [], "neighbor_id": [], "distance": []})
-        qx = np.stack(queries["qv"].to_numpy()).astype(np.float64)
-        mx = np.stack(members["v"].to_numpy()).astype(np.float64)
-        qid = queries["q"].to_numpy()
-        mid = members["id"].to_numpy()
-        # Rank by the expanded form (one matrix product) around a common centre, then
+        qid, qx = queries["q"].to_numpy(), np.stack(queries["qv"].to_numpy()).astype(np.float64)
+        search = np.unpackbits(np.frombuffer(b"".join(queries["search"]), np.uint8).reshape(len(qid), -1), axis=1)
+        members = members.sort_values("place", kind="stable")
+        mid, mx = members["id"].to_numpy(), np.stack(members["v"].to_numpy()).astype(np.float64)
+        places, starts = np.unique(members["place"].to_numpy(), return_index=True)
+        # Compare by the expanded form (one matrix product) around a common centre, then
         # compute exactly every distance that rounding could put among the k smallest.
-        centre, nearest = mx.mean(axis=0), min(k, len(mid)) - 1
-        mc = mx - centre
-        out_q, out_n, out_d = [], [], []
-        step = max(1, _PAIRS // len(mid))
-        for at in range(0, len(qid), step):
-            ids, x = qid[at:at + step], qx[at:at + step]
-            qc = x - centre
-            size = (qc * qc).sum(1)[:, None] + (mc * mc).sum(1)[None, :]
-            approx = size - 2.0 * qc @ mc.T
-            error = size * (4 * np.finfo(float).eps * (x.shape[1] + 8))
-            own = ids[:, None] == mid[None, :]
-            upper = np.where(own, np.inf, approx + error)
-            kth = np.partition(upper, nearest, axis=1)[:, nearest]
-            possible = (approx - error <= kth[:, None]) & ~own
-            for i in range(len(ids)):
-                c = np.flatnonzero(possible[i])
-                d = np.sqrt(((mx[c] - x[i]) ** 2).sum(1))
-                order = np.lexsort((mid[c], d))[:k]
-                out_q += [ids[i]] * len(order)
-                out_n += list(mid[c][order])
-                out_d += list(d[order])
-        return pd.DataFrame({"q": out_q, "neighbor_id": out_n, "distance": out_d})
+        centre = mx.mean(axis=0)
+        qc, mc = qx - centre, mx - centre
+        q_size, m_size = (qc * qc).sum(1), (mc * mc).sum(1)
+        rounding = 4 * np.finfo(float).eps * (qx.shape[1] + 8)
+        distance, neighbour = np.full((len(qid), k), np.inf), np.full((len(qid), k), _NOBODY)
+        for place, a, b in zip(places, starts, np.append(starts[1:], len(mid))):
+            asking = np.flatnonzero(search[:, place])
+            step = max(1, _PAIRS // (b - a))
+            for at in range(0, len(asking), step):
+                row = asking[at:at + step]
+                approx = q_size[row, None] + m_size[a:b] - 2.0 * qc[row] @ mc[a:b].T
+                error = (q_size[row] + m_size[a:b].max()) * rounding
+                bound = distance[row, -1] ** 2 * (1 + rounding)
+                new = np.flatnonzero(np.isinf(bound))
+                if len(new) and b - a > k:
+                    others = np.where(qid[row[new], None] == mid[a:b], np.inf, approx[new])
+                    bound[new] = np.partition(others, k - 1, axis=1)[:, k - 1] + error[new]
+                i, j = np.nonzero(approx <= (bound + error)[:, None])
+                i, j = row[i], a + j
+                other = qid[i] != mid[j]
+                i, j = i[other], j[other]
+                few = max(1, _DIFFERENCES // qx.shape[1])
+                for c in range(0, len(i), few):
+                    r, m = i[c:c + few], j[c:c + few]
+                    _keep_nearest(distance, neighbour, r, np.sqrt(((mx[m] - qx[r]) ** 2).sum(1)), mid[m])
+        row, rank = np.nonzero(neighbour != _NOBODY)
+        return pd.DataFrame({"q": qid[row], "neighbor_id": neighbour[row, rank], "distance": distance[row, rank]})
 
     return top, schema
 
 
 def nearest_neighbours(df: DataFrame, k: int = 5, key: str = "vec_id", vec: str = "embedding",
                        n_probe: int | None = None, n_pivots: int | None = None,
-                       block: int = 8192) -> DataFrame:
+                       block: int | None = None) -> DataFrame:
     """(vec_id, rank, neighbor_id, distance): the k nearest other vectors of each vector.
 
     Exact when ``n_probe`` is None; otherwise only the n_probe nearest cells
     of each query are searched. Ties in distance go to the smaller id.
 
-    Work is cut into blocks of at most ``block`` members by ``block`` queries
-    (cell, member block, query block), so a cell holding a large share of the
-    data is spread over many tasks; each block yields its best k per query.
-    Every vector is sent once for each block it meets, so large blocks save shuffling.
+    Neighbouring cells are packed into groups, and work is cut into blocks of at
+    most ``block`` members by about ``block`` queries, so a cell holding a large
+    share of the data is spread over many tasks; each block yields its best k per query.
+    A vector is sent once for each block it meets, however many cells it searches
+    there. By default blocks are an eighth of the vectors, as far as memory allows.
     """
     spark = df.sparkSession
     members, pivots, size, radius = cells(df, key, vec, n_pivots)
-    bc = spark.sparkContext.broadcast((pivots, size, radius))
-    probes = members.select(F.col("id").alias("q"), F.col("v").alias("qv"),
-                            _probe_udf(bc, k, n_probe)("v", "cell").alias("cells"))
-    probes = write_and_reload(probes, "knn_probes").select("q", "qv", F.explode("cells").alias("cell"))
-    per_cell = probes.groupBy("cell").count().collect()
-    q_blocks = np.ones(len(pivots), dtype=np.int64)
-    for r in per_cell:
-        q_blocks[r["cell"]] = -(-r["count"] // block)
-    m_blocks = np.maximum(1, -(-size // block))
-    qb = F.element_at(F.array(*[F.lit(int(x)) for x in q_blocks]), F.col("cell") + 1)
-    mb = F.element_at(F.array(*[F.lit(int(x)) for x in m_blocks]), F.col("cell") + 1)
-    queries = (probes.withColumn("qblock", F.pmod(F.xxhash64("q"), qb).cast("int"))
-               .withColumn("mblock", F.explode(F.sequence(F.lit(0), mb - 1))))
-    blocks = (members.withColumn("mblock", F.pmod(F.xxhash64("id"), mb).cast("int"))
-              .withColumn("qblock", F.explode(F.sequence(F.lit(0), qb - 1))))
+    if not len(pivots):
+        return spark.createDataFrame([], f"`{key}` {df.schema[key].dataType.simpleString()}, rank int, neighbor_id long, distance double")
+    block = block or max(1, min(_BLOCK_VALUES // max(1, pivots.shape[1]), max(1024, -(-int(size.sum()) // 8))))
+    group, place = _groups(pivots, size, block)
+    n_bytes = np.bincount(group) // 8 + 1
+    first_byte = np.cumsum(n_bytes) - n_bytes
+    bc = spark.sparkContext.broadcast((pivots, size, radius, 8 * first_byte[group] + place, int(n_bytes.sum())))
+    stored = write_and_reload(members.select("id", "v", "cell", _probe_udf(bc, k, n_probe)("v", "cell").alias("cells")), "knn_vectors")
+    parts = np.maximum(1, -(-np.bincount(group, size).astype(np.int64) // block))
+    groups = spark.createDataFrame(list(zip(range(len(parts)), first_byte.tolist(), n_bytes.tolist(), parts.tolist())),
+                                   "group int, first_byte int, n_bytes int, m_parts int")
+    asked = (stored.select("id", "v", "cells").crossJoin(F.broadcast(groups))
+             .withColumn("search", F.expr("substring(cells, first_byte + 1, n_bytes)"))
+             .where(F.expr("search > CAST(repeat('\\0', n_bytes) AS BINARY)")))
+    asking = {r["group"]: r["count"] for r in asked.groupBy("group").count().collect()}
+    q_parts = [max(1, -(-asking.get(g, 0) // block)) for g in range(len(parts))]
+    of_group = F.broadcast(spark.createDataFrame(list(enumerate(q_parts)), "group int, q_parts int"))
+    of_cell = F.broadcast(spark.createDataFrame(
+        [(c, int(g), int(at), int(parts[g]), q_parts[g]) for c, (g, at) in enumerate(zip(group, place))],
+        "cell int, group int, place int, m_parts int, q_parts int"))
+    keys = ["group", "m_part", "q_part"]
+    queries = (asked.join(of_group, "group").withColumn("q_part", F.expr("CAST(pmod(xxhash64(id), q_parts) AS INT)"))
+               .withColumn("m_part", F.expr("explode(sequence(0, m_parts - 1))"))
+               .select(*keys, F.col("id").alias("q"), F.col("v").alias("qv"), "search"))
+    blocks = (stored.join(of_cell, "cell").withColumn("m_part", F.expr("CAST(pmod(xxhash64(id), m_parts) AS INT)"))
+              .withColumn("q_part", F.expr("explode(sequence(0, q_parts - 1))"))
+              .select(*keys, "id", "v", "place"))
     fn, schema = _block_top_k(k)
-    keys = ["cell", "mblock", "qblock"]
-    found = (queries.select(*keys, "q", "qv").groupBy(*keys)
-             .cogroup(blocks.select(*keys, "id", "v").groupBy(*keys))
-             .applyInPandas(fn, schema))
+    found = queries.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInPandas(fn, schema)
     w = Window.partitionBy("q").orderBy("distance", "neighbor_id")
     return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("q").alias(key), F.col("rank").cast("int"), "neighbor_id", "distance"))

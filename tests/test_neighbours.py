@@ -150,3 +150,12 @@ def test_vectors_are_stored_once_whatever_cells_they_search(spark, monkeypatch):
     df, _ = _vectors(spark)
     assert neighbours.nearest_neighbours(df, 5, n_probe=6, n_pivots=8).count() == 5 * df.count()
     assert stored == [df.count()]
+
+
+def test_vectors_are_sent_once_for_a_block_of_many_cells(spark, monkeypatch):
+    def met(queries, members):
+        return pd.DataFrame({"q": queries["q"], "neighbor_id": 0, "distance": 0.0})
+
+    monkeypatch.setattr(neighbours, "_block_top_k", lambda k: (met, "q long, neighbor_id long, distance double"))
+    df, _ = _vectors(spark)
+    assert neighbours.nearest_neighbours(df, 50, n_probe=40, n_pivots=40).count() == df.count()
