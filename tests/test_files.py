@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from pomona.sources import files
+from pomona.sources import files, images
 from pomona.sources.store import BucketStore, split_range
 
 
@@ -105,3 +106,17 @@ def test_ranges_cover_every_later_key_once():
     ranges = split_range("a/img0001", "a/img0420", "b/x")
     assert ranges[0][0] == "a/img0420" and ranges[-1][1] == "b/x" and len(ranges) > 5
     assert all(left[1] == right[0] and left[0] < left[1] for left, right in zip(ranges, ranges[1:]))
+
+
+def test_image_listing_leaves_out_block_places(spark, tmp_dir, monkeypatch):
+    key, seen = "spark.sql.sources.ignoreDataLocality", []
+    load = DataFrameReader.load
+
+    def watched(self, *args, **options):
+        seen.append(spark.conf.get(key))
+        return load(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    before = spark.conf.get(key)
+    assert images.read_images(spark, tmp_dir).count() == 0
+    assert seen == ["true"] and spark.conf.get(key) == before
