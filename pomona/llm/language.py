@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.labelled import fold
 from pomona.llm.words import text_slices
-from pomona.session import ship_package
+from pomona.session import bound_text_batches, ship_package
 
 PROFILE = 300  # n-grams compared
 UNKNOWN = "und"
@@ -92,6 +92,7 @@ def fit_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, list[int]]:
     ``docs`` needs ``text`` and ``lang``; rows without a language are left out.
     """
     ship_package(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     counts = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", F.col("lang").cast("string").alias("lang"))
               .mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
@@ -111,6 +112,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     alphabetical order. Repeated rows are answered each.
     """
     ship_package(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     names = sorted(profiles)
     known = sorted({g for p in profiles.values() for g in p})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.graph import block_pairs, connected_components, forest
 from pomona.llm.words import mix, ngram_hashes, split_words, text_slices
-from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
+from pomona.session import bound_text_batches, broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 SHINGLE = 5
 VALUES = 200  # signature values that a document's bands may use
@@ -150,6 +150,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    bound_text_batches(spark)
     texts = docs.select("doc_id", "text")
     signed, signed_path = write_scratch(texts.mapInArrow(
         _signatures(*banding(threshold)), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest bigint, keys array<bigint>"), "signatures")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.tokens import encoder, read_tokenizer
 from pomona.llm.words import text_slices
-from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
+from pomona.session import bound_text_batches, broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 CAPACITY = 2048
 
@@ -128,6 +128,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end: int, by_word: bool =
     unsigned 32-bit). Every text ends with the id ``end``; null texts are empty.
     """
     ship_package(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

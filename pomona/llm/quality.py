@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.labelled import fold, labelled_sample
 from pomona.llm.words import byte_class_counts, segment_sums, split_words, text_slices
-from pomona.session import ship_package
+from pomona.session import bound_text_batches, ship_package
 
 BUCKETS_BITS = 12
 FACTORS = 8
@@ -160,6 +160,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str, folds: int, held
                 metadata: list[str], max_rows: int = MAX_TRAINING_ROWS) -> FactorisationMachine:
     """Fit on at most ``max_rows`` labelled documents outside the held-out fold."""
     ship_package(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     chosen = labelled_sample(docs, labels, label, folds, held_out, max_rows)
     if metadata:
         extra = docs.select("doc_id", *(F.col(c).cast("double").alias(f"meta_{i}") for i, c in enumerate(metadata)))
@@ -181,6 +182,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: list[s
     count as empty, null metadata as zero; repeated rows are scored each.
     """
     ship_package(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):

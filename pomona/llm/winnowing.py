@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.llm.words import ALPHANUMERIC, ngram_hashes, split_words, text_slices
-from pomona.session import broadcast_if_small, remove_scratch, ship_package, write_scratch
+from pomona.session import bound_text_batches, broadcast_if_small, remove_scratch, ship_package, write_scratch
 
 WINDOW = 13  # words
 GRAM = 5
@@ -151,6 +151,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame,
     """
     spark = docs.sparkSession
     ship_package(spark)
+    bound_text_batches(spark)
     items = benchmark.select("item_id", "text")
     kind = items.schema["item_id"].dataType.simpleString()
     prints, _ = write_scratch(items.mapInArrow(_item_fingerprints, f"item_id {kind}, {_HIT}").distinct(), "fingerprints")
