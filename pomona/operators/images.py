@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pomona.functions import pixels as px
 from pomona.operators.dedup import distinct_by_key
-from pomona.session import bound_arrow_batches, ship_package
+from pomona.session import bound_arrow_batches, compress_written_pixels, ship_package
 
 MODE_OF_CHANNELS = {1: 0, 3: 16, 4: 24}  # OpenCV type codes used by Spark's image source
 
@@ -83,6 +83,7 @@ def map_images(images: DataFrame, kernel) -> DataFrame:
 def _apply_shape(images: DataFrame, kernel) -> DataFrame:
     ship_package(images.sparkSession)
     bound_arrow_batches(images.sparkSession)
+    compress_written_pixels(images.sparkSession)
     s = _shape_udf(kernel)(F.col("data"), F.col("height"), F.col("width"),
                            F.col("nChannels"), F.col("mode")).alias("_s")
     rest = [c for c in images.columns if c not in ("height", "width", "nChannels", "mode", "data")]

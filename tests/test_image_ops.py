@@ -1,6 +1,9 @@
 """Image operators on small made-up image rows, including odd ones."""
 
+import glob
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +68,21 @@ def test_grey_thumbnail_shape(rows):
     assert all(len(r["data"]) == 224 * 224 and r["nChannels"] == 1 for r in out)
 
 
+@pytest.mark.parametrize("named, written", [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_thumbnails_are_written_compressed(spark, rows, tmp_dir, named, written):
+    key = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    try:
+        if named:
+            spark.conf.set(key, named)
+        im.resize_then_grey(rows, 32, 32).coalesce(1).write.parquet(f"{tmp_dir}/thumbnails")
+        part, = glob.glob(f"{tmp_dir}/thumbnails/*.parquet")
+        assert pq.read_metadata(part).row_group(0).column(0).compression == written
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
+
+
 def test_resize_udf_equals_kernel(rows):
     from pomona.functions import pixels as px
 
