@@ -68,15 +68,16 @@ def test_grey_thumbnail_shape(rows):
     assert all(len(r["data"]) == 224 * 224 and r["nChannels"] == 1 for r in out)
 
 
+@pytest.mark.parametrize("thumbnails", [im.resize_then_grey, im.grey_then_resize, im.resize_images])
 @pytest.mark.parametrize("named, written", [(None, "ZSTD"), ("gzip", "GZIP")])
-def test_thumbnails_are_written_compressed(spark, rows, tmp_dir, named, written):
+def test_thumbnails_are_written_compressed(spark, rows, tmp_dir, thumbnails, named, written):
     key = "spark.sql.parquet.compression.codec"
     before = spark.conf.get(key, None)
     spark.conf.unset(key)
     try:
         if named:
             spark.conf.set(key, named)
-        im.resize_then_grey(rows, 32, 32).coalesce(1).write.parquet(f"{tmp_dir}/thumbnails")
+        thumbnails(rows, 32, 32).coalesce(1).write.parquet(f"{tmp_dir}/thumbnails")
         part, = glob.glob(f"{tmp_dir}/thumbnails/*.parquet")
         assert pq.read_metadata(part).row_group(0).column(0).compression == written
     finally:
