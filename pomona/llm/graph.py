@@ -13,11 +13,14 @@ HUB_EDGES = 1000  # neighbours from which a node's edges stay where they are
 MAX_HUBS = 500_000  # most hubs ever broadcast (12 MB)
 
 
-def _join_least(edges: DataFrame, least: DataFrame, hub_edges: int) -> DataFrame:
+def _join_least(edges: DataFrame, least: DataFrame, hub_edges: int | None) -> DataFrame:
     """Join ``least`` (``a``, ``m``, ``n`` edges) to ``edges`` by ``a`` without gathering any hub's edges.
 
     Nodes with more than ``hub_edges`` edges are broadcast; only the edges of the others are shuffled.
+    None says that there are no such nodes.
     """
+    if hub_edges is None:
+        return edges.join(least.select("a", "m"), "a")
     hubs = F.broadcast(least.where(F.col("n") > hub_edges).select("a", F.col("m").alias("hub")))
     marked = edges.join(hubs, "a", "left")
     return (marked.where("hub IS NOT NULL").withColumnRenamed("hub", "m")
@@ -48,6 +51,9 @@ def connected_components(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFr
     while True:
         limit = max(hub_edges, 2 * count // MAX_HUBS)
         both = table.union(table.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Without hubs the joins are plain, which keeps the plans, and the memory they take on the driver, small.
+        if count <= limit or both.groupBy("a").count().where(F.col("count") > limit).isEmpty():
+            limit = None
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
         larger = (_join_least(both, least, limit).where("b > a AND b <> m")
                   .select(F.col("b").alias("a"), F.col("m").alias("b")))

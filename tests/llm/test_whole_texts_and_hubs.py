@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pomona.llm import hmm, vectors, warc
+from pomona.llm import graph, hmm, vectors, warc
 from pomona.llm.graph import connected_components
 
 
@@ -67,6 +67,19 @@ def test_trained_probabilities_add_up_to_one(spark):
     np.testing.assert_allclose(model.emit.sum(axis=0), 1)
 
 
+@pytest.mark.parametrize("hub_edges, broadcasts", [(1, False), (1, True)])
+def test_only_hubs_are_broadcast(spark, monkeypatch, hub_edges, broadcasts):
+    sent = []
+    whole = graph.F.broadcast
+    monkeypatch.setattr(graph.F, "broadcast", lambda df: sent.append(df) or whole(df))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(6)], "a bigint, b bigint")
+    if not broadcasts:  # separate pairs
+        chain = chain.where("a % 2 = 0")
+    found = {r.node: r.component for r in connected_components(chain, hub_edges).collect()}
+    assert found == ({i: 0 for i in range(7)} if broadcasts else {i: i - i % 2 for i in range(6)})
+    assert bool(sent) == broadcasts
+
+
 @pytest.mark.parametrize("hub_edges", [2, 1000])
 def test_components_with_hubs_equal_plain_search(spark, hub_edges):
     rng = random.Random(1)
