@@ -13,16 +13,15 @@ HUB_EDGES = 1000  # neighbours from which a node's edges stay where they are
 MAX_HUBS = 500_000  # most hubs ever broadcast (12 MB)
 
 
-def _join_least(edges: DataFrame, least: DataFrame, hub_edges: int | None) -> DataFrame:
+def _join_least(edges: DataFrame, least: DataFrame, hub_edges: int) -> DataFrame:
     """Join ``least`` (``a``, ``m``, ``n`` edges) to ``edges`` by ``a`` without gathering any hub's edges.
 
     Nodes with more than ``hub_edges`` edges are broadcast; only the edges of the others are shuffled.
-    None says that there are no such nodes.
     """
-    if hub_edges is None:
+    hubs = least.where(F.col("n") > hub_edges)
+    if hubs.isEmpty():
         return edges.join(least.select("a", "m"), "a")
-    hubs = F.broadcast(least.where(F.col("n") > hub_edges).select("a", F.col("m").alias("hub")))
-    marked = edges.join(hubs, "a", "left")
+    marked = edges.join(F.broadcast(hubs.select("a", F.col("m").alias("hub"))), "a", "left")
     return (marked.where("hub IS NOT NULL").withColumnRenamed("hub", "m")
             .union(marked.where("hub IS NULL").drop("hub").join(least.select("a", "m"), "a")))
 
@@ -41,8 +40,10 @@ def connected_components(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFr
     nodes with more than ``hub_edges`` edges: those are few (of E edges at most
     2E / hub_edges, and the limit rises with E to keep them below MAX_HUBS), so
     they are broadcast, and a node with millions of neighbours never gathers in
-    one task. The edge list is written to the shared checkpoint folder after
-    every pass.
+    one task. The smallest neighbours and the edges are written to the shared
+    checkpoint folder after every step: each is used several times by the next,
+    and planned as one query they would be repeated in its plan, which the
+    driver has to hold.
     """
     spark = edges.sparkSession
     table, path = write_scratch(
@@ -51,18 +52,16 @@ def connected_components(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFr
     while True:
         limit = max(hub_edges, 2 * count // MAX_HUBS)
         both = table.union(table.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # Without hubs the joins are plain, which keeps the plans, and the memory they take on the driver, small.
-        if count <= limit or both.groupBy("a").count().where(F.col("count") > limit).isEmpty():
-            limit = None
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
-        larger = (_join_least(both, least, limit).where("b > a AND b <> m")
-                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
-        least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        joined = _join_least(larger, least, limit)
-        smaller = (joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                   .union(least.select("a", F.col("m").alias("b"))).distinct())
+        least, least_path = write_scratch(
+            both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n")), "least")
+        larger, larger_path = write_scratch(
+            _join_least(both, least, limit).where("b > a AND b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")), "larger")
+        nearest, nearest_path = write_scratch(larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "least")
+        smaller = (_join_least(larger, nearest, limit).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                   .union(nearest.select("a", F.col("m").alias("b"))).distinct())
         new, new_path = write_scratch(smaller, "edges")
-        remove_scratch(spark, path)
+        for used in (path, least_path, larger_path, nearest_path):
+            remove_scratch(spark, used)
         table, path = new, new_path
         state = table.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

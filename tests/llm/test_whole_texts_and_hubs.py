@@ -94,6 +94,16 @@ def test_components_with_hubs_equal_plain_search(spark, hub_edges):
     assert len(found) == len(label) and {r.node: r.component for r in found} == label
 
 
+def test_plans_of_the_component_search_stay_small_with_hubs(spark, monkeypatch):
+    joins = []
+    write = graph.write_scratch
+    monkeypatch.setattr(graph, "write_scratch", lambda df, name: joins.append(
+        df._jdf.queryExecution().analyzed().toString().count("Join ")) or write(df, name))
+    star = spark.createDataFrame([(0, i) for i in range(1, 9)] + [(8, 9)], "a bigint, b bigint")
+    assert {r.component for r in connected_components(star, 2).collect()} == {0}
+    assert max(joins) == 3  # to the hubs, for either part, and to the other nodes
+
+
 def test_an_id_with_several_vectors_joins_their_classes(spark):
     x, y, z = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
     rows = [(3, x, "a"), (5, x, "a"), (5, y, "a"), (7, y, "a"), (8, z, "a"), (8, z, "a"), (9, x, "b")]
